@@ -55,6 +55,13 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a Parquet stage table in the shared checkpoint folder.
+
+    Reading the stage back starts a fresh lineage, so iterative jobs do not
+    grow their plans round after round, and a lost executor costs at most
+    one round of recomputation.
+    """
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_dir(spark), "walkshed-stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
