@@ -146,3 +146,21 @@ def access_heatmap(spark: SparkSession, data_dir: str, cell: float = HEATMAP_CEL
             F.avg(F.when(F.col("eligible"), F.col("distance"))).alias("mean_distance"),
         )
     )
+
+
+# Side of an index cell, in Web Mercator units.
+INDEX_CELL = 1000.0
+
+
+def feature_cells(spark: SparkSession, data_dir: str, size: float = INDEX_CELL) -> DataFrame:
+    """Point and polygon features indexed by the square cells their bounding box covers."""
+    pts = scan(spark, data_dir, "map_points").filter(F.col("way").isNotNull()).select(
+        F.lit("point").alias("layer"), "osm_id",
+        F.col("way.x").alias("minx"), F.col("way.y").alias("miny"),
+        F.col("way.x").alias("maxx"), F.col("way.y").alias("maxy"),
+    ).filter(F.col("minx").isNotNull() & F.col("miny").isNotNull())
+    polys = spatial.with_bbox(
+        scan(spark, data_dir, "map_polygons").filter(F.col("way").isNotNull()).select("osm_id", "way"), "way"
+    ).select(F.lit("polygon").alias("layer"), "osm_id", "minx", "miny", "maxx", "maxy")
+    cells = spatial.with_cells(pts.unionByName(polys), size)
+    return cells.select("layer", "osm_id", "cell_x", "cell_y", "minx", "miny", "maxx", "maxy")

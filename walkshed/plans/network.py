@@ -8,20 +8,17 @@ to the store. Walking time assumes 5.1 km/h throughout.
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walkshed.functions import geometry as G
 from walkshed.operators import features as feat
 from walkshed.operators import routing as R
 from walkshed.operators import spatial
-from walkshed.operators.exchange import PROFILE_COLUMNS
 from walkshed.plans import access
 from walkshed.plans.stores import city_members
 from walkshed.sources import osm
-from walkshed.tables import checkpoint_dir, cut_lineage, materialize, new_output, scan
+from walkshed.tables import cut_lineage, materialize, new_output, scan
 
 COSTING = {"pedestrian": "pedestrian", "walk": "pedestrian", "auto": "auto"}
 # Length of a walking-time band, in seconds.
@@ -105,7 +102,12 @@ def _components(net: Network) -> DataFrame:
 def trip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (osm_id, store_id) of nearest-store rows with a store, with both positions."""
     points, polygons = scan(spark, data_dir, "map_points"), scan(spark, data_dir, "map_polygons")
-    n = access.nearest_store_table(points, polygons).filter(F.col("store_id").isNotNull())
+    return trip_pairs_of(access.nearest_store_table(points, polygons))
+
+
+def trip_pairs_of(buildings: DataFrame) -> DataFrame:
+    """Distinct (osm_id, store_id) trips of a buildings table, with home and store lon/lat."""
+    n = buildings.filter(F.col("store_id").isNotNull())
     home = G.to_lonlat("way_point")
     store = G.to_lonlat("nearest_super_geom")
     return n.select(
@@ -205,16 +207,8 @@ def walk_time_bands(spark: SparkSession, data_dir: str, band: int = BAND_SECONDS
     r = travel_matrix(spark, data_dir, "pedestrian")
     b = r.withColumn("band", F.floor(F.col("duration_s") / band).cast("int"))
     counts = b.groupBy("band").agg(F.count(F.lit(1)).alias("homes"))
-    total = counts.agg(F.sum("homes").alias("_t"))
-    return counts.crossJoin(total).select("band", "homes", (F.col("homes") / F.col("_t")).alias("share")) if False else (
-        counts.withColumn("share", F.col("homes") / F.sum("homes").over(_whole()))
-    )
-
-
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(0))
+    # One row per band: the window over all bands sees only that small table.
+    return counts.withColumn("share", F.col("homes") / F.sum("homes").over(Window.partitionBy(F.lit(0))))
 
 
 def city_walk_summary(spark: SparkSession, data_dir: str, close: int = CLOSE_SECONDS) -> DataFrame:

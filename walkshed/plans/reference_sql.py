@@ -1,0 +1,42 @@
+"""Reference SQL for the jobs whose result plain SQL can state.
+
+Each constant is a query over the input tables registered as views under
+their own names; the tests compare the Spark job with it.
+"""
+
+# Building rows flagged as small homes; the area cap does not apply to a NULL building.
+ELIGIBLE_BUILDINGS_SQL = """
+SELECT osm_id, building, way_area,
+       (building IS NULL
+        OR (building IN ('detached', 'apartments', 'bungalow', 'house', 'residential', 'yes')
+            AND COALESCE(way_area < 500, FALSE))) AS eligible
+FROM map_polygons
+WHERE building IS NOT NULL
+"""
+
+# Rows whose building tag names a kind of dwelling, all columns copied.
+RESIDENCES_BY_TAG_SQL = """
+SELECT *
+FROM map_polygons
+WHERE building IN ('apartments', 'detached', 'dormitory', 'residential', 'house')
+"""
+
+# Members of the 'Alderbrook' boundary; same-named rows without a boundary tag are left out.
+CITY_BOUNDARY_MEMBERS_SQL = """
+SELECT osm_id, name, boundary, way_area, way
+FROM map_polygons
+WHERE name = 'Alderbrook' AND boundary IS NOT NULL
+"""
+
+# Per-building costs from the first leg of single-route replies.
+ROUTE_RESULTS_SQL = """
+SELECT request_id, received_at, costing, osm_id, distance, duration
+FROM (
+    SELECT request_id, received_at, costing, ids[1] AS osm_id,
+           TRY_CAST(json_extract(body, '$.trip.legs[0].summary.length') AS DOUBLE) AS distance,
+           TRY_CAST(json_extract(body, '$.trip.legs[0].summary.time') AS DOUBLE) AS duration
+    FROM router_replies
+    WHERE kind = 'route' AND status = 200 AND json_valid(body)
+)
+WHERE distance IS NOT NULL AND duration IS NOT NULL
+"""
