@@ -113,7 +113,7 @@ def street_segments(ways: DataFrame, nodes: DataFrame, profile: str = "pedestria
     elif profile == "auto":
         seg = way_segments(ways, nodes, drivable())
         default = F.create_map(*[x for k, v in AUTO_SPEEDS_KMH.items() for x in (F.lit(k), F.lit(v))])
-        kmh = F.coalesce(maxspeed_kmh(_tag("maxspeed")), default.getItem(_tag("highway")))
+        kmh = F.coalesce(maxspeed_kmh(_tag("maxspeed")), default[_tag("highway")])
         speed_ms = kmh / 3.6
         ow = F.coalesce(_tag("oneway"), F.lit("no"))
         fwd = ow != "-1"

@@ -67,7 +67,7 @@ def enrich(
     done = _read_results(spark, results).filter(F.col("profile") == profile)
     todo = network.trip_pairs_of(pending).join(done.select("osm_id", "store_id"), ["osm_id", "store_id"], "left_anti")
     if not todo.isEmpty():
-        net = network.Network(spark, data_dir, profile)
+        net = network.Network.read(spark, data_dir, profile)
         routed = network.route_trips(net, network.snapped_trips(net, todo), with_path=(method == "route"))
         if method == "route":
             routed = routed.withColumn("reachable", F.col("distance_km").isNotNull()).drop("path")

@@ -30,11 +30,10 @@ CLOSE_SECONDS = 900
 class Network:
     """The street network of one travel profile, built from the raw map tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, profile: str = "pedestrian"):
+    def __init__(self, spark: SparkSession, nodes: DataFrame, ways: DataFrame, profile: str = "pedestrian"):
+        """``nodes`` and ``ways`` are current raw rows (one per id)."""
         self.spark = spark
         self.profile = COSTING[profile]
-        nodes = osm.current(scan(spark, data_dir, "osm_nodes"))
-        ways = osm.current(scan(spark, data_dir, "osm_ways"))
         self.nodes = nodes
         self.segments = cut_lineage(R.street_segments(ways, nodes, self.profile))
         seg = self.segments.withColumn("duration_s", F.col("length_m") / F.col("speed_ms"))
@@ -48,6 +47,13 @@ class Network:
         self.edges = cut_lineage(edges)
         self.net_nodes = cut_lineage(R.network_nodes(self.edges, nodes))
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, profile: str = "pedestrian") -> "Network":
+        """The network of the raw tables in ``data_dir``."""
+        nodes = osm.current(scan(spark, data_dir, "osm_nodes"))
+        ways = osm.current(scan(spark, data_dir, "osm_ways"))
+        return cls(spark, nodes, ways, profile)
+
     def snap(self, points: DataFrame, key: list[str]) -> DataFrame:
         return R.snap(points, self.net_nodes, key)
 
@@ -67,7 +73,7 @@ def home_and_store_points(points: DataFrame, polygons: DataFrame) -> DataFrame:
 
 def snap_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each small home and store with its nearest walkable node and access-leg length."""
-    net = Network(spark, data_dir, "pedestrian")
+    net = Network.read(spark, data_dir, "pedestrian")
     pts = home_and_store_points(scan(spark, data_dir, "map_points"), scan(spark, data_dir, "map_polygons"))
     return net.snap(pts, ["kind", "osm_id"])
 
@@ -82,7 +88,7 @@ def street_graph(spark: SparkSession, data_dir: str, out: str | None = None, pro
 
 def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected parts of the walking network, labelled by their smallest node id."""
-    net = Network(spark, data_dir, "pedestrian")
+    net = Network.read(spark, data_dir, "pedestrian")
     return _components(net)
 
 
@@ -168,7 +174,7 @@ def route_trips(net: Network, trips: DataFrame, with_path: bool = False) -> Data
 
 
 def travel_matrix(spark: SparkSession, data_dir: str, profile: str = "pedestrian") -> DataFrame:
-    net = Network(spark, data_dir, profile)
+    net = Network.read(spark, data_dir, profile)
     return route_trips(net, snapped_trips(net, trip_pairs(spark, data_dir)))
 
 
@@ -186,13 +192,13 @@ def travel_matrix_auto(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def travel_route_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shortest walking route per trip, with its node path."""
-    net = Network(spark, data_dir, "pedestrian")
+    net = Network.read(spark, data_dir, "pedestrian")
     return route_trips(net, snapped_trips(net, trip_pairs(spark, data_dir)), with_path=True)
 
 
 def unreachable_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose two snapped nodes lie in different parts of the walking network (or are unsnapped)."""
-    net = Network(spark, data_dir, "pedestrian")
+    net = Network.read(spark, data_dir, "pedestrian")
     t = snapped_trips(net, trip_pairs(spark, data_dir))
     comp = _components(net).select("node_id", "component")
     j = t.join(comp.select(F.col("node_id").alias("home_node"), F.col("component").alias("hc")), "home_node", "left").join(
