@@ -136,13 +136,22 @@ def nearest_points(
             }),
             ["cell_x", "cell_y"],
         )
-        d = G.distance_point_shape(G.point("sx", "sy"), shape)
+        if not last:
+            # A point whose distance to the shape's box exceeds r cannot be accepted
+            # this round, so cheap box arithmetic drops it before the exact test.
+            gap_x = F.greatest(F.col("minx") - F.col("sx"), F.lit(0.0), F.col("sx") - F.col("maxx"))
+            gap_y = F.greatest(F.col("miny") - F.col("sy"), F.lit(0.0), F.col("sy") - F.col("maxy"))
+            cand = cand.filter(gap_x * gap_x + gap_y * gap_y <= F.lit(r * r))
+        # A shape without edges measures +inf, never NULL: a NULL would sort first in
+        # the ordering struct and win. Filtering here instead would be pushed into the
+        # join condition and evaluate the distance twice.
+        d = F.coalesce(G.distance_point_shape(G.point("sx", "sy"), shape), F.lit(float("inf")))
         best = (
             cand.withColumn("distance", d)
-            .filter(F.col("distance").isNotNull())
             .groupBy(*key)
             .agg(F.min(F.struct("distance", "store_id", "sx", "sy")).alias("b"))
             .select(*key, "b.store_id", "b.sx", "b.sy", "b.distance")
+            .filter(F.col("distance") < F.lit(float("inf")))
         )
         if not last:
             best = best.filter(F.col("distance") <= F.lit(r))

@@ -17,9 +17,22 @@ RAW_TABLES = ("osm_nodes", "osm_ways", "osm_relations")
 FEATURE_TABLES = ("map_points", "map_polygons")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give ``df`` at least one partition per core of the cluster.
+
+    Geometry and routing spend far more CPU per row than a scan, so a small
+    table stored as one file (one partition) would run on one core. Inputs
+    that already have enough partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``."""
-    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    """Read table ``name`` from ``data_dir``, spread over the cluster's cores."""
+    return spread(spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet")))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -64,4 +77,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = posixpath.join(checkpoint_dir(spark), "walkshed-stages", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
