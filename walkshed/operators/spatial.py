@@ -166,15 +166,119 @@ def nearest_points(
     return reduce(lambda a, b: a.unionByName(b), found).select(*[f.name for f in out_schema.fields])
 
 
-def _member_cells(members: DataFrame, region: str, cell_size: float) -> DataFrame:
-    """Region members with an id, their box and one row per covered cell."""
-    m = with_bbox(
-        members.select(F.col(region).alias("region"), "way").withColumn(
-            "member_id", F.monotonically_increasing_id()
-        ),
-        "way",
-    )
-    return with_cells(m, cell_size)
+class RegionIndex:
+    """Region members and their edges, indexed for equality joins.
+
+    * ``members``: ``region, member_id, way`` and the member's box, stored
+      once (a stage table, so member ids stay fixed).
+    * ``cells``: one row per member and square cell of its box (no geometry).
+    * ``edge_cells``: one row per member edge and cell of the edge's box,
+      grown by ``eps``, for "which edges come near this point or box".
+    * ``edge_bands``: one row per member edge and horizontal band it spans,
+      for ray-crossing parity: a ray from a point towards +x can only cross
+      edges in the point's band.
+
+    Tests then cost a few scalar comparisons per nearby edge instead of a
+    loop over every vertex of a large member per candidate pair.
+    """
+
+    def __init__(self, members: DataFrame, region: str = "region", cell_size: float = 2000.0,
+                 edge_cell: float = 250.0, eps: float = G.EDGE_EPS):
+        self.cell_size, self.edge_cell, self.eps = cell_size, edge_cell, eps
+        self.region_type = members.schema[region].dataType
+        m = members.select(F.col(region).alias("region"), "way").filter(F.col("way").isNotNull())
+        m = cut_lineage(with_bbox(m.withColumn("member_id", F.monotonically_increasing_id()), "way"))
+        self.members = m
+        self.cells = with_cells(m.drop("way"), cell_size)
+        e = m.select(
+            "region", "member_id", F.explode(G.shape_edges("way")).alias("e")
+        ).select(
+            "region", "member_id",
+            F.col("e.a.x").alias("ax"), F.col("e.a.y").alias("ay"),
+            F.col("e.b.x").alias("bx"), F.col("e.b.y").alias("by"),
+        )
+        e = cut_lineage(e)
+        self.edge_cells = with_cells(
+            e, edge_cell,
+            F.least("ax", "bx"), F.least("ay", "by"), F.greatest("ax", "bx"), F.greatest("ay", "by"),
+            margin=eps,
+        )
+        self.edge_bands = e.withColumn(
+            "band", F.explode(cell_range(F.least("ay", "by"), F.greatest("ay", "by"), edge_cell))
+        )
+
+    def candidates(self, pos: DataFrame) -> DataFrame:
+        """Pairs of distinct positions ``px, py`` and members whose box holds them."""
+        eps = self.eps
+        return (
+            pos.withColumns({
+                "cell_x": F.floor(F.col("px") / F.lit(self.cell_size)).cast("long"),
+                "cell_y": F.floor(F.col("py") / F.lit(self.cell_size)).cast("long"),
+            })
+            .join(self.cells, ["cell_x", "cell_y"])
+            .filter(
+                (F.col("px") >= F.col("minx") - eps) & (F.col("px") <= F.col("maxx") + eps)
+                & (F.col("py") >= F.col("miny") - eps) & (F.col("py") <= F.col("maxy") + eps)
+            )
+            .select(*[c for c in pos.columns], "region", "member_id")
+        )
+
+    def locate(self, pairs: DataFrame, key: list[str]) -> DataFrame:
+        """Classify each ``(key, px, py, member_id)`` pair as ``'in'``, ``'on'`` or ``'out'``.
+
+        ``on``: some member edge lies within ``eps``. ``in``: otherwise an odd
+        number of the member's edges cross the ray from the point towards +x
+        (even-odd over all rings; holes are outside).
+        """
+        k = [*key, "member_id"]
+        px, py = F.col("px"), F.col("py")
+        ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
+        # The CASE keeps the division away from edges that do not straddle the ray.
+        crosses = F.when((ay > py) != (by > py), ax + (py - ay) * (bx - ax) / (by - ay) > px).otherwise(F.lit(False))
+        parity = (
+            pairs.withColumn("band", F.floor(py / F.lit(self.edge_cell)).cast("long"))
+            .join(self.edge_bands.drop("region"), ["member_id", "band"])
+            .filter(crosses)
+            .groupBy(*k).agg((F.count(F.lit(1)) % 2 == 1).alias("odd"))
+        )
+        dx, dy = bx - ax, by - ay
+        l2 = dx * dx + dy * dy
+        t = F.when(l2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((px - ax) * dx + (py - ay) * dy) / l2))).otherwise(0.0)
+        qx, qy = ax + t * dx - px, ay + t * dy - py
+        near = (
+            pairs.withColumns({
+                "cell_x": F.floor(px / F.lit(self.edge_cell)).cast("long"),
+                "cell_y": F.floor(py / F.lit(self.edge_cell)).cast("long"),
+            })
+            .join(self.edge_cells.drop("region"), ["member_id", "cell_x", "cell_y"])
+            .filter(qx * qx + qy * qy <= F.lit(self.eps * self.eps))
+            .select(*k).distinct().withColumn("on", F.lit(True))
+        )
+        out = pairs.join(parity, k, "left").join(near, k, "left")
+        loc = (
+            F.when(F.coalesce(F.col("on"), F.lit(False)), F.lit("on"))
+            .when(F.coalesce(F.col("odd"), F.lit(False)), F.lit("in"))
+            .otherwise(F.lit("out"))
+        )
+        return out.withColumn("loc", loc).drop("odd", "on")
+
+    def boxes_meeting_edges(self, boxes: DataFrame, key: list[str]) -> DataFrame:
+        """Distinct ``key, member_id`` where a member edge's box meets the ``fminx..fmaxy`` box."""
+        b = with_cells(boxes, self.edge_cell, "fminx", "fminy", "fmaxx", "fmaxy")
+        hit = b.join(self.edge_cells.drop("region"), ["member_id", "cell_x", "cell_y"]).filter(
+            (F.least("ax", "bx") <= F.col("fmaxx")) & (F.greatest("ax", "bx") >= F.col("fminx"))
+            & (F.least("ay", "by") <= F.col("fmaxy")) & (F.greatest("ay", "by") >= F.col("fminy"))
+        )
+        return hit.select(*key, "member_id").distinct()
+
+    def member_shapes(self, cases: DataFrame, key: list[str]) -> DataFrame:
+        """``key, region, members``: JSON list of the shapes of each case's members."""
+        return (
+            cases.select(*key, "region", "member_id").distinct()
+            .join(self.members.select("member_id", "way"), "member_id")
+            .groupBy(*key, "region")
+            .agg(F.to_json(F.collect_list("way")).alias("members"))
+        )
 
 
 def points_in_region(
@@ -191,54 +295,26 @@ def points_in_region(
     interior of the union of that region's members: a position on an edge
     shared by two members is inside, one on the union's outer edge is not.
 
-    Most positions are settled by column expressions on the candidate pairs
-    met in a cell: strictly inside some member means inside. Positions on a
-    member's boundary and inside no member go to an exact local test of the
-    members around them.
+    Strictly inside some member means inside; this is settled by equality
+    joins on the edge index. Positions on a member's boundary and inside no
+    member go to an exact local test of the members around them.
     """
-    mc = _member_cells(members, region, cell_size).cache()
-    pos = (
-        points.select("px", "py")
-        .filter(F.col("px").isNotNull() & F.col("py").isNotNull())
-        .distinct()
-        .withColumns({
-            "cell_x": F.floor(F.col("px") / F.lit(cell_size)).cast("long"),
-            "cell_y": F.floor(F.col("py") / F.lit(cell_size)).cast("long"),
-        })
-    )
-    pairs = (
-        pos.join(mc, ["cell_x", "cell_y"])
-        .filter(
-            (F.col("px") >= F.col("minx") - eps) & (F.col("px") <= F.col("maxx") + eps)
-            & (F.col("py") >= F.col("miny") - eps) & (F.col("py") <= F.col("maxy") + eps)
-        )
-        .withColumn("loc", G.point_location(G.point("px", "py"), "way", eps))
-        .filter(F.col("loc") != "out")
-    )
-    status = pairs.groupBy("region", "px", "py").agg(
-        F.max(F.when(F.col("loc") == "in", 1).otherwise(0)).alias("any_in")
+    idx = RegionIndex(members, region, cell_size, eps=eps)
+    pos = points.select("px", "py").filter(F.col("px").isNotNull() & F.col("py").isNotNull()).distinct()
+    pairs = cut_lineage(idx.candidates(pos))
+    located = idx.locate(pairs, ["px", "py"])
+    status = located.groupBy("region", "px", "py").agg(
+        F.max(F.when(F.col("loc") == "in", 1).otherwise(0)).alias("any_in"),
+        F.max(F.when(F.col("loc") == "on", 1).otherwise(0)).alias("any_on"),
     )
+    status = cut_lineage(status)
     inside = status.filter(F.col("any_in") == 1).select("region", "px", "py")
-    edge = status.filter(F.col("any_in") == 0).select("region", "px", "py")
-    # Members near a boundary position: every member whose box holds it.
-    near = (
-        edge.withColumns({
-            "cell_x": F.floor(F.col("px") / F.lit(cell_size)).cast("long"),
-            "cell_y": F.floor(F.col("py") / F.lit(cell_size)).cast("long"),
-        })
-        .join(mc, ["region", "cell_x", "cell_y"])
-        .filter(
-            (F.col("px") >= F.col("minx") - eps) & (F.col("px") <= F.col("maxx") + eps)
-            & (F.col("py") >= F.col("miny") - eps) & (F.col("py") <= F.col("maxy") + eps)
-        )
-        .groupBy("region", "px", "py")
-        .agg(F.to_json(F.collect_list("way")).alias("members"))
-    )
+    edge = status.filter((F.col("any_in") == 0) & (F.col("any_on") == 1)).select("region", "px", "py")
+    near = idx.member_shapes(pairs.join(edge, ["region", "px", "py"], "left_semi"), ["px", "py"])
     resolved = near.mapInPandas(
-        coverage.resolve_points, "region string, px double, py double, inside boolean"
+        coverage.resolve_points, f"px double, py double, region {idx.region_type.simpleString()}, inside boolean"
     ).filter("inside").select("region", "px", "py")
-    region_type = members.schema[region].dataType
-    return inside.unionByName(resolved).withColumn("region", F.col("region").cast(region_type))
+    return inside.unionByName(resolved).withColumn("region", F.col("region").cast(idx.region_type))
 
 
 def shapes_in_region(
@@ -255,49 +331,44 @@ def shapes_in_region(
     no point outside the union and interiors meeting: a footprint across the
     shared edge of two members is within, one bridging a gap is not.
 
-    A shape is settled by column expressions when one member's edges stay
-    clear of the shape's box and the member holds its first vertex. The rest,
-    footprints whose box meets a member edge, go to an exact slab test
-    against all members near them.
+    A shape is settled by joins on the edge index when one member's edges
+    stay clear of the shape's box and the member holds the shape's first
+    vertex. The rest, footprints whose box meets a member edge, go to an
+    exact slab test against the members near them.
     """
-    mc = _member_cells(members, region, cell_size).cache()
+    idx = RegionIndex(members, region, cell_size)
     shp = with_bbox(shapes.select(*key, "way").dropDuplicates(key), "way")
+    first = F.get(G.vertices("way"), 0)
+    boxes = cut_lineage(shp.select(
+        *key, F.col("minx").alias("fminx"), F.col("miny").alias("fminy"),
+        F.col("maxx").alias("fmaxx"), F.col("maxy").alias("fmaxy"),
+        first["x"].alias("px"), first["y"].alias("py"),
+    ))
     pairs = (
-        with_cells(shp.withColumnRenamed("way", "fway")
-                   .withColumnsRenamed({"minx": "fminx", "miny": "fminy", "maxx": "fmaxx", "maxy": "fmaxy"}),
-                   cell_size, "fminx", "fminy", "fmaxx", "fmaxy")
-        .join(mc, ["cell_x", "cell_y"])
+        with_cells(boxes, cell_size, "fminx", "fminy", "fmaxx", "fmaxy")
+        .join(idx.cells, ["cell_x", "cell_y"])
         .filter(
             (F.col("fminx") <= F.col("maxx")) & (F.col("fmaxx") >= F.col("minx"))
             & (F.col("fminy") <= F.col("maxy")) & (F.col("fmaxy") >= F.col("miny"))
         )
-        .dropDuplicates([*key, "region", "member_id"])
+        .select(*key, "fminx", "fminy", "fmaxx", "fmaxy", "px", "py", "region", "member_id")
+        .dropDuplicates([*key, "member_id"])
     )
-
-    def edge_meets_box(e: Column) -> Column:
-        return (
-            (F.least(e["a"]["x"], e["b"]["x"]) <= F.col("fmaxx"))
-            & (F.greatest(e["a"]["x"], e["b"]["x"]) >= F.col("fminx"))
-            & (F.least(e["a"]["y"], e["b"]["y"]) <= F.col("fmaxy"))
-            & (F.greatest(e["a"]["y"], e["b"]["y"]) >= F.col("fminy"))
-        )
-
-    first = F.get(G.vertices("fway"), 0)
-    judged = pairs.withColumn(
-        "clear_inside",
-        (~F.exists(G.shape_edges("way"), edge_meets_box)) & (G.point_location(first, "way") == "in"),
+    pairs = cut_lineage(pairs)
+    hit = idx.boxes_meeting_edges(pairs, key).withColumn("hit", F.lit(True))
+    located = idx.locate(pairs.select(*key, "px", "py", "region", "member_id"), key)
+    judged = located.join(hit, [*key, "member_id"], "left").withColumn(
+        "clear", (F.col("hit").isNull() & (F.col("loc") == "in")).cast("int")
     )
-    status = judged.groupBy(*key, "region").agg(F.max(F.col("clear_inside").cast("int")).alias("clear"))
+    status = cut_lineage(judged.groupBy(*key, "region").agg(F.max("clear").alias("clear")))
     settled = status.filter(F.col("clear") == 1).select(*key, "region")
-    open_cases = (
-        judged.join(status.filter(F.col("clear") == 0).select(*key, "region"), [*key, "region"], "left_semi")
-        .groupBy(*key, "region")
-        .agg(F.to_json(F.first("fway")).alias("way"), F.to_json(F.collect_list("way")).alias("members"))
-    )
+    open_keys = status.filter(F.col("clear") == 0).select(*key, "region")
+    cases = idx.member_shapes(pairs.join(open_keys, [*key, "region"], "left_semi"), key)
+    cases = cases.join(shapes.select(*key, F.to_json("way").alias("way")).dropDuplicates(key), key)
     key_schema = ", ".join(f"{k} {shapes.schema[k].dataType.simpleString()}" for k in key)
-    region_type = members.schema[region].dataType.simpleString()
     resolved = (
-        open_cases.mapInPandas(coverage.resolve_shapes, f"{key_schema}, region {region_type}, within boolean")
+        cases.select(*key, "region", "way", "members")
+        .mapInPandas(coverage.resolve_shapes, f"{key_schema}, region {idx.region_type.simpleString()}, within boolean")
         .filter("within")
         .select(*key, "region")
     )
