@@ -328,7 +328,6 @@ def shortest_to_targets(edges: DataFrame, trips: DataFrame, with_path: bool = Fa
     origin cost bounds that target's search: a label above it cannot lie on
     any origin's shortest path and is dropped.
     """
-    sp = edges.sparkSession
     trips = cut_lineage(trips.select("origin", "target").distinct())
     n_orig = trips.groupBy("target").agg(F.count(F.lit(1)).alias("_norig"))
     e = edges.select(
@@ -342,9 +341,7 @@ def shortest_to_targets(edges: DataFrame, trips: DataFrame, with_path: bool = Fa
     )
     best = cut_lineage(init)
     frontier = best
-    rounds = 0
     while True:
-        rounds += 1
         cand = frontier.alias("f").join(e.alias("e"), F.col("f.node") == F.col("e.dst")).select(
             F.col("f.target").alias("target"),
             F.col("e.src").alias("node"),
@@ -363,15 +360,18 @@ def shortest_to_targets(edges: DataFrame, trips: DataFrame, with_path: bool = Fa
             n_orig, "target"
         ).filter(F.col("_n") == F.col("_norig")).select("target", "_ub")
         cand = cand.join(bound, "target", "left").filter(F.col("_ub").isNull() | (F.col("cost") <= F.col("_ub"))).drop("_ub")
-        old = best.select("target", "node", F.col("cost").alias("_old"))
-        improved = cand.join(old, ["target", "node"], "left").filter(
-            F.col("_old").isNull() | (F.col("cost") < F.col("_old"))
-        ).drop("_old")
-        improved = cut_lineage(improved)
-        if improved.isEmpty():
+        # One stage per round: the merged labels, flagged where this round improved them.
+        merged = best.drop("_new").alias("b").join(cand.alias("c"), ["target", "node"], "full")
+        better = F.col("c.cost").isNotNull() & (F.col("b.cost").isNull() | (F.col("c.cost") < F.col("b.cost")))
+        best = cut_lineage(merged.select(
+            "target", "node",
+            *[F.when(better, F.col(f"c.{v}")).otherwise(F.col(f"b.{v}")).alias(v) for v in value_cols],
+            better.alias("_new"),
+        ))
+        frontier = best.filter("_new").drop("_new")
+        if frontier.isEmpty():
             break
-        best = cut_lineage(best.join(improved.select("target", "node"), ["target", "node"], "left_anti").unionByName(improved))
-        frontier = improved
+    best = best.drop("_new")
     res = trips.join(
         best.withColumnRenamed("node", "origin"), ["origin", "target"]
     )

@@ -24,10 +24,13 @@ def spread(df: DataFrame) -> DataFrame:
     table stored as one file (one partition) would run on one core. Inputs
     that already have enough partitions are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the partitioning of the source.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
