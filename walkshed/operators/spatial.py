@@ -100,7 +100,11 @@ def nearest_points(
     checkpointed, so lineage does not grow with the number of rounds.
     """
     shp = with_bbox(shapes.select(*key, shape), shape)
-    pts = points.select("store_id", "sx", "sy").filter(F.col("sx").isNotNull() & F.col("sy").isNotNull())
+    # Both sides are read once per round; materialising them keeps the geometry
+    # work (boxes, polygon centroids) from being redone round after round.
+    pts = cut_lineage(
+        points.select("store_id", "sx", "sy").filter(F.col("sx").isNotNull() & F.col("sy").isNotNull())
+    )
     p_ext = _extent(pts, "sx", "sy", "sx", "sy")
     out_schema = T.StructType(
         [f for f in shapes.schema.fields if f.name in key]
@@ -114,7 +118,8 @@ def nearest_points(
     spark = shapes.sparkSession
     if p_ext["n"] == 0:
         return spark.createDataFrame([], out_schema)
-    s_ext = _extent(shp, "minx", "miny", "maxx", "maxy")
+    pending = cut_lineage(shp)
+    s_ext = _extent(pending, "minx", "miny", "maxx", "maxy")
     if s_ext["n"] == 0:
         return spark.createDataFrame([], out_schema)
     span = math.hypot(
@@ -124,7 +129,6 @@ def nearest_points(
     if start_radius is None:
         spread = (p_ext["maxx"] - p_ext["minx"]) * (p_ext["maxy"] - p_ext["miny"])
         start_radius = max(math.sqrt(spread / p_ext["n"]), 1.0) if spread > 0 else span
-    pending = cut_lineage(shp)
     found = []
     r = max(float(start_radius), 1e-9)
     while True:

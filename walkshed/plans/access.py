@@ -76,9 +76,18 @@ def nearest_store(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return materialize(t, out or new_output(spark, "nearest_store"))
 
 
+def home_rows(polygons: DataFrame) -> DataFrame:
+    """Small-home rows with a building tag and a footprint, as plain predicates the scan can push down."""
+    return polygons.filter(
+        F.col("building").isin(*feat.HOME_BUILDINGS)
+        & (F.col("way_area") < F.lit(feat.MAX_HOME_AREA))
+        & F.col("way").isNotNull()
+    )
+
+
 def home_distances(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """Small-home rows with a footprint, each with its nearest store and distance."""
-    b = keyed_buildings(polygons).filter(F.col("eligible") & F.col("way").isNotNull())
+    b = keyed_buildings(home_rows(polygons))
     return nearest_for(b, feat.store_points(points, polygons), F.lit(True))
 
 

@@ -56,7 +56,7 @@ def residences_by_landuse(spark: SparkSession, data_dir: str, out: str | None =
 
 def residences_by_tag_table(polygons: DataFrame) -> DataFrame:
     """Rows whose building tag names a kind of dwelling; the geometry is not looked at."""
-    return polygons.filter(feat.is_dwelling())
+    return feat.filter_tag_in(polygons, "building", feat.DWELLING_BUILDINGS)
 
 
 def residences_by_tag(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -85,7 +85,8 @@ def sample_residences(
     is equally likely. Taking the smallest ranks is a top-k, not a sort of
     the population: each task keeps its ``size`` best rows before the merge.
     """
-    p = scan(spark, data_dir, "map_polygons").filter(feat.is_dwelling() & F.col("way").isNotNull())
+    p = feat.filter_tag_in(scan(spark, data_dir, "map_polygons"), "building", feat.DWELLING_BUILDINGS)
+    p = p.filter(F.col("way").isNotNull())
     ids = p.groupBy("osm_id").agg(F.min_by("way", F.xxhash64("way")).alias("way"))
     ranked = ids.withColumn("_rank", F.xxhash64(F.lit(seed), F.col("osm_id")))
     chosen = ranked.orderBy("_rank", "osm_id").limit(size)
