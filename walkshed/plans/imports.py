@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed.sources import osm
-from walkshed.tables import new_output, scan
+from walkshed.tables import cut_lineage, new_output, scan
 
 # The box of the sample import: lon -122.90 to -122.70, lat 44.65 to 44.75.
 SAMPLE_BOX = osm.Box(-122.90, 44.65, -122.70, 44.75)
@@ -48,10 +48,12 @@ def import_extract(ex: osm.Extract, box: osm.Box, region: str, out: str, mode: s
     Writes ``points``, ``polygons`` and ``rejects``; returns their paths.
     """
     clip = osm.clip_to_box(ex, box)
+    clip = osm.Extract(cut_lineage(clip.nodes), cut_lineage(clip.ways), cut_lineage(clip.relations))
+    stitched = osm.stitched_relations(clip.relations, clip.ways, clip.nodes)
     tables = {
         "points": osm.point_features(clip.nodes.filter(box.holds(F.col("lon"), F.col("lat")))),
-        "polygons": osm.polygon_features(clip),
-        "rejects": osm.ring_rejects(clip.relations, clip.ways, clip.nodes),
+        "polygons": osm.polygon_features(clip, stitched=stitched),
+        "rejects": osm.ring_rejects(clip.relations, clip.ways, clip.nodes, stitched),
     }
     paths = {}
     for name, df in tables.items():

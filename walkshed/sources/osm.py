@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from walkshed.functions import geometry as G
 from walkshed.operators import rings
+from walkshed.tables import cut_lineage
 
 # Tag keys copied into point feature columns, in column order.
 POINT_TAG_KEYS = ("addr:housename", "addr:housenumber", "brand", "name", "operator", "ref", "shop", "amenity")
@@ -192,11 +193,17 @@ def _stitched(relations: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFr
     return stitched.select("rel_id", "reason", F.from_json("way_json", G.SHAPE).alias("way"))
 
 
+def stitched_relations(relations: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``rel_id, reason, way`` of every area relation, materialised once for polygons and rejects."""
+    return cut_lineage(_stitched(relations, ways, nodes))
+
+
 def relation_polygons(
-    relations: DataFrame, ways: DataFrame, nodes: DataFrame, keys: tuple[str, ...] = POLYGON_TAG_KEYS
+    relations: DataFrame, ways: DataFrame, nodes: DataFrame, keys: tuple[str, ...] = POLYGON_TAG_KEYS,
+    stitched: DataFrame | None = None,
 ) -> DataFrame:
     """Polygon features from area relations whose member ways close into rings."""
-    st = _stitched(relations, ways, nodes).filter(F.col("reason").isNull())
+    st = (stitched if stitched is not None else _stitched(relations, ways, nodes)).filter(F.col("reason").isNull())
     rel = area_relation_candidates(relations).select(F.col("id").alias("rel_id"), "tags")
     return rel.join(st, "rel_id").select(
         (-F.col("rel_id")).alias("osm_id"),
@@ -206,7 +213,9 @@ def relation_polygons(
     )
 
 
-def ring_rejects(relations: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFrame:
+def ring_rejects(
+    relations: DataFrame, ways: DataFrame, nodes: DataFrame, stitched: DataFrame | None = None
+) -> DataFrame:
     """Area ways and relations that cannot become polygons, with the first reason.
 
     Way candidates carry a building, land-use or shop tag.
@@ -225,16 +234,20 @@ def ring_rejects(relations: DataFrame, ways: DataFrame, nodes: DataFrame) -> Dat
     )
     way_rej = w.select(F.lit("way").alias("type"), "id", way_reason.alias("reason")).filter(F.col("reason").isNotNull())
     rel_rej = (
-        _stitched(relations, ways, nodes)
+        (stitched if stitched is not None else _stitched(relations, ways, nodes))
         .filter(F.col("reason").isNotNull())
         .select(F.lit("relation").alias("type"), F.col("rel_id").alias("id"), "reason")
     )
     return way_rej.unionByName(rel_rej)
 
 
-def polygon_features(ex: Extract, keys: tuple[str, ...] = POLYGON_TAG_KEYS) -> DataFrame:
+def polygon_features(
+    ex: Extract, keys: tuple[str, ...] = POLYGON_TAG_KEYS, stitched: DataFrame | None = None
+) -> DataFrame:
     """All polygon features of an extract: closed area ways and stitched relations."""
-    return way_polygons(ex.ways, ex.nodes, keys).unionByName(relation_polygons(ex.relations, ex.ways, ex.nodes, keys))
+    return way_polygons(ex.ways, ex.nodes, keys).unionByName(
+        relation_polygons(ex.relations, ex.ways, ex.nodes, keys, stitched)
+    )
 
 
 @dataclass(frozen=True)

@@ -33,9 +33,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if parts < cores else df
 
 
+# Tables whose rows carry geometry that jobs spend real CPU on.
+GEOMETRY_TABLES = ("map_points", "map_polygons")
+
+
 def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``, spread over the cluster's cores."""
-    return spread(spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet")))
+    """Read table ``name`` from ``data_dir``; geometry tables are spread over the cluster's cores."""
+    df = spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    return spread(df) if name in GEOMETRY_TABLES else df
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
