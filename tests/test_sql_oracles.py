@@ -4,7 +4,7 @@ import os
 import duckdb
 import pytest
 
-from walkshed.plans import access, reference_sql, router, stores
+from walkshed.plans import access, router, stores
 from walkshed.plans import residences
 
 
@@ -33,13 +33,13 @@ def norm(v):
 @pytest.mark.parametrize(
     "job,sql",
     [
-        (access.eligible_buildings, reference_sql.ELIGIBLE_BUILDINGS_SQL),
-        (residences.residences_by_tag_table, reference_sql.RESIDENCES_BY_TAG_SQL),
-        (stores.city_boundary_members, reference_sql.CITY_BOUNDARY_MEMBERS_SQL),
-        (router.route_results, reference_sql.ROUTE_RESULTS_SQL),
+        (access.eligible_buildings, access.ELIGIBLE_BUILDINGS_SQL),
+        (residences.residences_by_tag_table, residences.RESIDENCES_BY_TAG_SQL),
+        (stores.city_boundary_members, stores.CITY_BOUNDARY_MEMBERS_SQL),
+        (router.route_results, router.ROUTE_RESULTS_SQL),
     ],
 )
-def test_job_matches_reference_sql(spark, data_root, sf, job, sql):
+def test_job_matches_sql(spark, data_root, sf, job, sql):
     data_dir = os.path.join(data_root, sf)
     if job is residences.residences_by_tag_table:
         df = job(spark.read.parquet(f"{data_dir}/map_polygons.parquet"))

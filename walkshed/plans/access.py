@@ -24,6 +24,18 @@ DESERT_DISTANCE = 1500.0
 HEATMAP_CELL = 250.0
 
 
+# SQL over the input tables (registered as views) stating this result:
+# building rows flagged as small homes; the area cap does not apply to a NULL building.
+ELIGIBLE_BUILDINGS_SQL = """
+SELECT osm_id, building, way_area,
+       (building IS NULL
+        OR (building IN ('detached', 'apartments', 'bungalow', 'house', 'residential', 'yes')
+            AND COALESCE(way_area < 500, FALSE))) AS eligible
+FROM map_polygons
+WHERE building IS NOT NULL
+"""
+
+
 def keyed_buildings(polygons: DataFrame) -> DataFrame:
     """Building rows with ``gkey`` (id and geometry hash) and the ``eligible`` flag."""
     return (

@@ -21,6 +21,15 @@ SAMPLE_SIZE = 1000
 SAMPLE_SEED = 42
 
 
+# SQL over the input tables (registered as views) stating this result:
+# rows whose building tag names a kind of dwelling, all columns copied.
+RESIDENCES_BY_TAG_SQL = """
+SELECT *
+FROM map_polygons
+WHERE building IN ('apartments', 'detached', 'dormitory', 'residential', 'house')
+"""
+
+
 def residential_zones(polygons: DataFrame) -> DataFrame:
     """Members of the residential land-use union, as ``region`` and ``way``."""
     return (

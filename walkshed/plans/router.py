@@ -16,6 +16,21 @@ from walkshed.plans import access
 from walkshed.tables import materialize, new_output, scan
 
 
+# SQL over the input tables (registered as views) stating this result:
+# per-building costs from the first leg of single-route replies.
+ROUTE_RESULTS_SQL = """
+SELECT request_id, received_at, costing, osm_id, distance, duration
+FROM (
+    SELECT request_id, received_at, costing, ids[1] AS osm_id,
+           TRY_CAST(json_extract(body, '$.trip.legs[0].summary.length') AS DOUBLE) AS distance,
+           TRY_CAST(json_extract(body, '$.trip.legs[0].summary.time') AS DOUBLE) AS duration
+    FROM router_replies
+    WHERE kind = 'route' AND status = 200 AND json_valid(body)
+)
+WHERE distance IS NOT NULL AND duration IS NOT NULL
+"""
+
+
 def base_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest-store buildings table with the four cost columns NULL."""
     t = access.nearest_store_table(scan(spark, data_dir, "map_points"), scan(spark, data_dir, "map_polygons"))

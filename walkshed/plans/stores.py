@@ -19,6 +19,15 @@ from walkshed.tables import materialize, new_output, scan
 DEFAULT_CITY = "Alderbrook"
 
 
+# SQL over the input tables (registered as views) stating this result:
+# members of the 'Alderbrook' boundary; same-named rows without a boundary tag are left out.
+CITY_BOUNDARY_MEMBERS_SQL = """
+SELECT osm_id, name, boundary, way_area, way
+FROM map_polygons
+WHERE name = 'Alderbrook' AND boundary IS NOT NULL
+"""
+
+
 def extract_stores_table(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """One point per store feature: point features as they are, polygons at their centroid."""
     return feat.stores(points, polygons)
