@@ -29,6 +29,13 @@ def norm(v):
     return v
 
 
+def _failures(spark, data_dir):
+    from walkshed.operators import exchange
+    from walkshed.tables import scan
+
+    return exchange.router_failures(scan(spark, data_dir, "router_replies"))
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "job,sql",
@@ -37,6 +44,8 @@ def norm(v):
         (residences.residences_by_tag_table, residences.RESIDENCES_BY_TAG_SQL),
         (stores.city_boundary_members, stores.CITY_BOUNDARY_MEMBERS_SQL),
         (router.route_results, router.ROUTE_RESULTS_SQL),
+        (router.matrix_results, router.MATRIX_RESULTS_SQL),
+        (_failures, router.ROUTER_FAILURES_SQL),
     ],
 )
 def test_job_matches_sql(spark, data_root, sf, job, sql):

@@ -30,6 +30,35 @@ FROM (
 WHERE distance IS NOT NULL AND duration IS NOT NULL
 """
 
+# SQL over the input tables (registered as views) stating this result:
+# failed replies, one row per position of their ids.
+ROUTER_FAILURES_SQL = """
+SELECT request_id, received_at, kind, costing, CAST(pos - 1 AS INTEGER) AS pos, osm_id, status,
+       CASE WHEN status <> 200 THEN 'http' ELSE 'unparsable' END AS reason
+FROM (SELECT *, unnest(ids) AS osm_id, generate_subscripts(ids, 1) AS pos FROM router_replies)
+WHERE status <> 200 OR NOT COALESCE(json_valid(body), FALSE)
+"""
+
+# SQL over the input tables (registered as views) stating this result:
+# matrix reply rows paired with ids by position, empty rows skipped, first cell's costs.
+MATRIX_RESULTS_SQL = """
+WITH m AS (
+    SELECT request_id, received_at, costing, ids, json_extract(body, '$.sources_to_targets') AS st
+    FROM router_replies
+    WHERE kind = 'matrix' AND status = 200 AND json_valid(body)
+), r AS (
+    SELECT request_id, received_at, costing, ids, st,
+           unnest(range(CAST(json_array_length(st) AS BIGINT))) AS pos
+    FROM m
+    WHERE json_type(st) = 'ARRAY'
+)
+SELECT request_id, received_at, costing, CAST(pos AS INTEGER) AS pos, ids[pos + 1] AS osm_id,
+       CAST(json_extract(st, '$[' || pos || '][0].time') AS DOUBLE) AS duration,
+       CAST(json_extract(st, '$[' || pos || '][0].distance') AS DOUBLE) AS distance
+FROM r
+WHERE pos < len(ids) AND json_array_length(json_extract(st, '$[' || pos || ']')) > 0
+"""
+
 
 def base_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest-store buildings table with the four cost columns NULL."""
