@@ -80,7 +80,10 @@ def rank_within(df: DataFrame, key: list[str], order: list[str], name: str = "k"
     per-partition count table needs a window by key.
     """
     cols = key + order
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    try:
+        parts = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions(), 1)
+    except Exception:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = cut_lineage(
         df.repartitionByRange(parts, *cols).withColumn("_pid", F.spark_partition_id())
     )
