@@ -74,3 +74,18 @@ def test_box_keeps_crossing_way_whole(spark):
     assert sorted(r.id for r in clip.nodes.collect()) == [1, 2, 3]
     assert [r.id for r in clip.ways.collect()] == [10]
     assert [r.id for r in clip.relations.collect()] == [20]
+
+
+def test_import_keeps_relations_whole(spark):
+    # Outer ring split over two ways; only the first has a node in the box.
+    nodes = [(1, 0.5, 0.5, None, 1), (2, 3.0, 0.5, None, 1), (3, 3.0, 3.0, None, 1), (4, 2.0, 3.0, None, 1)]
+    ways = [(10, [1, 2, 3], None, 1), (11, [3, 4, 1], None, 1)]
+    rels = [(20, [("way", 10, "outer"), ("way", 11, "outer")], {"type": "multipolygon", "landuse": "forest"}, 1)]
+    ex = extract(spark, nodes, ways, rels)
+    box = osm.Box(2.5, 0.0, 3.5, 1.0)  # holds node 2 only
+    listed = osm.clip_to_box(ex, box)
+    assert [r.id for r in listed.ways.collect()] == [10]
+    whole = osm.clip_to_box(ex, box, whole_relations=True)
+    assert sorted(r.id for r in whole.ways.collect()) == [10, 11]
+    polys = osm.relation_polygons(whole.relations, whole.ways, whole.nodes).collect()
+    assert [p.osm_id for p in polys] == [-20]

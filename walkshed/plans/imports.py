@@ -47,7 +47,7 @@ def import_extract(ex: osm.Extract, box: osm.Box, region: str, out: str, mode: s
 
     Writes ``points``, ``polygons`` and ``rejects``; returns their paths.
     """
-    clip = osm.clip_to_box(ex, box)
+    clip = osm.clip_to_box(ex, box, whole_relations=True)
     clip = osm.Extract(cut_lineage(clip.nodes), cut_lineage(clip.ways), cut_lineage(clip.relations))
     stitched = osm.stitched_relations(clip.relations, clip.ways, clip.nodes)
     tables = {

@@ -263,28 +263,33 @@ class Box:
         return lon.between(self.minlon, self.maxlon) & lat.between(self.minlat, self.maxlat)
 
 
-def clip_to_box(ex: Extract, box: Box) -> Extract:
+def clip_to_box(ex: Extract, box: Box, whole_relations: bool = False) -> Extract:
     """The part of an extract an import of ``box`` keeps.
 
     Nodes in the box; every way with a node in the box, whole, with all its
     nodes that exist; every relation with a member that is a kept way or a
-    node in the box.
+    node in the box. With ``whole_relations`` a kept relation also brings all
+    its member ways (and their nodes), so that it can be assembled whole.
     """
     inside = ex.nodes.filter(box.holds(F.col("lon"), F.col("lat"))).select("id")
     way_refs = ex.ways.select("id", F.explode("refs").alias("ref"))
-    kept_ways_ids = way_refs.join(inside.withColumnRenamed("id", "ref"), "ref", "left_semi").select("id").distinct()
-    kept_ways = ex.ways.join(kept_ways_ids, "id", "left_semi")
-    way_nodes = kept_ways.select(F.explode("refs").alias("id")).distinct()
-    kept_nodes = ex.nodes.join(way_nodes.unionByName(inside).distinct(), "id", "left_semi")
+    touching = way_refs.join(inside.withColumnRenamed("id", "ref"), "ref", "left_semi").select("id").distinct()
     mem = ex.relations.select("id", F.explode("members").alias("m"))
     by_way = mem.filter(F.col("m.type") == "way").join(
-        kept_ways_ids.withColumnRenamed("id", "ref"), F.col("m.ref") == F.col("ref"), "left_semi"
+        touching.withColumnRenamed("id", "ref"), F.col("m.ref") == F.col("ref"), "left_semi"
     )
     by_node = mem.filter(F.col("m.type") == "node").join(
         inside.withColumnRenamed("id", "ref"), F.col("m.ref") == F.col("ref"), "left_semi"
     )
     kept_rel_ids = by_way.select("id").unionByName(by_node.select("id")).distinct()
     kept_rels = ex.relations.join(kept_rel_ids, "id", "left_semi")
+    way_ids = touching
+    if whole_relations:
+        members = kept_rels.select(F.explode("members").alias("m")).filter(F.col("m.type") == "way")
+        way_ids = way_ids.unionByName(members.select(F.col("m.ref").alias("id"))).distinct()
+    kept_ways = ex.ways.join(way_ids, "id", "left_semi")
+    way_nodes = kept_ways.select(F.explode("refs").alias("id")).distinct()
+    kept_nodes = ex.nodes.join(way_nodes.unionByName(inside).distinct(), "id", "left_semi")
     return Extract(kept_nodes, kept_ways, kept_rels)
 
 
