@@ -151,9 +151,9 @@ def _crossing_xs(f: np.ndarray, m: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore", invalid="ignore"):
         t = (qp[..., 0] * s[..., 1] - qp[..., 1] * s[..., 0]) / rxs
         u = (qp[..., 0] * r[..., 1] - qp[..., 1] * r[..., 0]) / rxs
-    ok = (rxs != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
-    xs = (p[..., 0] + t * r[..., 0])[ok]
-    return xs
+        ok = (rxs != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
+        xs = p[..., 0] + np.where(ok, t, 0.0) * r[..., 0]
+    return np.broadcast_to(xs, ok.shape)[ok]
 
 
 def shape_within_union(shape, members: Iterable, tol: float = EPS) -> bool:
