@@ -124,18 +124,22 @@ def trip_pairs_of(buildings: DataFrame) -> DataFrame:
 
 
 def snapped_trips(net: Network, pairs: DataFrame) -> DataFrame:
-    """Trips with ``home_node, home_access_m, store_node, store_access_m``."""
-    homes = net.snap(pairs.select(F.col("osm_id").alias("pid"), F.col("hlon").alias("lon"), F.col("hlat").alias("lat")), ["pid"])
-    stores = net.snap(pairs.select(F.col("store_id").alias("pid"), F.col("slon").alias("lon"), F.col("slat").alias("lat")), ["pid"])
-    t = pairs.join(
-        homes.select(F.col("pid").alias("osm_id"), F.col("lon").alias("hlon"), F.col("lat").alias("hlat"),
-                     F.col("node_id").alias("home_node"), F.col("access_m").alias("home_access_m")),
-        ["osm_id", "hlon", "hlat"], "left",
-    ).join(
-        stores.select(F.col("pid").alias("store_id"), F.col("lon").alias("slon"), F.col("lat").alias("slat"),
-                      F.col("node_id").alias("store_node"), F.col("access_m").alias("store_access_m")),
-        ["store_id", "slon", "slat"], "left",
-    )
+    """Trips with ``home_node, home_access_m, store_node, store_access_m``.
+
+    Homes and stores are snapped in one search, so the expanding rounds run once.
+    """
+    ends = pairs.select(F.lit("h").alias("end"), F.col("osm_id").alias("pid"), F.col("hlon").alias("lon"),
+                        F.col("hlat").alias("lat")).unionByName(
+        pairs.select(F.lit("s").alias("end"), F.col("store_id").alias("pid"), F.col("slon").alias("lon"),
+                     F.col("slat").alias("lat")))
+    snapped = cut_lineage(net.snap(ends, ["end", "pid"]))
+    homes = snapped.filter(F.col("end") == "h").select(
+        F.col("pid").alias("osm_id"), F.col("lon").alias("hlon"), F.col("lat").alias("hlat"),
+        F.col("node_id").alias("home_node"), F.col("access_m").alias("home_access_m"))
+    stores = snapped.filter(F.col("end") == "s").select(
+        F.col("pid").alias("store_id"), F.col("lon").alias("slon"), F.col("lat").alias("slat"),
+        F.col("node_id").alias("store_node"), F.col("access_m").alias("store_access_m"))
+    t = pairs.join(homes, ["osm_id", "hlon", "hlat"], "left").join(stores, ["store_id", "slon", "slat"], "left")
     return cut_lineage(t)
 
 
