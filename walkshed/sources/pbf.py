@@ -96,10 +96,21 @@ def _delta(values: list[int]) -> list[int]:
     return out
 
 
+def _open(path: str):
+    """A seekable input stream on any filesystem Arrow knows (local, s3, hdfs, gs...)."""
+    from pyarrow import fs
+
+    if "://" in path:
+        filesystem, inner = fs.FileSystem.from_uri(path)
+    else:
+        filesystem, inner = fs.LocalFileSystem(), path
+    return filesystem.open_input_file(inner)
+
+
 def blob_offsets(path: str) -> list[tuple[int, int]]:
     """``(offset, size)`` of every data blob, reading only the headers."""
     out = []
-    with open(path, "rb") as f:
+    with _open(path) as f:
         pos = 0
         while True:
             head = f.read(4)
@@ -304,7 +315,7 @@ class OsmPbfReader(DataSourceReader):
     def read(self, partition: BlobRun):
         if not partition.blobs:
             return
-        with open(partition.path, "rb") as f:
+        with _open(partition.path) as f:
             for off, size in partition.blobs:
                 f.seek(off)
                 yield from decode_block(_block_bytes(f.read(size)), self.entity)
