@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from conftest import rect
 from walkshed.operators import features as feat

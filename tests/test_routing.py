@@ -5,7 +5,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from walkshed.functions import geometry as G
 from walkshed.operators import routing as R
 from walkshed.plans import network
 

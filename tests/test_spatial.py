@@ -2,10 +2,8 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import rect
-from walkshed.functions import geometry as G
 from walkshed.operators import spatial
 
 SHAPE = "array<array<array<struct<x:double,y:double>>>>"

@@ -8,7 +8,6 @@ service's replies back into the buildings table by building id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from walkshed.operators import exchange as X
 from walkshed.operators import features as feat

@@ -169,7 +169,7 @@ def _stitched(relations: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFr
     cand = area_relation_candidates(relations)
     members = (
         cand.select(F.col("id").alias("rel_id"), F.posexplode("members").alias("pos", "m"))
-        .filter((F.col("m.type") == "way") & (F.col("m.role").isin("outer", "", "inner") | F.col("m.role").isNull()))
+        .filter((F.col("m.type") == "way") & (F.col("m.role").isin(*OUTER_ROLES, "inner") | F.col("m.role").isNull()))
         .select("rel_id", "pos", F.coalesce(F.col("m.role"), F.lit("")).alias("role"), F.col("m.ref").alias("way_id"))
     )
     used = members.select(F.col("way_id").alias("id")).distinct()
