@@ -49,3 +49,12 @@ def test_stream_equals_batch(spark, data_root, scratch):
     # A restart over the same input finds nothing new and leaves the table as it was.
     again = route_updates.stream_route_updates(spark, d, posixpath.join(scratch, "s"))
     assert rows(again) == rows(s)
+
+
+def test_chunked_commits_give_the_same_table(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.001")
+    start = enrich.start_buildings(spark, d)
+    one = enrich.enrich(spark, d, start, posixpath.join(scratch, "r1"), posixpath.join(scratch, "b1"))
+    two = enrich.enrich(spark, d, start, posixpath.join(scratch, "r2"), posixpath.join(scratch, "b2"), trips_per_commit=150)
+    assert rows(one) == rows(two)
+    assert spark.read.parquet(posixpath.join(scratch, "r2")).inputFiles() != []

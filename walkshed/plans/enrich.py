@@ -7,8 +7,9 @@ driving) and the method (cost matrix or one route per trip). Each run:
    profile's own column;
 2. drops trips already recorded in the results table, reachable or not, so
    unreachable trips are not retried;
-3. routes the rest and appends them to the results table, keyed by
-   building, store and profile (this commit is what a restart resumes from);
+3. routes the rest in chunks, appending each chunk to the results table,
+   keyed by building, store and profile (these commits are what a restart
+   resumes from);
 4. writes the updated buildings table to a new location.
 
 Rerunning over its own output routes nothing new and changes nothing.
@@ -16,6 +17,7 @@ Rerunning over its own output routes nothing new and changes nothing.
 
 from __future__ import annotations
 
+import math
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from pyspark.sql import types as T
 from walkshed.operators import features as feat
 from walkshed.operators.exchange import PROFILE_COLUMNS
 from walkshed.plans import access, network
-from walkshed.tables import materialize, new_output, scan
+from walkshed.tables import cut_lineage, materialize, new_output, scan
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("osm_id", T.LongType()),
@@ -59,21 +61,35 @@ def enrich(
     out: str,
     profile: str = "pedestrian",
     method: str = "matrix",
+    trips_per_commit: int = 1_000_000,
 ) -> DataFrame:
-    """Fill the profile's distance and duration of pending rows; write and return the table."""
+    """Fill the profile's distance and duration of pending rows; write and return the table.
+
+    Routing is committed in chunks of about ``trips_per_commit`` trips.
+    """
     profile = network.COSTING[profile]
     dist_col, dur_col = PROFILE_COLUMNS[profile]
     pending = buildings.filter(F.col("store_id").isNotNull() & F.col(dur_col).isNull())
     done = _read_results(spark, results).filter(F.col("profile") == profile)
     todo = network.trip_pairs_of(pending).join(done.select("osm_id", "store_id"), ["osm_id", "store_id"], "left_anti")
-    if not todo.isEmpty():
+    todo = cut_lineage(todo)
+    n = todo.count()
+    if n:
+        chunks = max(1, math.ceil(n / trips_per_commit))
+        todo = todo.withColumn("_chunk", F.pmod(F.xxhash64("store_id"), F.lit(chunks)))
         net = network.Network.read(spark, data_dir, profile)
-        routed = network.route_trips(net, network.snapped_trips(net, todo), with_path=(method == "route"))
-        if method == "route":
-            routed = routed.withColumn("reachable", F.col("distance_km").isNotNull()).drop("path")
-        routed.select(
-            "osm_id", "store_id", F.lit(profile).alias("profile"), "distance_km", "duration_s", "reachable"
-        ).write.mode("append").parquet(results)
+        # Trips are routed chunk by chunk (all trips of a store in one chunk) and each
+        # chunk is appended before the next starts, so a restart resumes where it stopped.
+        for chunk in range(chunks):
+            part = todo.filter(F.col("_chunk") == chunk).drop("_chunk")
+            if part.isEmpty():
+                continue
+            routed = network.route_trips(net, network.snapped_trips(net, part), with_path=(method == "route"))
+            if method == "route":
+                routed = routed.withColumn("reachable", F.col("distance_km").isNotNull()).drop("path")
+            routed.select(
+                "osm_id", "store_id", F.lit(profile).alias("profile"), "distance_km", "duration_s", "reachable"
+            ).write.mode("append").parquet(results)
         done = _read_results(spark, results).filter(F.col("profile") == profile)
     got = done.filter("reachable").select(
         "osm_id", "store_id", F.col("distance_km").alias("_d"), F.col("duration_s").alias("_t")
