@@ -313,6 +313,27 @@ def components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select("node_id", F.col("label").alias("component"), "size")
 
 
+def two_hop(edges: DataFrame, with_path: bool = False) -> DataFrame:
+    """Edges plus every two-edge path, cheapest per (src, dst), to halve search rounds.
+
+    Each two-edge path a -> m -> b is a real walk, so least costs are unchanged;
+    a search round over these edges advances up to two junctions.
+    """
+    a, b = edges.alias("a"), edges.alias("b")
+    pairs = a.join(b, F.col("a.dst") == F.col("b.src")).filter(F.col("a.src") != F.col("b.dst")).select(
+        F.col("a.src").alias("src"),
+        F.col("b.dst").alias("dst"),
+        (F.col("a.cost") + F.col("b.cost")).alias("cost"),
+        (F.col("a.length_m") + F.col("b.length_m")).alias("length_m"),
+        (F.col("a.duration_s") + F.col("b.duration_s")).alias("duration_s"),
+        *([F.concat(F.col("a.via"), F.array(F.col("a.dst")), F.col("b.via")).alias("via")] if with_path else []),
+    )
+    both = edges.unionByName(pairs)
+    cols = ["cost", "length_m", "duration_s", *(["via"] if with_path else [])]
+    best = both.groupBy("src", "dst").agg(F.min(F.struct(*cols)).alias("_e"))
+    return cut_lineage(best.select("src", "dst", *[F.col(f"_e.{c}").alias(c) for c in cols]))
+
+
 def shortest_to_targets(edges: DataFrame, trips: DataFrame, with_path: bool = False) -> DataFrame:
     """Least-cost paths from origin nodes to target nodes.
 
@@ -330,10 +351,10 @@ def shortest_to_targets(edges: DataFrame, trips: DataFrame, with_path: bool = Fa
     """
     trips = cut_lineage(trips.select("origin", "target").distinct())
     n_orig = trips.groupBy("target").agg(F.count(F.lit(1)).alias("_norig"))
-    e = edges.select(
+    e = two_hop(edges.select(
         "src", "dst", "cost", "length_m", "duration_s",
         *(["via"] if with_path else []),
-    )
+    ), with_path)
     init = trips.select("target").distinct().select(
         "target", F.col("target").alias("node"),
         F.lit(0.0).alias("cost"), F.lit(0.0).alias("length_m"), F.lit(0.0).alias("duration_s"),
