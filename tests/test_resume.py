@@ -1,6 +1,8 @@
 import os
 import posixpath
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from walkshed.plans import enrich, router
@@ -56,5 +58,10 @@ def test_chunked_commits_give_the_same_table(spark, data_root, scratch):
     start = enrich.start_buildings(spark, d)
     one = enrich.enrich(spark, d, start, posixpath.join(scratch, "r1"), posixpath.join(scratch, "b1"))
     two = enrich.enrich(spark, d, start, posixpath.join(scratch, "r2"), posixpath.join(scratch, "b2"), trips_per_commit=150)
-    assert rows(one) == rows(two)
+    a, b = rows(one), rows(two)
+    assert [r[:2] for r in a] == [r[:2] for r in b]
+    for x, y in zip(a, b):
+        for u, v in zip(x[2:], y[2:]):
+            # Chunks add the same path lengths in another order: equal up to rounding.
+            assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9)
     assert spark.read.parquet(posixpath.join(scratch, "r2")).inputFiles() != []
