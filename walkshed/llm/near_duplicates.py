@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from walkshed import tables
 from walkshed.llm import words
 from walkshed.llm.components import components
+from walkshed.llm.sketches import lenders
 
 #: At a similarity of 0.8, one pair in 200,000 shares none of 40 bands of 6 bins.
 BANDS, ROWS = 40, 6
 
-_TRIES = 64
-
-
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted hashes of each text's distinct runs of ``size`` lower-cased words."""
     found = words.split_words(texts)
@@ -42,20 +40,10 @@ def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def signature(shingles: np.ndarray, bins: int) -> np.ndarray:
     """Smallest hash per bin of a sorted, non-empty hash array; empty bins borrow at random."""
-    edges = (np.arange(bins, dtype=object) * (1 << 64) // bins).astype(np.uint64)
+    edges = np.arange(bins, dtype=np.uint64) * np.uint64((1 << 64) // bins)
     at = np.searchsorted(shingles, edges)
     full = np.diff(np.append(at, len(shingles))) > 0
-    out = np.where(full, shingles[np.minimum(at, len(shingles) - 1)], np.uint64(0))
-    empty, tries = np.flatnonzero(~full), 0
-    while len(empty):
-        draws = (np.arange(tries, tries + _TRIES, dtype=np.uint64)[:, None] << np.uint64(32)) + empty.astype(np.uint64)
-        lenders = (words.mix(draws + np.uint64(1)) % np.uint64(bins)).astype(int)
-        first = full[lenders].argmax(axis=0)
-        lender = lenders[first, np.arange(len(empty))]
-        lent = full[lender]
-        out[empty[lent]] = out[lender[lent]]
-        empty, tries = empty[~lent], tries + _TRIES
-    return out
+    return shingles[np.minimum(at, len(shingles) - 1)][lenders(full)]
 
 
 def _band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
