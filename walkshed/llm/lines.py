@@ -1,9 +1,9 @@
-"""Removal of lines that stand earlier in the corpus, word for word or with a few edits.
+"""Removal of lines that stand earlier in the corpus, word for word or with one edit.
 
-Equal lines meet by their hash. For near ones, each line is split into one segment more than edits
-are allowed: a line within that distance holds one of the segments unchanged, near the same place.
-So lines are indexed by their segments, other lines look up those of their substrings that can match
-by length and place, and the edit distance decides, computed within the allowed band.
+Equal lines meet by their hash. For near ones, each line is split into segments. One edit changes one
+segment, so two lines that near agree before and after it. Lines are indexed by their length, the
+segment's number and all the rest; longer lines look up what they hold around each segment of a line
+one shorter. The edit distance, computed within the allowed band, decides.
 """
 
 from __future__ import annotations
@@ -13,33 +13,28 @@ from pyspark.sql import functions as F
 
 from walkshed import tables
 
-#: Lines shorter than this many characters per allowed edit repeat only word for word.
-CHARACTERS_PER_EDIT = 20
+#: Segments of a line. More of them make more keys and fewer pairs to compare in vain.
+SEGMENTS = 6
 
+#: Shorter lines repeat only word for word.
+LEAST_CHARACTERS = 20
 
-def _segment(number: int, length: Column, segments: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of a segment in a line of a length; the last ones may be one longer."""
-    short = segments - length % segments
-    start = F.floor(length / segments).cast("int") * number + F.greatest(F.lit(0), number - short)
-    return start, F.floor(length / segments).cast("int") + (short <= number).cast("int")
 
+def _keys(wide: Column, size: Column) -> Column:
+    """Keys of a line of ``size`` characters: one per segment, then those of lines one shorter.
 
-def _keys(line: Column, length: Column, edits: int) -> tuple[Column, Column]:
-    """Keys under which a line is indexed, and those under which it looks up lines as long or shorter."""
-    segments = edits + 1
+    ``wide`` is the line with four bytes per character, which can be cut without counting characters.
+    """
 
-    def key(number: int, indexed: Column, start: Column, size: Column) -> Column:
-        return F.xxhash64(F.lit(number), indexed, F.substring(line, start + 1, size))
+    def key(at: Column) -> Column:
+        number, length = at % SEGMENTS, size - (at >= SEGMENTS).cast("int")
+        start = F.floor(length * number / SEGMENTS).cast("int")
+        after = length - F.floor(length * (number + 1) / SEGMENTS).cast("int")
+        before, rest = F.substring(wide, F.lit(1), 4 * start), F.substring(wide, 4 * (size - after) + 1, 4 * after)
+        return F.xxhash64(number, length, before, rest)
 
-    own, wanted = [], []
-    for number in range(segments):
-        own.append(key(number, length, *_segment(number, length, segments)))
-        for less in range(edits + 1):
-            start, size = _segment(number, length - less, segments)
-            low = max(-number, less - (edits - number))
-            high = min(number, less + (edits - number))
-            wanted += [key(number, length - less, start + shift, size) for shift in range(low, high + 1)]
-    return F.array(*own), F.array(*wanted)
+    # A function over numbers stays small; twelve such expressions in a row would be too long to compile.
+    return F.transform(F.sequence(F.lit(0), F.lit(2 * SEGMENTS - 1)), key)
 
 
 def _numbers(places: DataFrame) -> DataFrame:
@@ -48,47 +43,50 @@ def _numbers(places: DataFrame) -> DataFrame:
 
 def _chosen(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The text of the lines at some places (id, at)."""
-    rows = docs.join(_numbers(places), "id").select("id", F.split("text", "\n").alias("all"), F.explode("ats").alias("at"))
-    return rows.select("id", "at", F.get("all", F.col("at")).alias("line"))
+    # The one-element array binds the lines, so that a text is split once and not copied to each row.
+    pick = lambda lines: F.transform("ats", lambda at: F.struct(at.alias("at"), F.get(lines, at).alias("line")))
+    picked = F.flatten(F.transform(F.array(F.split("text", "\n")), pick))
+    return docs.join(_numbers(places), "id").select("id", F.inline(picked))
 
 
-def repeated_lines(docs: DataFrame, edits: int) -> DataFrame:
-    """Places (id, at) of lines with an earlier line within ``edits`` edits; docs has id and text."""
+def repeated_lines(docs: DataFrame, near: bool) -> DataFrame:
+    """Places (id, at) of lines that repeat an earlier one; docs has id and text."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where("trim(line) <> ''")
     hashed = lines.select("id", "at", F.xxhash64("line").alias("a"), F.xxhash64("line", F.length("line")).alias("b"))
     groups = hashed.groupBy("a", "b").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("rows"))
-    copies = (
-        hashed.join(groups.where("rows > 1"), ["a", "b"]).where("struct(id, at) > first").select("id", "at")
-    )
-    if not edits:
+    copies = hashed.join(groups.where("rows > 1"), ["a", "b"]).where("struct(id, at) > first").select("id", "at")
+    if not near:
         return copies
 
-    length = F.length("line")
-    long = _chosen(docs, groups.select("first.*")).where(length >= edits * CHARACTERS_PER_EDIT)
-    own, wanted = _keys(F.col("line"), length, edits)
-    place = F.struct("id", "at")
-    index = long.select(place.alias("a"), F.explode(own).alias("key"))
-    probes = long.select(place.alias("b"), F.explode(wanted).alias("key"))
-    pairs = tables.cut_lineage(index.join(probes, "key").where("a <> b").select("a", "b").distinct())
+    firsts = _chosen(docs, groups.select("first.*")).withColumn("size", F.length("line"))
+    firsts = firsts.where(F.col("size") >= LEAST_CHARACTERS)
+    firsts = firsts.select("id", "at", "size", F.encode("line", "UTF-32").alias("wide"))
+    place, keys = F.struct("id", "at"), F.posexplode(_keys(F.col("wide"), F.col("size")))
+    index = firsts.select(place.alias("a"), keys.alias("number", "key"))
+    others = index.select(F.col("a").alias("b"), F.col("number").alias("other"), "key")
+    # One condition over both sides leaves them equal, so that the index is made and shuffled once.
+    wanted = F.when(F.col("number") >= SEGMENTS, False).otherwise((F.col("other") >= SEGMENTS) | (F.col("a") < F.col("b")))
+    pairs = index.join(others, "key").where(wanted).select("a", "b").distinct()
+    pairs = tables.cut_lineage(pairs)
 
     texts = _chosen(docs, pairs.select("a.*").union(pairs.select("b.*")).distinct())
     one, other = (texts.select(place.alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
-    near = pairs.join(one, "a").join(other, "b").where(F.levenshtein("line_a", "line_b", edits) >= 0)
-    return copies.union(near.select(F.greatest("a", "b").alias("later")).select("later.*")).distinct()
+    close = pairs.join(one, "a").join(other, "b").where(F.levenshtein("line_a", "line_b", 1) >= 0)
+    return copies.union(close.select(F.greatest("a", "b").alias("later")).select("later.*")).distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", near: bool = True) -> DataFrame:
     """Drop each line that repeats an earlier one; add ``n_lines`` and ``n_removed``.
 
     Earlier means in a document with a smaller id, or above in the same one. A line repeats another if
-    at most ``edits`` characters are inserted, deleted or replaced; lines shorter than ``edits`` x
-    CHARACTERS_PER_EDIT characters must be equal. All lines are judged on the input. Blank lines stay. A
+    they are equal or, with ``near``, if one character inserted, deleted or replaced makes them so; lines
+    shorter than LEAST_CHARACTERS must be equal. All lines are judged on the input. Blank lines stay. A
     null text has no lines and stays null, as do texts of rows without an id. Ids are expected to be
     unique. Older columns ``n_lines`` and ``n_removed`` are replaced; all others stay.
     """
     docs = docs.drop("n_lines", "n_removed")
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    gone = _numbers(repeated_lines(plain, edits)).withColumnsRenamed({"id": "_id", "ats": "_gone"})
+    gone = _numbers(repeated_lines(plain, near)).withColumnsRenamed({"id": "_id", "ats": "_gone"})
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda _, at: ~F.array_contains("_gone", at))
     return (
