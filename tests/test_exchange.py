@@ -103,3 +103,11 @@ def test_apply_costs_latest_wins_and_null_overwrites(spark):
     assert X.apply_costs(base, latest).count() == 5
     empty = latest.limit(0)
     assert sorted(X.apply_costs(base, empty).collect()) == sorted(base.collect())
+
+
+def test_text_after_json_does_not_parse(spark):
+    from walkshed.operators.exchange import parses
+
+    texts = ['{"a":1}', '{"a":1} trailing', '{"a":1},{"b":2}', "", None, "[1, 2]"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, body string")
+    assert [r.ok for r in rows.select("i", parses(rows.body).alias("ok")).orderBy("i").collect()] == [True, False, False, False, False, True]

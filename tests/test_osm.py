@@ -88,3 +88,32 @@ def test_import_keeps_relations_whole(spark):
     assert sorted(r.id for r in whole.ways.collect()) == [10, 11]
     polys = osm.relation_polygons(whole.relations, whole.ways, whole.nodes).collect()
     assert [p.osm_id for p in polys] == [-20]
+
+
+def test_rings_that_share_a_node_stay_apart():
+    from walkshed.operators.rings import _ring_area, assemble
+
+    places = {1: (0, 0), 2: (4, 0), 3: (4, 4), 4: (0, 4), 5: (8, 4), 6: (8, 8), 7: (4, 8)}
+    ways = [[1, 2, 3], [3, 5, 6], [6, 7, 3], [3, 4, 1]]
+    rings = assemble([(w, [places[n] for n in w]) for w in ways])
+    assert sorted(_ring_area(r) for r in rings) == [16, 16]
+
+
+def test_import_keeps_to_the_box_and_empties_a_region(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from walkshed.plans.imports import SAMPLE_BOX, import_extract
+    from walkshed.sources import osm
+
+    ex = osm.read_extract(spark, f"{data_root}/sf0.001")
+    paths = import_extract(ex, SAMPLE_BOX, "a", scratch)
+    import_extract(ex, SAMPLE_BOX, "b", scratch, "append")
+    ways = osm.clip_to_box(ex, SAMPLE_BOX).ways.select(F.col("id").alias("osm_id"))
+    polygons = spark.read.parquet(paths["polygons"])
+    assert polygons.where("osm_id > 0").join(ways, "osm_id", "left_anti").count() == 0
+    assert polygons.where("region = 'b'").count() > 0
+    import_extract(ex, osm.Box(0, 0, 1, 1), "b", scratch, "append")
+    for path in paths.values():
+        rows = spark.read.parquet(path)
+        assert rows.where("region = 'b'").count() == 0
+    assert spark.read.parquet(paths["polygons"]).where("region = 'a'").count() > 0

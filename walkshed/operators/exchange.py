@@ -66,8 +66,8 @@ def from_geojson(text: Column) -> Column:
 
 
 def parses(body: Column) -> Column:
-    """True when the text is well-formed JSON."""
-    return F.get_json_object(body, "$").isNotNull()
+    """True when the text is one well-formed JSON value and nothing else."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def rank_within(df: DataFrame, key: list[str], order: list[str], name: str = "k") -> DataFrame:

@@ -15,6 +15,24 @@ import pandas as pd
 OUTPUT_SCHEMA = "rel_id long, reason string, way_json string"
 
 
+def _loops(ids: list[int], pos: list[tuple[float, float]]) -> list[list[tuple[float, float]]] | None:
+    """Part a closed ring at each node it passes twice; None if a part has no area."""
+    path, at, rings = [], {}, []
+    for node, place in zip(ids, pos, strict=True):
+        if node in at:
+            first = at[node]
+            loop = [p for _, p in path[first:]] + [place]
+            if len(loop) < 4:
+                return None
+            rings.append(loop)
+            for gone, _ in path[first:]:
+                del at[gone]
+            del path[first:]
+        at[node] = len(path)
+        path.append((node, place))
+    return rings
+
+
 def assemble(ways: list[tuple[list[int], list[tuple[float, float]]]]) -> list[list[tuple[float, float]]] | None:
     """Join node sequences end to end into closed rings; None if any ring stays open.
 
@@ -40,9 +58,10 @@ def assemble(ways: list[tuple[list[int], list[tuple[float, float]]]]) -> list[li
                 break
             else:
                 return None
-        if len(ids) < 4:
+        loops = _loops(ids, pos)
+        if loops is None:
             return None
-        rings.append(pos)
+        rings += loops
     return rings
 
 

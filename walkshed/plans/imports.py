@@ -27,19 +27,16 @@ REGION_BOXES = {
 }
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str) -> None:
-    """Write ``df`` partitioned by ``region``.
+def write_region(df: DataFrame, path: str, region: str, mode: str) -> None:
+    """Write ``df`` as the partition ``region`` of a table, also if it has no rows.
 
-    ``create`` replaces the whole table; ``append`` replaces only the
-    partitions present in ``df`` (dynamic partition overwrite).
+    ``create`` drops the table's other regions; ``append`` keeps them.
     """
-    w = df.write.partitionBy("region")
     if mode == "create":
-        w.mode("overwrite").parquet(path)
-    elif mode == "append":
-        w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    else:
+        df.limit(0).withColumn("region", F.lit(region)).write.partitionBy("region").mode("overwrite").parquet(path)
+    elif mode != "append":
         raise ValueError(f"mode must be 'create' or 'append', not {mode!r}")
+    df.write.mode("overwrite").parquet(posixpath.join(path, f"region={region}"))
 
 
 def import_extract(ex: osm.Extract, box: osm.Box, region: str, out: str, mode: str = "create") -> dict[str, str]:
@@ -50,15 +47,17 @@ def import_extract(ex: osm.Extract, box: osm.Box, region: str, out: str, mode: s
     clip = osm.clip_to_box(ex, box, whole_relations=True)
     clip = osm.Extract(cut_lineage(clip.nodes), cut_lineage(clip.ways), cut_lineage(clip.relations))
     stitched = osm.stitched_relations(clip.relations, clip.ways, clip.nodes)
+    # Member ways from outside the box complete their relations, but are no features of their own.
+    own = osm.Extract(clip.nodes, osm.clip_to_box(clip, box).ways, clip.relations)
     tables = {
         "points": osm.point_features(clip.nodes.filter(box.holds(F.col("lon"), F.col("lat")))),
-        "polygons": osm.polygon_features(clip, stitched=stitched),
-        "rejects": osm.ring_rejects(clip.relations, clip.ways, clip.nodes, stitched),
+        "polygons": osm.polygon_features(own, stitched=stitched),
+        "rejects": osm.ring_rejects(own.relations, own.ways, own.nodes, stitched),
     }
     paths = {}
     for name, df in tables.items():
         paths[name] = posixpath.join(out, name)
-        write_partitioned(df.withColumn("region", F.lit(region)), paths[name], mode)
+        write_region(df, paths[name], region, mode)
     return paths
 
 

@@ -141,7 +141,7 @@ def _block_bytes(blob: bytes) -> bytes:
 
 
 def _ts(seconds: int | None):
-    return None if seconds is None else dt.datetime.fromtimestamp(seconds, dt.timezone.utc).replace(tzinfo=None)
+    return None if seconds is None else dt.datetime.fromtimestamp(seconds, dt.timezone.utc)
 
 
 def _info(buf: bytes, strings: list[str], date_gran: int) -> tuple:

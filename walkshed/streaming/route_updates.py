@@ -22,6 +22,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from walkshed.operators import exchange as X
 from walkshed.plans.router import base_buildings
@@ -42,9 +43,9 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def current_state(spark: SparkSession, root: str) -> DataFrame:
-    """The newest cost per (osm_id, costing) over all state partitions."""
-    st = spark.read.parquet(posixpath.join(root, STATE))
+def current_state(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The newest cost per (osm_id, costing) over all state partitions; none before the first update."""
+    st = spark.read.schema(schema).parquet(posixpath.join(root, STATE))
     return st.groupBy("osm_id", "costing").agg(
         F.max_by(F.struct("duration", "distance"), "version").alias("_v"),
         F.max("version").alias("version"),
@@ -59,7 +60,7 @@ def make_batch_handler(base: DataFrame, root: str):
         updates = X.latest_costs(X.cost_updates(replies))
         _write_partition(updates, posixpath.join(root, STATE), batch_id)
         _write_partition(X.router_failures(replies), posixpath.join(root, FAILURES), batch_id)
-        table = X.apply_costs(base, current_state(spark, root))
+        table = X.apply_costs(base, current_state(spark, root, updates.schema))
         _write_partition(table, posixpath.join(root, BUILDINGS), batch_id)
 
     return handle
