@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 
@@ -33,8 +34,11 @@ class Encoder:
         self.size = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        # The fast form leaves out the places of tokens in their text.
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = np.cumsum([0, *map(len, found)]) * 4
+        data = np.fromiter(chain.from_iterable(found), "<u4", ends[-1] // 4).tobytes()
+        return [data[a:b] for a, b in pairwise(ends.tolist())]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; null has none."""
