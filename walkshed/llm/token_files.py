@@ -25,22 +25,49 @@ def _open(path: str) -> pa.NativeFile:
     return system.open_input_file(name)
 
 
-def _ends(end: int, kind: np.dtype):
-    """The places of the end id in each block, as one list."""
+def _ends(row: dict, end: int, kind: np.dtype) -> np.ndarray:
+    """The places of the end id in one block of a file."""
+    with _open(row["file"]) as source:
+        source.seek(row["first"] * kind.itemsize)
+        ids = np.frombuffer(source.read(row["size"] * kind.itemsize), kind)
+    return np.flatnonzero(ids == end) + row["first"]
+
+
+def _summaries(end: int, kind: np.dtype):
+    """Per block: how many end ids it has, and where the document after the last one starts."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends = _ends(row, end, kind)
+                found = {"ends": len(ends), "next": int(ends[-1]) + 1 if len(ends) else None}
+                yield pa.RecordBatch.from_pylist([row | found], _SUMMARY)
+
+    return summarise
+
+
+def _documents(end: int, kind: np.dtype):
+    """The documents that end in each block, whose first one's number and start are known."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                with _open(row["file"]) as source:
-                    source.seek(row["first"] * kind.itemsize)
-                    ids = np.frombuffer(source.read(row["size"] * kind.itemsize), kind)
-                found = pa.array([np.flatnonzero(ids == end) + row["first"]], pa.list_(pa.int64()))
-                columns = [pa.array([row[c]]) for c in ("file", "first", "size")]
-                yield pa.RecordBatch.from_arrays([*columns, found], ["file", "first", "size", "ends"])
+                stops = _ends(row, end, kind)
+                starts = np.append(row["start"], stops + 1)
+                # A file that does not finish with an end id has one more document.
+                if row["last"] and starts[-1] < row["first"] + row["size"]:
+                    stops = np.append(stops, row["first"] + row["size"])
+                starts = starts[: len(stops)]
+                columns = [row["number"] + np.arange(len(stops)), starts, stops - starts]
+                file = pa.repeat(row["file"], len(stops))
+                yield pa.RecordBatch.from_arrays([file, *map(pa.array, columns)], ["file", "document", "start", "tokens"])
 
     return find
 
 
+_SUMMARY = pa.schema([("file", pa.string()), *((name, pa.int64()) for name in ("first", "size", "ends", "next"))])
+
+
 def document_tokens(spark: SparkSession, path: str, end: int, id_type: str = "<u2", block: int = BLOCK) -> DataFrame:
     """Count the tokens of every document in the token files of a folder.
 
@@ -55,24 +82,20 @@ def document_tokens(spark: SparkSession, path: str, end: int, id_type: str = "<u
     blocks = files.select("file", ids.alias("ids"), F.explode(F.sequence(F.lit(0), ids - 1, F.lit(block))).alias("first"))
     blocks = blocks.select("file", "first", F.least(F.lit(block), F.col("ids") - F.col("first")).alias("size"))
     # The blocks are few rows with much work each, so they are dealt out one by one.
-    spread = blocks.repartition(max(1, blocks.count()))
-    found = spread.mapInArrow(_ends(end, kind), "file string, first long, size long, ends array<long>")
-
-    earlier = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.withColumns(
-        {
-            "number": F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)),
-            "start": F.coalesce(F.max(F.array_max("ends")).over(earlier) + 1, F.lit(0)),
-            "last": F.lead("first").over(Window.partitionBy("file").orderBy("first")).isNull(),
-        }
+    tasks = max(1, blocks.count())
+    found = blocks.repartition(tasks).mapInArrow(_summaries(end, kind), "file string, first long, size long, ends long, next long")
+
+    # Only one small row per block goes through the running sum; the ends are searched again where they lie.
+    in_file = Window.partitionBy("file").orderBy("first")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    stitched = found.select(
+        "file",
+        "first",
+        "size",
+        F.coalesce(F.sum("ends").over(earlier), F.lit(0)).alias("number"),
+        F.coalesce(F.max("next").over(earlier), F.lit(0)).alias("start"),
+        F.lead("first").over(in_file).isNull().alias("last"),
     )
-    # A file that does not finish with an end id has one more document.
-    total = F.col("first") + F.col("size")
-    tail = F.col("last") & (F.coalesce(F.array_max("ends") + 1, F.col("start")) < total)
-    ends = F.when(tail, F.concat("ends", F.array(total))).otherwise(F.col("ends"))
-    starts = F.concat(F.array("start"), F.transform("ends", lambda e: e + 1))
-    return (
-        stitched.select("file", "number", starts.alias("starts"), F.posexplode(ends).alias("at", "stop"))
-        .withColumn("start", F.get("starts", F.col("at")))
-        .select("file", (F.col("number") + F.col("at")).alias("document"), "start", (F.col("stop") - F.col("start")).alias("tokens"))
+    return stitched.repartition(tasks).mapInArrow(
+        _documents(end, kind), "file string, document long, start long, tokens long"
     )
