@@ -31,6 +31,14 @@ def test_shape_within_union_cases():
     assert not coverage.shape_within_union(sq(1, 1, 9, 9), [])
 
 
+def test_gap_that_opens_where_members_cross():
+    # One member lies below a falling line, the other above a rising one; right of x = 7 they part.
+    below = [[[{"x": x, "y": y} for x, y in ((-1.0, -1.0), (11.0, -1.0), (11.0, 4.2), (-1.0, 6.6), (-1.0, -1.0))]]]
+    above = [[[{"x": x, "y": y} for x, y in ((-1.0, 3.4), (11.0, 5.8), (11.0, 11.0), (-1.0, 11.0), (-1.0, 3.4))]]]
+    assert not coverage.shape_within_union(sq(0, 0, 10, 10), [below, above])
+    assert coverage.shape_within_union(sq(0, 0, 6, 10), [below, above])
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.integers(0, 8), st.integers(0, 8), st.integers(1, 6), st.integers(1, 6))
 def test_within_grid_union_matches_cell_count(x, y, w, h):

@@ -53,6 +53,17 @@ def test_stream_equals_batch(spark, data_root, scratch):
     assert rows(again) == rows(s)
 
 
+def test_stream_reads_a_table_of_many_files(spark, data_root, scratch):
+    d, parted = os.path.join(data_root, "odd"), posixpath.join(scratch, "parted")
+    os.makedirs(parted)
+    for name in ("map_points", "map_polygons"):
+        os.symlink(os.path.join(d, f"{name}.parquet"), os.path.join(parted, f"{name}.parquet"))
+    replies = spark.read.parquet(os.path.join(d, "router_replies.parquet"))
+    replies.repartition(3, "request_id").write.parquet(posixpath.join(parted, "router_replies.parquet"))
+    s = route_updates.stream_route_updates(spark, parted, posixpath.join(scratch, "s"))
+    assert rows(s) == rows(router.apply_cost_updates(spark, d, posixpath.join(scratch, "b")))
+
+
 def test_chunked_commits_give_the_same_table(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.001")
     start = enrich.start_buildings(spark, d)

@@ -108,6 +108,21 @@ def test_components_label_by_smallest_id(spark):
         assert comp[v] == (min(seen), len(seen))
 
 
+def test_components_keep_nodes_of_parallel_ways_and_loops(spark):
+    nodes = spark.createDataFrame([(i, 0.001 * i, 0.0001 * i * i) for i in range(1, 10)], NODES)
+    refs = [[2, 3, 4], [2, 1, 4], [5, 6, 7, 5], [8, 9]]
+    ways = spark.createDataFrame([(i, r, {"highway": "path"}) for i, r in enumerate(refs)], WAYS)
+    found = network._components(network.Network(spark, nodes, ways)).collect()
+    want = {**dict.fromkeys((1, 2, 3, 4), (1, 4)), **dict.fromkeys((5, 6, 7), (5, 3)), 8: (8, 2), 9: (8, 2)}
+    assert len(found) == 9 and {r.node_id: (r.component, r.size) for r in found} == want
+
+
+def test_pairs_without_a_path_are_not_searched(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "src long, dst long")
+    pairs = spark.createDataFrame([(1, 3), (1, 8), (9, 9), (9, 1), (7, 8)], "origin long, target long")
+    assert sorted(map(tuple, network.connected(edges, pairs).collect())) == [(1, 3), (7, 8), (9, 9)]
+
+
 def test_oneway_binds_cars_only(spark):
     nodes = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.001, 0.0)], NODES)
     ways = spark.createDataFrame([(1, [1, 2], {"highway": "residential", "oneway": "yes"})], WAYS)

@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rect
 from walkshed.operators import spatial
@@ -124,3 +125,15 @@ def test_cells_cover_the_box(spark):
     df = spark.createDataFrame([(1, -1500.0, 10.0, 999.0, 2000.0)], "id int, minx double, miny double, maxx double, maxy double")
     cells = {(r.cell_x, r.cell_y) for r in spatial.with_cells(df, 1000.0).collect()}
     assert cells == {(x, y) for x in (-2, -1, 0) for y in (0, 1, 2)}
+
+
+def test_distant_towns_do_not_widen_the_first_search(spark):
+    rnd = random.Random(2)
+    town = [(rnd.uniform(0, 1000), rnd.uniform(0, 1000)) for _ in range(400)]
+    far = [(x + 1e7, y + 1e6) for x, y in town[:100]]
+
+    def spacing(points, span):
+        return spatial.point_spacing(spark.createDataFrame(points, "x double, y double"), F.col("x"), F.col("y"), span)
+
+    assert 25 < spacing(town, 1500.0) < 100
+    assert spacing(town + far, 1.1e7) < 2 * spacing(town, 1500.0)

@@ -181,7 +181,10 @@ def shape_within_union(shape, members: Iterable, tol: float = EPS) -> bool:
             hi = np.maximum(segs[:, 0], segs[:, 2])
             m_segs.append(segs[(hi >= fminx) & (lo <= fmaxx)])
     all_m = np.vstack(m_segs) if m_segs else np.zeros((0, 4))
-    xs = [f[:, 0], f[:, 2], all_m[:, 0], all_m[:, 2], _crossing_xs(f, all_m)]
+    # Members can also cross each other under the shape, where a gap between them may open.
+    lo, hi = np.minimum(all_m[:, 1], all_m[:, 3]), np.maximum(all_m[:, 1], all_m[:, 3])
+    under = all_m[(hi >= min(f[:, 1].min(), f[:, 3].min())) & (lo <= max(f[:, 1].max(), f[:, 3].max()))]
+    xs = [f[:, 0], f[:, 2], all_m[:, 0], all_m[:, 2], _crossing_xs(f, all_m), _crossing_xs(under, under)]
     ev = np.concatenate(xs)
     ev = np.unique(ev[(ev >= fminx) & (ev <= fmaxx)])
     covered_any = False

@@ -7,8 +7,7 @@
 * ``compact_edges`` merges chains of plain shape points into single edges, which
   keeps the hop count (and so the number of search rounds) down to the
   number of junctions on a path.
-* ``components`` labels connected parts of the network by min-label
-  propagation with pointer jumping.
+* ``components`` labels connected parts of the network.
 * ``shortest_to_targets`` finds, for each target, the cost from every
   origin that needs it, by a frontier search backwards from the targets:
   each round joins the labels that improved to the edges into them and
@@ -24,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walkshed.functions import geometry as G
+from walkshed.operators.components import components as connected_components
+from walkshed.operators.spatial import point_spacing
 from walkshed.tables import cut_lineage
 
 # Walking speed in km/h.
@@ -154,16 +155,15 @@ def street_edges(ways: DataFrame, nodes: DataFrame, profile: str = "pedestrian")
     ).select("src", "dst", "_e.length_m", "_e.duration_s")
 
 
-def compact_edges(segments: DataFrame, keep_nodes: DataFrame, profile: str = "pedestrian") -> DataFrame:
-    """Directed edges with chains of plain shape points merged.
+def merged_chains(segments: DataFrame, keep_nodes: DataFrame) -> DataFrame:
+    """Pieces of ways between junctions, with the plain shape points inside merged.
 
     A node is plain when it occurs exactly once in the whole network, inside
     one way, between two present neighbours, and is not in ``keep_nodes``
     (``node_id``). Each way's segments are cut at its non-plain nodes and
-    every piece becomes one edge ``src, dst, cost, length_m, duration_s,
-    via`` (``via`` lists the plain nodes passed, in order). Lengths and times
-    add up, so least costs between kept nodes are unchanged while a path
-    needs only as many search rounds as it has junctions.
+    every piece becomes one row ``src, dst, length_m, duration_s, fwd, bwd,
+    via`` (``via`` lists the plain nodes passed, in order). All pieces are
+    returned, also loops and several between the same two nodes.
 
     Chains never cross ways, so one window per way (bounded by the way's
     length) does all the work: no iteration.
@@ -193,13 +193,22 @@ def compact_edges(segments: DataFrame, keep_nodes: DataFrame, profile: str = "pe
         F.first("fwd").alias("fwd"),
         F.first("bwd").alias("bwd"),
     )
-    chains = chains.select(
+    return chains.select(
         F.get(F.col("_s"), 0)["src"].alias("src"),
         F.element_at(F.col("_s"), -1)["dst"].alias("dst"),
         "length_m", "duration_s", "fwd", "bwd",
         F.transform(F.slice(F.col("_s"), 2, F.greatest(F.size("_s") - 1, F.lit(0))), lambda x: x["src"]).alias("via"),
-    ).filter(F.col("src") != F.col("dst"))
-    d = _directed(chains, "via")
+    )
+
+
+def compact_edges(segments: DataFrame, keep_nodes: DataFrame, profile: str = "pedestrian") -> DataFrame:
+    """Directed edges ``src, dst, cost, length_m, duration_s, via`` between junctions and kept nodes.
+
+    These are the merged chains, the cheapest per (src, dst) and without loops.
+    Lengths and times add up, so least costs between kept nodes are unchanged
+    while a path needs only as many search rounds as it has junctions.
+    """
+    d = _directed(merged_chains(segments, keep_nodes).filter(F.col("src") != F.col("dst")), "via")
     cost = cost_column(profile)
     return d.groupBy("src", "dst").agg(
         F.min_by(F.struct("length_m", "duration_s", "via"), F.struct(cost, "length_m", "duration_s", "via")).alias("_e")
@@ -243,8 +252,9 @@ def snap(points: DataFrame, net: DataFrame, key: list[str], start_radius_m: floa
     mid = math.radians((lo_lat + hi_lat) / 2)
     span = G.EARTH_RADIUS_M * math.radians(math.hypot((hi_lon - lo_lon) * math.cos(mid), hi_lat - lo_lat)) * 1.01 + 1.0
     if start_radius_m is None:
-        area = span * span / 2
-        start_radius_m = max(math.sqrt(area / ext["n"]), 10.0)
+        # Cells of one degree by one degree shrink towards the poles; their mean side does by half as much.
+        side = math.radians(1) * G.EARTH_RADIUS_M * math.sqrt(max(math.cos(mid), 0.01))
+        start_radius_m = max(point_spacing(nodes, F.col("nlon"), F.col("nlat"), span / side) * side, 10.0)
     r = float(start_radius_m)
     pending = cut_lineage(pts)
     found = []
@@ -288,29 +298,15 @@ def snap(points: DataFrame, net: DataFrame, key: list[str], start_radius_m: floa
 def components(edges: DataFrame) -> DataFrame:
     """``node_id, component, size`` over the undirected graph of ``edges``.
 
-    ``component`` is the smallest node id connected to the node. Each round
-    every node takes the least label among itself and its neighbours, then
-    jumps to its label's label; rounds stop when no label changes.
+    ``component`` is the smallest node id connected to the node.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = cut_lineage(und.distinct())
-    labels = cut_lineage(und.select(F.col("src").alias("node_id")).distinct().withColumn("label", F.col("node_id")))
-    while True:
-        nb = und.join(labels.withColumnRenamed("node_id", "dst"), "dst").groupBy("src").agg(F.min("label").alias("nl"))
-        step = labels.join(nb.withColumnRenamed("src", "node_id"), "node_id", "left").select(
-            "node_id", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node_id"), "left").select(
-            F.col("a.node_id").alias("node_id"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        )
-        jump = cut_lineage(jump)
-        changed = jump.alias("n").join(labels.alias("o"), "node_id").filter(F.col("n.label") != F.col("o.label"))
-        labels = jump
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node_id", F.col("label").alias("component"), "size")
+    nodes = edges.select(F.col("src").alias("node_id")).unionByName(edges.select(F.col("dst").alias("node_id"))).distinct()
+    found = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = nodes.join(found.withColumnRenamed("id", "node_id"), "node_id", "left").select(
+        "node_id", F.coalesce("component", "node_id").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node_id", "component", "size")
 
 
 def two_hop(edges: DataFrame, with_path: bool = False) -> DataFrame:

@@ -74,6 +74,19 @@ def _extent(df: DataFrame, minx: str, miny: str, maxx: str, maxy: str):
     ).first()
 
 
+def point_spacing(points: DataFrame, x: Column, y: Column, span: float) -> float:
+    """Side of square cells that hold about one point each, where there are points at all.
+
+    One pass estimates how many cells are occupied at each of many sizes up to ``span``. Empty land
+    between distant towns occupies no cells, so it does not widen the spacing inside them.
+    """
+    sizes = [span / 2 ** (k / 2) for k in range(40, -1, -1)]
+    occupied = [F.approx_count_distinct(F.xxhash64(F.floor(x / s), F.floor(y / s))) for s in sizes]
+    total, *counts = points.agg(F.approx_count_distinct(F.xxhash64(x, y)), *occupied).first()
+    # Points strewn at random, one per cell on average, leave 37 % of the cells empty.
+    return next((s for s, n in zip(sizes, counts) if n <= 0.63 * total), span)
+
+
 def nearest_points(
     shapes: DataFrame,
     points: DataFrame,
@@ -94,9 +107,9 @@ def nearest_points(
     grown by r. A shape whose best candidate is at most r away is done: any
     closer point would lie in those cells. The others go to the next round
     with a doubled radius; once r spans both tables' extent every point is a
-    candidate, which ends the search. The first radius defaults to the mean
-    spacing of the points, so that most shapes finish in the first round. Cells of side r keep the number of cells
-    per shape near nine in every round. Each round's pending shapes are
+    candidate, which ends the search. The first radius defaults to the
+    spacing of the points where they stand, so that most shapes finish in the first round,
+    however far apart towns are. Cells of side r keep the number of cells per shape near nine. Each round's pending shapes are
     checkpointed, so lineage does not grow with the number of rounds.
     """
     shp = with_bbox(shapes.select(*key, shape), shape)
@@ -127,8 +140,7 @@ def nearest_points(
         max(p_ext["maxy"], s_ext["maxy"]) - min(p_ext["miny"], s_ext["miny"]),
     )
     if start_radius is None:
-        spread = (p_ext["maxx"] - p_ext["minx"]) * (p_ext["maxy"] - p_ext["miny"])
-        start_radius = max(math.sqrt(spread / p_ext["n"]), 1.0) if spread > 0 else span
+        start_radius = max(point_spacing(pts, F.col("sx"), F.col("sy"), span), 1.0)
     found = []
     r = max(float(start_radius), 1e-9)
     while True:

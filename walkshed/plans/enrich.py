@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +114,8 @@ def _run(spark: SparkSession, data_dir: str, profile: str, method: str, out: str
     root = out or new_output(spark, f"enrich_{method}_{profile}")
     t = enrich(
         spark, data_dir, start_buildings(spark, data_dir),
-        results=posixpath.join(root, "results"), out=posixpath.join(root, "buildings"),
+        # A new folder per run: a write that broke off before does not stop this one.
+        results=posixpath.join(root, "results"), out=posixpath.join(root, f"buildings-{uuid.uuid4().hex}"),
         profile=profile, method=method,
     )
     return t.select(*OUTPUT_COLUMNS)

@@ -93,16 +93,25 @@ def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _components(net: Network) -> DataFrame:
-    """Components found on the compacted network, then spread to the chain nodes."""
-    empty_keep = net.spark.createDataFrame([], "node_id long")
-    ce = net.compact(empty_keep)
-    comp = cut_lineage(R.components(ce))
-    via = ce.select("src", F.explode("via").alias("node_id")).join(
-        comp.select(F.col("node_id").alias("src"), "component"), "src"
-    ).select("node_id", "component").distinct()
-    labels = comp.select("node_id", "component").unionByName(via).distinct()
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("node_id", "component", "size")
+    """Components found on the merged chains, then spread to the nodes inside them."""
+    chains = cut_lineage(R.merged_chains(net.segments, net.spark.createDataFrame([], "node_id long")))
+    comp = cut_lineage(R.components(chains)).select("node_id", "component")
+    inside = chains.select(F.col("src"), F.explode("via").alias("node_id")).join(
+        comp.withColumnRenamed("node_id", "src"), "src"
+    ).select("node_id", "component")
+    labels = comp.unionByName(inside).distinct()
+    # A node inside a chain can have the smallest id of all.
+    parts = labels.groupBy("component").agg(F.min("node_id").alias("least"), F.count(F.lit(1)).alias("size"))
+    return labels.join(parts, "component").select("node_id", F.col("least").alias("component"), "size")
+
+
+def connected(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those ``origin, target`` pairs that lie in one part of the network, or are one node."""
+    comp = cut_lineage(R.components(edges)).select("node_id", "component")
+    ends = pairs.distinct()
+    for end in ("origin", "target"):
+        ends = ends.join(comp.select(F.col("node_id").alias(end), F.col("component").alias(f"{end}_part")), end, "left")
+    return ends.filter("origin = target or origin_part = target_part").select("origin", "target")
 
 
 def trip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +161,8 @@ def route_trips(net: Network, trips: DataFrame, with_path: bool = False) -> Data
     od = trips.filter(F.col("home_node").isNotNull() & F.col("store_node").isNotNull()).select(
         F.col("home_node").alias("origin"), F.col("store_node").alias("target")
     )
-    sp = R.shortest_to_targets(ce, od, with_path=with_path)
+    # A pair without a path would keep its target's search going over the whole network.
+    sp = R.shortest_to_targets(ce, connected(ce, od), with_path=with_path)
     res = trips.join(
         sp.withColumnRenamed("origin", "home_node").withColumnRenamed("target", "store_node"),
         ["home_node", "store_node"], "left",

@@ -68,19 +68,20 @@ def make_batch_handler(base: DataFrame, root: str):
 
 def run(
     spark: SparkSession,
-    replies_dir: str,
+    replies: str,
     base: DataFrame,
     root: str,
-    files: str = "*.parquet",
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Process every reply file of ``replies_dir`` matching ``files``; return the buildings table."""
-    schema = spark.read.option("pathGlobFilter", files).parquet(replies_dir).schema
+    """Process every file of the table at ``replies``; return the buildings table."""
+    schema = spark.read.parquet(replies).schema
+    # A stream takes a folder or a pattern; this pattern fits the table alone, be it a file or a folder.
+    table = replies.rstrip("/")
+    pattern = f"{table[:-1]}[{table[-1]}]"
     stream = (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", files)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(replies_dir)
+        .parquet(pattern)
     )
     base = cut_lineage(base)
     q = (
@@ -108,4 +109,4 @@ def stream_route_updates(spark: SparkSession, data_dir: str, out: str | None = N
         "nearest_super_walk_distance", "nearest_super_walk_duration",
         "nearest_super_auto_distance", "nearest_super_auto_duration",
     )
-    return run(spark, data_dir, base, root, files="router_replies.parquet")
+    return run(spark, posixpath.join(data_dir, "router_replies.parquet"), base, root)
