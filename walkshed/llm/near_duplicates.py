@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from walkshed import tables
 from walkshed.llm import words
-from walkshed.llm.components import components
 from walkshed.llm.sketches import lenders
+from walkshed.operators.components import components
 
 #: At a similarity of 0.8, one pair in 200,000 shares none of 40 bands of 6 bins.
 BANDS, ROWS = 40, 6
