@@ -68,7 +68,7 @@ def test_chunked_commits_give_the_same_table(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.001")
     start = enrich.start_buildings(spark, d)
     one = enrich.enrich(spark, d, start, posixpath.join(scratch, "r1"), posixpath.join(scratch, "b1"))
-    two = enrich.enrich(spark, d, start, posixpath.join(scratch, "r2"), posixpath.join(scratch, "b2"), trips_per_commit=150)
+    two = enrich.enrich(spark, d, start, posixpath.join(scratch, "r2"), posixpath.join(scratch, "b2"), commits=1)
     a, b = rows(one), rows(two)
     assert [r[:2] for r in a] == [r[:2] for r in b]
     for x, y in zip(a, b):

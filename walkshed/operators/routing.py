@@ -8,6 +8,7 @@
   keeps the hop count (and so the number of search rounds) down to the
   number of junctions on a path.
 * ``components`` labels connected parts of the network.
+* ``nearest_source`` finds the cheapest of many places for every node at once.
 * ``shortest_to_targets`` finds, for each target, the cost from every
   origin that needs it, by a frontier search backwards from the targets:
   each round joins the labels that improved to the edges into them and
@@ -35,13 +36,13 @@ NO_WALK_HIGHWAYS = ("motorway", "motorway_link", "trunk", "trunk_link")
 CLOSED_ACCESS = ("no", "private")
 # Foot values that grant access on a closed way.
 FOOT_GRANTED = ("yes", "designated")
-# Default driving speed in km/h by highway value (used when maxspeed is absent).
-AUTO_SPEEDS_KMH = {
-    "motorway": 100.0, "motorway_link": 60.0, "trunk": 80.0, "trunk_link": 50.0,
-    "primary": 65.0, "primary_link": 40.0, "secondary": 55.0, "secondary_link": 40.0,
-    "tertiary": 45.0, "tertiary_link": 30.0, "unclassified": 35.0, "residential": 30.0,
-    "living_street": 10.0, "service": 15.0,
-}
+# Highway values open to cars.
+DRIVE_HIGHWAYS = (
+    "motorway", "motorway_link", "trunk", "trunk_link", "primary", "primary_link", "secondary", "secondary_link",
+    "tertiary", "tertiary_link", "unclassified", "residential", "living_street", "service",
+)
+# Driving speed in km/h where maxspeed gives none, and on the access legs.
+DRIVE_KMH = 50.0
 PROFILES = ("pedestrian", "auto")
 
 
@@ -62,14 +63,14 @@ def walkable() -> Column:
 def drivable() -> Column:
     """Ways open to cars: a road highway value and access not closed."""
     hw, access = _tag("highway"), _tag("access")
-    return hw.isin(*AUTO_SPEEDS_KMH) & ~F.coalesce(access.isin(*CLOSED_ACCESS), F.lit(False))
+    return hw.isin(*DRIVE_HIGHWAYS) & ~F.coalesce(access.isin(*CLOSED_ACCESS), F.lit(False))
 
 
 def maxspeed_kmh(text: Column) -> Column:
-    """Free-text ``maxspeed`` in km/h: a leading number, in mph when the text says so."""
-    num = F.regexp_extract(text, r"^\s*([0-9]+(?:\.[0-9]+)?)", 1)
+    """``maxspeed`` in km/h: a positive number alone, or one followed by `` mph``; NULL for other texts."""
+    num = F.regexp_extract(text, r"\A([0-9]+(?:\.[0-9]+)?)( mph)?\z", 1)
     v = F.when(num != "", num.cast("double"))
-    return F.when(F.lower(text).contains("mph"), v * 1.609344).otherwise(v)
+    return F.when(v > 0, F.when(text.endswith(" mph"), v * 1.609344).otherwise(v))
 
 
 def way_segments(ways: DataFrame, nodes: DataFrame, keep: Column) -> DataFrame:
@@ -104,7 +105,7 @@ def street_segments(ways: DataFrame, nodes: DataFrame, profile: str = "pedestria
     Returns ``way_id, seq, src, dst, length_m, speed_ms, fwd, bwd``. On foot
     both directions are allowed and oneway is ignored; by car ``oneway`` =
     yes (or -1) keeps only the forward (or backward) direction, and the speed
-    comes from ``maxspeed`` or the highway class.
+    comes from ``maxspeed`` where it names one.
     """
     if profile == "pedestrian":
         seg = way_segments(ways, nodes, walkable())
@@ -113,12 +114,10 @@ def street_segments(ways: DataFrame, nodes: DataFrame, profile: str = "pedestria
         bwd = F.lit(True)
     elif profile == "auto":
         seg = way_segments(ways, nodes, drivable())
-        default = F.create_map(*[x for k, v in AUTO_SPEEDS_KMH.items() for x in (F.lit(k), F.lit(v))])
-        kmh = F.coalesce(maxspeed_kmh(_tag("maxspeed")), default[_tag("highway")])
-        speed_ms = kmh / 3.6
+        speed_ms = F.coalesce(maxspeed_kmh(_tag("maxspeed")), F.lit(DRIVE_KMH)) / 3.6
         ow = F.coalesce(_tag("oneway"), F.lit("no"))
         fwd = ow != "-1"
-        bwd = ~ow.isin("yes", "true", "1")
+        bwd = ow != "yes"
     else:
         raise ValueError(f"unknown profile {profile!r}")
     return seg.select(
@@ -330,6 +329,27 @@ def two_hop(edges: DataFrame, with_path: bool = False) -> DataFrame:
     return cut_lineage(best.select("src", "dst", *[F.col(f"_e.{c}").alias(c) for c in cols]))
 
 
+def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The cheapest source of every node that has a path to one: ``node, cost, source``.
+
+    ``sources`` holds ``node, cost, source``, where ``cost`` is what the source adds at its own node.
+    Ties go to the lower source. All searches run as one, and a node keeps only its best label, so the
+    labels never outnumber the nodes, however many sources there are.
+    """
+    e = two_hop(edges.select("src", "dst", "cost", "length_m", "duration_s")).select("src", "dst", F.col("cost").alias("step"))
+    label = F.min(F.struct("cost", "source")).alias("label")
+    best = cut_lineage(sources.groupBy("node").agg(label).withColumn("new", F.lit(True)))
+    while not best.filter("new").isEmpty():
+        reached = best.filter("new").join(e, F.col("node") == F.col("dst")).select(
+            F.col("src").alias("node"), (F.col("label.cost") + F.col("step")).alias("cost"), "label.source"
+        ).groupBy("node").agg(label).withColumnRenamed("label", "offer")
+        better = F.col("offer").isNotNull() & (F.col("label").isNull() | (F.col("offer") < F.col("label")))
+        best = cut_lineage(best.drop("new").join(reached, "node", "full").select(
+            "node", F.when(better, F.col("offer")).otherwise(F.col("label")).alias("label"), better.alias("new")
+        ))
+    return best.select("node", "label.*")
+
+
 def shortest_to_targets(edges: DataFrame, trips: DataFrame, with_path: bool = False) -> DataFrame:
     """Least-cost paths from origin nodes to target nodes.
 

@@ -94,13 +94,16 @@ def nearest_points(
     shape: str = "way",
     start_radius: float | None = None,
     growth: float = 2.0,
+    other_than: str | None = None,
 ) -> DataFrame:
     """For each shape, the point at least planar distance from it (0 inside).
 
     ``shapes`` holds the ``key`` columns and a ``Shape`` column; ``points``
     holds ``store_id``, ``sx`` and ``sy``. Returns ``key`` plus ``store_id``,
     ``sx``, ``sy`` and ``distance`` for every shape when any point exists.
-    Ties go to the lower ``store_id``, then ``sx``, then ``sy``.
+    Ties go to the lower ``store_id``, then ``sx``, then ``sy``. ``other_than`` names a
+    column of ``shapes`` holding a ``store_id, sx, sy`` struct: that one point is passed over,
+    and a shape that has no other point gives no row.
 
     The search is exact at every step. In round k, points sit in cells of side
     r = start_radius * growth^k, and each shape meets the cells under its box
@@ -112,7 +115,7 @@ def nearest_points(
     however far apart towns are. Cells of side r keep the number of cells per shape near nine. Each round's pending shapes are
     checkpointed, so lineage does not grow with the number of rounds.
     """
-    shp = with_bbox(shapes.select(*key, shape), shape)
+    shp = with_bbox(shapes.select(*key, shape, *([other_than] if other_than else [])), shape)
     # Both sides are read once per round; materialising them keeps the geometry
     # work (boxes, polygon centroids) from being redone round after round.
     pts = cut_lineage(
@@ -152,6 +155,8 @@ def nearest_points(
             }),
             ["cell_x", "cell_y"],
         )
+        if other_than:
+            cand = cand.filter(F.struct("store_id", "sx", "sy") != F.col(other_than))
         if not last:
             # A point whose distance to the shape's box exceeds r cannot be accepted
             # this round, so cheap box arithmetic drops it before the exact test.

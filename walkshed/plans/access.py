@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from walkshed.functions import geometry as G
 from walkshed.operators import features as feat
 from walkshed.operators import spatial
-from walkshed.tables import materialize, new_output, scan
+from walkshed.tables import cut_lineage, materialize, new_output, scan
 
 # Threshold of a store desert, in Web Mercator units.
 DESERT_DISTANCE = 1500.0
@@ -69,9 +69,12 @@ def nearest_store_table(points: DataFrame, polygons: DataFrame) -> DataFrame:
     Candidates are all stores. The nearest minimises the distance from the
     store point to the footprint, 0 inside; ties go to the lower store id.
     """
-    b = keyed_buildings(polygons)
-    n = nearest_for(b, feat.store_points(points, polygons), F.col("eligible"))
-    return n.select(
+    return with_nearest(keyed_buildings(polygons), feat.store_points(points, polygons))
+
+
+def with_nearest(buildings: DataFrame, stores: DataFrame) -> DataFrame:
+    """Keyed building rows with the nearest of ``stores`` (small homes only) and centroid."""
+    return nearest_for(buildings, stores, F.col("eligible")).select(
         "osm_id",
         "building",
         "way_area",
@@ -150,6 +153,45 @@ def store_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def closure_impact(homes: DataFrame, stores: DataFrame, threshold: float = DESERT_DISTANCE) -> DataFrame:
+    """For each distinct store, what its homes would face if it closed.
+
+    ``homes`` are keyed building rows with a footprint, ``stores`` holds ``store_id, sx, sy``. Homes
+    count once per row. ``new_deserts`` are homes within ``threshold`` of this store and of no other.
+    """
+    stores = stores.distinct()
+    shapes = homes.select("osm_id", "gkey", "way").dropDuplicates(["osm_id", "gkey"])
+    key = ["osm_id", "gkey"]
+    near = spatial.nearest_points(shapes, stores, key).select(
+        *key, F.struct("store_id", "sx", "sy").alias("store"), "distance"
+    )
+    following = spatial.nearest_points(shapes.join(near, key), stores, key, other_than="store").select(
+        *key, F.col("distance").alias("next_distance")
+    )
+    rows = homes.select(*key).join(near, key).join(following, key, "left")
+    lost = (F.col("distance") <= threshold) & (F.col("next_distance").isNull() | (F.col("next_distance") > threshold))
+    impact = rows.groupBy("store").agg(
+        F.count(F.lit(1)).alias("homes"),
+        F.avg("distance").alias("mean_distance"),
+        F.avg("next_distance").alias("mean_next_distance"),
+        F.count(F.when(lost, 1)).alias("new_deserts"),
+    )
+    found = impact.select("store.*", "homes", "mean_distance", "mean_next_distance", "new_deserts")
+    return stores.join(found, ["store_id", "sx", "sy"], "left").select(
+        "store_id", F.col("sx").alias("store_x"), F.col("sy").alias("store_y"),
+        F.coalesce("homes", F.lit(0)).alias("homes"), "mean_distance", "mean_next_distance",
+        F.coalesce("new_deserts", F.lit(0)).alias("new_deserts"),
+    )
+
+
+def store_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much farther each store's small homes would be from a store if it closed."""
+    points, polygons = scan(spark, data_dir, "map_points"), scan(spark, data_dir, "map_polygons")
+    # One written table, so that both searches and the final join see the same positions.
+    stores = cut_lineage(feat.store_points(points, polygons))
+    return closure_impact(keyed_buildings(home_rows(polygons)), stores)
+
+
 def access_heatmap(spark: SparkSession, data_dir: str, cell: float = HEATMAP_CELL) -> DataFrame:
     """Buildings, small homes and their mean store distance per square cell of the centroid."""
     points, polygons = scan(spark, data_dir, "map_points"), scan(spark, data_dir, "map_polygons")

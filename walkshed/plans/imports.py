@@ -15,7 +15,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkshed.sources import osm
+from walkshed.sources import osm, pbf
 from walkshed.tables import cut_lineage, new_output, scan
 
 # The box of the sample import: lon -122.90 to -122.70, lat 44.65 to 44.75.
@@ -74,6 +74,50 @@ def import_region(
     return spark.read.parquet(paths["polygons"]).filter(F.col("region") == region).drop("region")
 
 
+def osm_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node, way and relation in the extract files of table ``osm_pbf``, one row per entity and file.
+
+    ``parts`` counts a way's nodes or a relation's members.
+    """
+    nodes, ways, relations = pbf.decode_files(scan(spark, data_dir, "osm_pbf"))
+    kinds = (("node", nodes, F.lit(0)), ("way", ways, F.size("refs")), ("relation", relations, F.size("members")))
+    found = [
+        df.select(F.lit(kind).alias("type"), "id", "version", "timestamp", "tags", parts.alias("parts"))
+        for kind, df, parts in kinds
+    ]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def import_files(
+    spark: SparkSession,
+    files: DataFrame | list[str],
+    box: osm.Box,
+    region: str,
+    out: str,
+    mode: str = "create",
+) -> dict[str, str]:
+    """Import one box of ``.osm.pbf`` files, which together are one extract; return the written paths.
+
+    ``files`` is a list of paths, or a table with each file's bytes in ``content``. An entity found in
+    several files counts once, in its highest version.
+    """
+    parts = pbf.read_pbf(spark, files) if isinstance(files, list) else pbf.decode_files(files)
+    return import_extract(osm.Extract.of(*parts), box, region, out, mode)
+
+
+def import_extract_files(
+    spark: SparkSession,
+    data_dir: str,
+    box: osm.Box = SAMPLE_BOX,
+    region: str = "sample",
+    mode: str = "create",
+    out: str | None = None,
+) -> DataFrame:
+    """Import one box of the extract files in table ``osm_pbf``; return the polygon features written."""
+    paths = import_files(spark, scan(spark, data_dir, "osm_pbf"), box, region, out or new_output(spark, "files"), mode)
+    return spark.read.parquet(paths["polygons"]).filter(F.col("region") == region).drop("region")
+
+
 def reload_regions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Import west, then east, then west again into one table; return the final polygons."""
     ex = osm.read_extract(spark, data_dir)

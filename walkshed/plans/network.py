@@ -3,7 +3,7 @@
 The trips are the (building, store) pairs of the nearest-store buildings
 table. Both ends are snapped to their nearest network node; the trip's
 length is the access leg from the home, the network path, and the access leg
-to the store. Walking time assumes 5.1 km/h throughout.
+to the store. Walking time assumes 5.1 km/h throughout; drivers cover the access legs at 50 km/h.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from walkshed.tables import cut_lineage, materialize, new_output, scan
 COSTING = {"pedestrian": "pedestrian", "walk": "pedestrian", "auto": "auto"}
 # Length of a walking-time band, in seconds.
 BAND_SECONDS = 300
+# What tells trips apart: one id may stand at several positions.
+TRIP = ["osm_id", "store_id", "way_point", "nearest_super_geom"]
 # Trips counted as close by in the city summary, in seconds.
 CLOSE_SECONDS = 900
 
@@ -71,13 +73,23 @@ def home_and_store_points(points: DataFrame, polygons: DataFrame) -> DataFrame:
     return homes.unionByName(stores).select("kind", "osm_id", F.col("ll.lon").alias("lon"), F.col("ll.lat").alias("lat"))
 
 
-def snap_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each small home and store with its nearest walkable node and access-leg length."""
-    net = Network.read(spark, data_dir, "pedestrian")
+def snapped_points(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
+    """Small homes and stores with their nearest node of a profile's network."""
+    net = Network.read(spark, data_dir, profile)
     pts = home_and_store_points(scan(spark, data_dir, "map_points"), scan(spark, data_dir, "map_polygons"))
     return net.snap(pts, ["kind", "osm_id"])
 
 
+def snap_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each small home and store with its nearest walkable node and access-leg length."""
+    return snapped_points(spark, data_dir, "pedestrian")
+
+
+def snap_to_graph_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each small home and store with its nearest drivable node and access-leg length."""
+    return snapped_points(spark, data_dir, "auto")
+
+
 def street_graph(spark: SparkSession, data_dir: str, out: str | None = None, profile: str = "pedestrian") -> DataFrame:
     """Write the directed edge table of a profile; return it."""
     nodes = osm.current(scan(spark, data_dir, "osm_nodes"))
@@ -115,21 +127,21 @@ def connected(edges: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def trip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (osm_id, store_id) of nearest-store rows with a store, with both positions."""
+    """Distinct trips of the nearest-store rows with a store."""
     points, polygons = scan(spark, data_dir, "map_points"), scan(spark, data_dir, "map_polygons")
     return trip_pairs_of(access.nearest_store_table(points, polygons))
 
 
 def trip_pairs_of(buildings: DataFrame) -> DataFrame:
-    """Distinct (osm_id, store_id) trips of a buildings table, with home and store lon/lat."""
-    n = buildings.filter(F.col("store_id").isNotNull())
+    """Distinct trips of a buildings table: the ``TRIP`` columns with home and store lon/lat."""
+    n = buildings.filter(F.col("store_id").isNotNull()).select(*TRIP).distinct()
     home = G.to_lonlat("way_point")
     store = G.to_lonlat("nearest_super_geom")
     return n.select(
-        "osm_id", "store_id",
+        *TRIP,
         home["lon"].alias("hlon"), home["lat"].alias("hlat"),
         store["lon"].alias("slon"), store["lat"].alias("slat"),
-    ).dropDuplicates(["osm_id", "store_id"])
+    )
 
 
 def snapped_trips(net: Network, pairs: DataFrame) -> DataFrame:
@@ -137,32 +149,38 @@ def snapped_trips(net: Network, pairs: DataFrame) -> DataFrame:
 
     Homes and stores are snapped in one search, so the expanding rounds run once.
     """
-    ends = pairs.select(F.lit("h").alias("end"), F.col("osm_id").alias("pid"), F.col("hlon").alias("lon"),
-                        F.col("hlat").alias("lat")).unionByName(
-        pairs.select(F.lit("s").alias("end"), F.col("store_id").alias("pid"), F.col("slon").alias("lon"),
-                     F.col("slat").alias("lat")))
-    snapped = cut_lineage(net.snap(ends, ["end", "pid"]))
-    homes = snapped.filter(F.col("end") == "h").select(
-        F.col("pid").alias("osm_id"), F.col("lon").alias("hlon"), F.col("lat").alias("hlat"),
-        F.col("node_id").alias("home_node"), F.col("access_m").alias("home_access_m"))
-    stores = snapped.filter(F.col("end") == "s").select(
-        F.col("pid").alias("store_id"), F.col("lon").alias("slon"), F.col("lat").alias("slat"),
-        F.col("node_id").alias("store_node"), F.col("access_m").alias("store_access_m"))
-    t = pairs.join(homes, ["osm_id", "hlon", "hlat"], "left").join(stores, ["store_id", "slon", "slat"], "left")
-    return cut_lineage(t)
-
-
-def route_trips(net: Network, trips: DataFrame, with_path: bool = False) -> DataFrame:
-    """Network cost of each snapped trip: ``osm_id, store_id, distance_km, duration_s, reachable`` (+ path)."""
-    keep = trips.select(F.col("home_node").alias("node_id")).unionByName(
-        trips.select(F.col("store_node").alias("node_id"))
-    ).filter(F.col("node_id").isNotNull()).distinct()
-    ce = net.compact(keep)
-    od = trips.filter(F.col("home_node").isNotNull() & F.col("store_node").isNotNull()).select(
+    pairs = cut_lineage(pairs)
+    ends = pairs.select(F.col("hlon").alias("lon"), F.col("hlat").alias("lat")).unionByName(
+        pairs.select(F.col("slon").alias("lon"), F.col("slat").alias("lat")))
+    snapped = cut_lineage(net.snap(ends, []))
+    for end, lon, lat in (("home", "hlon", "hlat"), ("store", "slon", "slat")):
+        pairs = pairs.join(snapped.select(
+            F.col("lon").alias(lon), F.col("lat").alias(lat),
+            F.col("node_id").alias(f"{end}_node"), F.col("access_m").alias(f"{end}_access_m")), [lon, lat], "left")
+    return cut_lineage(pairs)
+
+
+def search_space(net: Network, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the search for snapped trips runs on: merged edges, and the node pairs that a path joins."""
+    nodes = trips.select(F.explode(F.array("home_node", "store_node")).alias("node_id"))
+    edges = net.compact(nodes.filter("node_id is not null").distinct())
+    ends = trips.filter("home_node is not null and store_node is not null").select(
         F.col("home_node").alias("origin"), F.col("store_node").alias("target")
     )
     # A pair without a path would keep its target's search going over the whole network.
-    sp = R.shortest_to_targets(ce, connected(ce, od), with_path=with_path)
+    return edges, cut_lineage(connected(edges, ends))
+
+
+def route_trips(
+    net: Network, trips: DataFrame, with_path: bool = False, space: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """Network cost of each snapped trip: ``TRIP`` columns, ``distance_km, duration_s, reachable`` (+ ``path``).
+
+    ``space`` is the search space of these trips or of a larger set that holds them.
+    """
+    edges, joined = space or search_space(net, trips)
+    own = trips.select(F.col("home_node").alias("origin"), F.col("store_node").alias("target"))
+    sp = R.shortest_to_targets(edges, joined.join(own, ["origin", "target"], "left_semi"), with_path=with_path)
     res = trips.join(
         sp.withColumnRenamed("origin", "home_node").withColumnRenamed("target", "store_node"),
         ["home_node", "store_node"], "left",
@@ -173,23 +191,32 @@ def route_trips(net: Network, trips: DataFrame, with_path: bool = False) -> Data
     if net.profile == "pedestrian":
         dur = dist_km / R.WALK_KMH * 3600.0
     else:
-        # Access legs are walked; the network part is driven.
-        dur = F.col("duration_s") + access_m / (R.WALK_KMH / 3.6)
-    cols = [
-        "osm_id", "store_id",
-        F.when(ok, dist_km).alias("distance_km"),
-        F.when(ok, dur).alias("duration_s"),
-    ]
-    if with_path:
-        cols.append(F.when(ok, F.col("path")).alias("path"))
-    else:
-        cols.append(ok.alias("reachable"))
-    return res.select(*cols)
+        dur = F.col("duration_s") + access_m / (R.DRIVE_KMH / 3.6)
+    return res.select(
+        *TRIP, F.when(ok, dist_km).alias("distance_km"), F.when(ok, dur).alias("duration_s"), ok.alias("reachable"),
+        *([F.when(ok, F.col("path")).alias("path")] if with_path else []),
+    )
+
+
+def quickest(routed: DataFrame) -> DataFrame:
+    """One row per home and store id: the quickest trip among their positions."""
+    costs = ["duration_s", "distance_km", *[c for c in ("reachable", "path") if c in routed.columns]]
+    best = routed.groupBy("osm_id", "store_id").agg(
+        F.min(F.struct(F.col("duration_s").isNull().alias("none"), *costs)).alias("best")
+    )
+    return best.select("osm_id", "store_id", "best.distance_km", "best.duration_s", *[f"best.{c}" for c in costs[2:]])
 
 
 def travel_matrix(spark: SparkSession, data_dir: str, profile: str = "pedestrian") -> DataFrame:
+    """Cost of the quickest trip from each small home to its nearest store."""
+    net = Network.read(spark, data_dir, profile)
+    return quickest(route_trips(net, snapped_trips(net, trip_pairs(spark, data_dir))))
+
+
+def travel_route(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
+    """One best route per home and store, with its node path."""
     net = Network.read(spark, data_dir, profile)
-    return route_trips(net, snapped_trips(net, trip_pairs(spark, data_dir)))
+    return quickest(route_trips(net, snapped_trips(net, trip_pairs(spark, data_dir)), with_path=True)).drop("reachable")
 
 
 def travel_matrix_walk(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -206,12 +233,19 @@ def travel_matrix_auto(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def travel_route_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shortest walking route per trip, with its node path."""
-    net = Network.read(spark, data_dir, "pedestrian")
-    return route_trips(net, snapped_trips(net, trip_pairs(spark, data_dir)), with_path=True)
+    return travel_route(spark, data_dir, "pedestrian")
+
+
+def travel_route_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fastest driving route per trip, with its node path."""
+    return travel_route(spark, data_dir, "auto")
 
 
 def unreachable_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips whose two snapped nodes lie in different parts of the walking network (or are unsnapped)."""
+    """Trips whose two snapped nodes lie in different parts of the walking network (or are unsnapped).
+
+    A home and store with several positions are listed if none of their trips has a path.
+    """
     net = Network.read(spark, data_dir, "pedestrian")
     t = snapped_trips(net, trip_pairs(spark, data_dir))
     comp = _components(net).select("node_id", "component")
@@ -219,7 +253,72 @@ def unreachable_homes(spark: SparkSession, data_dir: str) -> DataFrame:
         comp.select(F.col("node_id").alias("store_node"), F.col("component").alias("sc")), "store_node", "left"
     )
     bad = F.col("home_node").isNull() | F.col("store_node").isNull() | (F.col("hc") != F.col("sc"))
-    return j.filter(bad).select("osm_id", "store_id", "home_node", "store_node")
+    pairs = j.groupBy("osm_id", "store_id").agg(
+        F.bool_and(bad).alias("bad"), F.min(F.struct("home_node", "store_node")).alias("n")
+    )
+    return pairs.filter("bad").select("osm_id", "store_id", "n.home_node", "n.store_node")
+
+
+def quickest_store_on_foot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store each small home reaches soonest on foot, beside the one nearest in a straight line.
+
+    One row per small-home row with a footprint; without a walk to any store its costs are NULL.
+    """
+    points, polygons = scan(spark, data_dir, "map_points"), scan(spark, data_dir, "map_polygons")
+    stores = cut_lineage(feat.store_points(points, polygons))
+    homes = cut_lineage(access.with_nearest(access.keyed_buildings(access.home_rows(polygons)), stores))
+    net = Network.read(spark, data_dir, "pedestrian")
+
+    # Every home and store position, snapped in one search.
+    def at(df: DataFrame, point: str) -> DataFrame:
+        ll = G.to_lonlat(point)
+        return df.select(F.col(point).alias("at"), ll["lon"].alias("lon"), ll["lat"].alias("lat"))
+
+    places = stores.select("store_id", G.point("sx", "sy").alias("at"))
+    ends = cut_lineage(at(homes, "way_point").unionByName(at(places, "at")).distinct())
+    snapped = cut_lineage(net.snap(ends, ["at"])).select("at", F.col("node_id").alias("node"), "access_m")
+    edges = net.compact(snapped.select(F.col("node").alias("node_id")).filter("node_id is not null").distinct())
+
+    sources = places.join(snapped, "at").filter("node is not null").select(
+        "node", F.col("access_m").alias("cost"), F.col("store_id").alias("source"))
+    best = R.nearest_source(edges, sources).join(snapped, "node").select(
+        F.col("at").alias("way_point"), F.col("source").alias("quickest_id"),
+        ((F.col("cost") + F.col("access_m")) / 1000.0).alias("quickest_km"))
+    straight = route_trips(net, snapped_trips(net, trip_pairs_of(homes))).select(
+        *TRIP, F.col("distance_km").alias("straight_km"))
+    found = homes.join(best, "way_point", "left").join(straight, TRIP, "left")
+    # Both lengths are sums in different orders: one walk must not seem longer than itself.
+    km = F.when(F.col("quickest_km").isNotNull(), F.least("quickest_km", "straight_km"))
+    return found.select(
+        "osm_id", F.col("quickest_id").alias("store_id"), km.alias("distance_km"),
+        (km / R.WALK_KMH * 3600.0).alias("duration_s"), F.col("store_id").alias("straight_store_id"), "straight_km",
+    )
+
+
+def store_access_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line and walking access of small homes, by the name of their nearest store.
+
+    Names count as written; stores without one form one group. Among several store rows of one id and
+    position the first name counts.
+    """
+    points, polygons = scan(spark, data_dir, "map_points"), scan(spark, data_dir, "map_polygons")
+    named = cut_lineage(feat.stores(points, polygons).filter("geom is not null").select(
+        F.col("osm_id").alias("store_id"), "name", F.col("geom.x").alias("sx"), F.col("geom.y").alias("sy")))
+    homes = cut_lineage(access.with_nearest(
+        access.keyed_buildings(access.home_rows(polygons)), named.drop("name")).filter("store_id is not null"))
+    net = Network.read(spark, data_dir, "pedestrian")
+    walks = route_trips(net, snapped_trips(net, trip_pairs_of(homes)))
+    names = named.groupBy("store_id", G.point("sx", "sy").alias("nearest_super_geom")).agg(F.min("name").alias("name"))
+    visits = homes.join(walks, TRIP, "left").join(names, ["store_id", "nearest_super_geom"], "left").select(
+        "name", F.lit(1).alias("home"), "distance", "distance_km", "duration_s")
+    return named.select("name", F.lit(1).alias("store")).unionByName(visits, allowMissingColumns=True).groupBy("name").agg(
+        F.count("store").alias("stores"),
+        F.count("home").alias("homes"),
+        F.avg("distance").alias("mean_distance"),
+        F.count("distance_km").alias("reachable"),
+        F.avg("distance_km").alias("mean_walk_km"),
+        F.avg("duration_s").alias("mean_walk_s"),
+    )
 
 
 def walk_time_bands(spark: SparkSession, data_dir: str, band: int = BAND_SECONDS) -> DataFrame:
@@ -234,8 +333,10 @@ def walk_time_bands(spark: SparkSession, data_dir: str, band: int = BAND_SECONDS
 def city_walk_summary(spark: SparkSession, data_dir: str, close: int = CLOSE_SECONDS) -> DataFrame:
     """Per city: trips, reachable trips, mean walking time and trips within fifteen minutes."""
     points, polygons = scan(spark, data_dir, "map_points"), scan(spark, data_dir, "map_polygons")
-    r = travel_matrix(spark, data_dir, "pedestrian")
-    n = access.nearest_store_table(points, polygons).filter(F.col("store_id").isNotNull()).select(
+    buildings = cut_lineage(access.nearest_store_table(points, polygons))
+    net = Network.read(spark, data_dir, "pedestrian")
+    r = quickest(route_trips(net, snapped_trips(net, trip_pairs_of(buildings))))
+    n = buildings.filter(F.col("store_id").isNotNull()).select(
         "osm_id", "store_id", F.col("way_point.x").alias("px"), F.col("way_point.y").alias("py")
     ).dropDuplicates(["osm_id", "store_id"])
     inside = spatial.points_in_region(n, city_members(polygons))

@@ -8,6 +8,7 @@ service's replies back into the buildings table by building id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walkshed.operators import exchange as X
 from walkshed.operators import features as feat
@@ -116,6 +117,15 @@ def resume_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs(spark, data_dir).join(done, "osm_id", "left_anti")
 
 
+def driving_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driving cost-matrix requests still to send: trips of buildings without a driving time in the replies."""
+    done = X.done_ids(scan(spark, data_dir, "router_replies"), "auto")
+    todo = pairs(spark, data_dir).join(done, "osm_id", "left_anti")
+    return X.matrix_requests(todo, costing="auto").select(
+        "target_lon", "target_lat", "batch", F.lit("auto").alias("costing"), "ids", "body"
+    )
+
+
 def apply_cost_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the buildings table with router costs applied by building id; return it."""
     base = base_buildings(spark, data_dir).select("osm_id", "store_id", *_cost_cols())

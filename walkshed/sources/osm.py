@@ -58,13 +58,13 @@ def tag_columns(tags: Column, keys: tuple[str, ...]) -> list[Column]:
 
 
 def current(df: DataFrame) -> DataFrame:
-    """One row per id: the highest version. Rows equal in id and version are copies.
+    """One row per id: the highest version, one without a number last. Rows equal in id and version are copies.
 
     ``max_by`` is a plain aggregate, so each task reduces its rows before the
     shuffle on id.
     """
     cols = [c for c in df.columns if c != "id"]
-    return df.groupBy("id").agg(F.max_by(F.struct(*cols), "version").alias("_r")).select("id", "_r.*")
+    return df.groupBy("id").agg(F.max_by(F.struct(*cols), F.coalesce("version", F.lit(-1))).alias("_r")).select("id", "_r.*")
 
 
 def node_snapshot(nodes: DataFrame) -> DataFrame:

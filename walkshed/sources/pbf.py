@@ -8,6 +8,7 @@ A PBF file is a sequence of blobs, each a length-prefixed header and a
 zlib-compressed block of up to 8,000 entities. Planning reads only the blob
 headers to find their offsets; each Spark partition then decodes one run of
 blobs on an executor, so a large extract is read by many tasks in parallel.
+``decode_files`` does the same for files that are held in a table, one per row.
 The protobuf wire format is decoded by the small helpers below (varints,
 zig-zag and packed fields); only the fields the tables need are read.
 """
@@ -17,9 +18,15 @@ from __future__ import annotations
 import datetime as dt
 import struct
 import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from walkshed.tables import cut_lineage
+
 NODE_SCHEMA = (
     "id bigint, lon double, lat double, tags map<string,string>, version int, "
     "changeset bigint, uid bigint, user string, timestamp timestamp"
@@ -30,6 +37,17 @@ RELATION_SCHEMA = (
     "version int, changeset bigint, uid bigint, timestamp timestamp"
 )
 SCHEMAS = {"node": NODE_SCHEMA, "way": WAY_SCHEMA, "relation": RELATION_SCHEMA}
+_TAGS = pa.map_(pa.string(), pa.string())
+_MEMBERS = pa.list_(pa.struct([("type", pa.string()), ("ref", pa.int64()), ("role", pa.string())]))
+_EDIT = [("version", pa.int32()), ("changeset", pa.int64()), ("uid", pa.int64())]
+_TIME = ("timestamp", pa.timestamp("us", tz="UTC"))
+#: The same columns as in ``SCHEMAS``, as Arrow types.
+ARROW_SCHEMAS = {
+    "node": pa.schema([("id", pa.int64()), ("lon", pa.float64()), ("lat", pa.float64()), ("tags", _TAGS),
+                       *_EDIT, ("user", pa.string()), _TIME]),
+    "way": pa.schema([("id", pa.int64()), ("refs", pa.list_(pa.int64())), ("tags", _TAGS), *_EDIT, _TIME]),
+    "relation": pa.schema([("id", pa.int64()), ("members", _MEMBERS), ("tags", _TAGS), *_EDIT, _TIME]),
+}
 # Relation member types, by their number in the file format.
 MEMBER_TYPES = ("node", "way", "relation")
 # Blobs per Spark partition.
@@ -107,28 +125,26 @@ def _open(path: str):
     return filesystem.open_input_file(inner)
 
 
-def blob_offsets(path: str) -> list[tuple[int, int]]:
-    """``(offset, size)`` of every data blob, reading only the headers."""
-    out = []
-    with _open(path) as f:
-        pos = 0
-        while True:
-            head = f.read(4)
-            if len(head) < 4:
-                return out
-            (hlen,) = struct.unpack(">I", head)
-            header = f.read(hlen)
-            kind, size = "", 0
-            for num, _, v in fields(header):
-                if num == 1:
-                    kind = v.decode()
-                elif num == 3:
-                    size = v
-            start = pos + 4 + hlen
-            if kind == "OSMData":
-                out.append((start, size))
-            f.seek(start + size)
-            pos = start + size
+def blob_offsets(f) -> list[tuple[int, int]]:
+    """``(offset, size)`` of every data blob of an open file, reading only the headers."""
+    out, pos = [], 0
+    while True:
+        head = f.read(4)
+        if len(head) < 4:
+            return out
+        (hlen,) = struct.unpack(">I", head)
+        header = f.read(hlen)
+        kind, size = "", 0
+        for num, _, v in fields(header):
+            if num == 1:
+                kind = v.decode()
+            elif num == 3:
+                size = v
+        start = pos + 4 + hlen
+        if kind == "OSMData":
+            out.append((start, size))
+        f.seek(start + size)
+        pos = start + size
 
 
 def _block_bytes(blob: bytes) -> bytes:
@@ -184,7 +200,8 @@ def decode_block(block: bytes, entity: str):
             lon_off = _signed(v)
 
     def deg(raw: int, off: int) -> float:
-        return 1e-9 * (off + gran * raw)
+        # Division rounds once, so 44.65 degrees stay 44.65 and a box edge keeps its nodes.
+        return (off + gran * raw) / 1e9
 
     for g in groups:
         for num, wt, v in fields(g):
@@ -290,6 +307,20 @@ def _dense(buf: bytes, strings, deg, lat_off, lon_off, date_gran):
         )
 
 
+def blob_batch(blob: bytes, entity: str) -> pa.RecordBatch:
+    """The rows of one entity kind in a blob, as one Arrow batch."""
+    schema = ARROW_SCHEMAS[entity]
+    columns = list(zip(*decode_block(_block_bytes(blob), entity))) or [()] * len(schema)
+    arrays = []
+    for field, values in zip(schema, columns):
+        if field.type == _TAGS:
+            values = [list(tags.items()) for tags in values]
+        elif field.type == _MEMBERS:
+            values = [[dict(zip(("type", "ref", "role"), m)) for m in members] for members in values]
+        arrays.append(pa.array(values, field.type))
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
 class BlobRun(InputPartition):
     """A run of blobs of one file."""
 
@@ -307,7 +338,8 @@ class OsmPbfReader(DataSourceReader):
     def partitions(self):
         parts = []
         for p in self.paths:
-            blobs = blob_offsets(p)
+            with _open(p) as f:
+                blobs = blob_offsets(f)
             for i in range(0, len(blobs), self.per_part):
                 parts.append(BlobRun(p, blobs[i:i + self.per_part]))
         return parts or [BlobRun("", [])]
@@ -318,7 +350,7 @@ class OsmPbfReader(DataSourceReader):
         with _open(partition.path) as f:
             for off, size in partition.blobs:
                 f.seek(off)
-                yield from decode_block(_block_bytes(f.read(size)), self.entity)
+                yield blob_batch(f.read(size), self.entity)
 
 
 class OsmPbfDataSource(DataSource):
@@ -341,7 +373,7 @@ class OsmPbfDataSource(DataSource):
         return OsmPbfReader(self.options, self._entity())
 
 
-def read_pbf(spark, paths: str | list[str]):
+def read_pbf(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(nodes, ways, relations)`` DataFrames of one or more ``.osm.pbf`` files."""
     spark.dataSource.register(OsmPbfDataSource)
     p = paths if isinstance(paths, str) else ",".join(paths)
@@ -351,3 +383,35 @@ def read_pbf(spark, paths: str | list[str]):
         r.option("entity", "way").load(),
         r.option("entity", "relation").load(),
     )
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's data blobs, one row per blob."""
+    for batch in batches:
+        for content in batch.column("content"):
+            data = content.as_buffer()
+            if data is None:
+                continue
+            f = pa.BufferReader(data)
+            for start, size in blob_offsets(f):
+                yield pa.record_batch({"blob": pa.array([data.slice(start, size).to_pybytes()], pa.binary())})
+
+
+def _decoder(entity: str):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for blob in batch.column("blob"):
+                yield blob_batch(blob.as_py(), entity)
+
+    return decode
+
+
+def decode_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(nodes, ways, relations)`` of ``.osm.pbf`` files held in a binary column ``content``.
+
+    Such a table comes from ``spark.read.format("binaryFile")``, for instance. Files are cut into
+    their blobs once; the blobs are then dealt out evenly, so one large file keeps many tasks busy.
+    A NULL or empty ``content`` gives no rows.
+    """
+    blobs = cut_lineage(files.select("content").mapInArrow(_split, "blob binary").repartition(F.xxhash64("blob")))
+    return tuple(blobs.mapInArrow(_decoder(entity), schema) for entity, schema in SCHEMAS.items())
