@@ -76,3 +76,27 @@ def test_chunked_commits_give_the_same_table(spark, data_root, scratch):
             # Chunks add the same path lengths in another order: equal up to rounding.
             assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9)
     assert spark.read.parquet(posixpath.join(scratch, "r2")).inputFiles() != []
+
+
+def test_a_stopped_run_resumes_with_the_rest(spark, data_root, scratch, monkeypatch):
+    d, route = os.path.join(data_root, "sf0.001"), enrich.network.route_trips
+    routed = []
+
+    def stop_at_the_second(net, trips, **how):
+        if len(routed) == 1:
+            raise RuntimeError("stopped")
+        routed.append(trips.count())
+        return route(net, trips, **how)
+
+    monkeypatch.setattr(enrich.network, "route_trips", stop_at_the_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        enrich.enrich_matrix_walk(spark, d, scratch)
+    done = spark.read.parquet(posixpath.join(scratch, "results")).count()
+    assert done == routed[0]
+
+    rest = []
+    monkeypatch.setattr(enrich.network, "route_trips", lambda net, t, **how: rest.append(t.count()) or route(net, t, **how))
+    resumed = enrich.enrich_matrix_walk(spark, d, scratch)
+    trips = enrich.start_buildings(spark, d).filter("store_id is not null").select(*enrich.TRIP).distinct().count()
+    assert done > 0 and done + sum(rest) == trips
+    assert resumed.filter("nearest_super_walk_duration is not null").count() > done

@@ -4,7 +4,12 @@ import os
 
 import pytest
 
-from walkshed.plans import network
+from pyspark.sql import functions as F
+
+from walkshed.functions import geometry as G
+from walkshed.operators import features as feat
+from walkshed.plans import access, network
+from walkshed.tables import scan
 
 R = 6371008.8
 
@@ -15,6 +20,19 @@ def gc(lon1, lat1, lon2, lat2):
     return 2 * R * math.asin(min(1.0, math.sqrt(h)))
 
 
+def dijkstra(adj, src):
+    dist, h = {src: 0.0}, [(0.0, src)]
+    while h:
+        du, u = heapq.heappop(h)
+        if du > dist[u]:
+            continue
+        for v, w in adj.get(u, []):
+            if du + w < dist.get(v, math.inf):
+                dist[v] = du + w
+                heapq.heappush(h, (du + w, v))
+    return dist
+
+
 def test_walking_matrix_equals_plain_computation(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.001")
     edges = network.street_graph(spark, d, out=os.path.join(scratch, "edges")).collect()
@@ -30,24 +48,12 @@ def test_walking_matrix_equals_plain_computation(spark, data_root, scratch):
     def snap(lon, lat):
         return min((gc(lon, lat, nlon, nlat), nid) for nid, nlon, nlat in nodes)
 
-    def dijkstra(src):
-        dist, h = {src: 0.0}, [(0.0, src)]
-        while h:
-            du, u = heapq.heappop(h)
-            if du > dist[u]:
-                continue
-            for v, w in adj.get(u, []):
-                if du + w < dist.get(v, math.inf):
-                    dist[v] = du + w
-                    heapq.heappush(h, (du + w, v))
-        return dist
-
     cache = {}
     for p in pairs:
         ha, hn = snap(p.hlon, p.hlat)
         sa, sn = snap(p.slon, p.slat)
         if hn not in cache:
-            cache[hn] = dijkstra(hn)
+            cache[hn] = dijkstra(adj, hn)
         r = got[(p.osm_id, p.store_id)]
         net_m = cache[hn].get(sn)
         if net_m is None:
@@ -57,3 +63,52 @@ def test_walking_matrix_equals_plain_computation(spark, data_root, scratch):
         assert r.reachable
         assert r.distance_km == pytest.approx(km, abs=1e-6)
         assert r.duration_s == pytest.approx(km / 5.1 * 3600, abs=1e-3)
+
+
+def adjacency(edges, cost):
+    adj = {}
+    for e in edges.collect():
+        adj.setdefault(e.src, []).append((e.dst, e[cost]))
+    return adj
+
+
+def test_quickest_store_on_foot_is_the_best_of_all_stores(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    net = network.Network.read(spark, d)
+    adj, nodes = adjacency(net.edges, "length_m"), [(r.node_id, r.lon, r.lat) for r in net.net_nodes.collect()]
+
+    def snap(p):
+        return min((gc(p.lon, p.lat, lon, lat), nid) for nid, lon, lat in nodes)
+
+    points, polygons = scan(spark, d, "map_points"), scan(spark, d, "map_polygons")
+    stores = feat.store_points(points, polygons).select("store_id", G.to_lonlat(G.point("sx", "sy")).alias("at")).collect()
+    ends = [(s.store_id, *snap(s.at)) for s in stores]
+    walks = {node: dijkstra(adj, node) for _, _, node in ends}
+    homes = access.home_rows(polygons).select("osm_id", G.to_lonlat(G.centroid("way")).alias("at")).collect()
+    want = []
+    for h in homes:
+        leg, node = snap(h.at)
+        # The walking network has every edge in both directions.
+        found = [(leg + walks[n][node] + far, sid) for sid, far, n in ends if node in walks[n]]
+        want.append((h.osm_id, min(found)[0] / 1000 if found else -1.0))
+    got = network.quickest_store_on_foot(spark, d).collect()
+    assert sorted((r.osm_id, -1.0 if r.distance_km is None else r.distance_km) for r in got) == [
+        (i, pytest.approx(km, abs=1e-6)) for i, km in sorted(want)
+    ]
+    assert all(r.straight_km is None or r.distance_km <= r.straight_km for r in got)
+    assert any(r.store_id != r.straight_store_id for r in got)
+
+
+def test_driving_routes_are_fastest_and_follow_the_streets(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    net = network.Network.read(spark, d, "auto")
+    adj = adjacency(net.edges, "duration_s")
+    step = {(u, v): w for u, out in adj.items() for v, w in out}
+    legs = {(r.kind, r.osm_id): r.access_m for r in network.snap_to_graph_auto(spark, d).collect()}
+    routes = network.travel_route_auto(spark, d).filter(F.col("path").isNotNull()).collect()
+    assert routes
+    for r in routes:
+        driven = sum(step[e] for e in zip(r.path, r.path[1:]))
+        assert driven == pytest.approx(dijkstra(adj, r.path[0])[r.path[-1]], abs=1e-6)
+        access_s = (legs["home", r.osm_id] + legs["store", r.store_id]) / (50 / 3.6)
+        assert r.duration_s == pytest.approx(driven + access_s, abs=1e-3)
