@@ -106,6 +106,18 @@ def test_benchmark_items_are_found_when_edited(spark):
     assert benchmark_matches(table(spark, leaks), items.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_by_any_words_left(spark):
+    items = [[f"{name}{k}" for k in range(30)] for name in "abc"]
+    edited = [" ".join("other" if k % 6 == 3 else w for k, w in enumerate(item)) for item in items]
+    parted = " ".join(["before"] * 20 + items[2][:15] + ["between"] * 29 + items[2][15:])
+    # Item 0 stands only edited, item 1 as one exact copy and many edited ones, item 2 in two halves.
+    rows = [(1, edited[0]), (2, " ".join(items[1])), *((i, edited[1]) for i in range(3, 40)), (40, parted)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.id, r.item_id): r.score for r in benchmark_matches(table(spark, rows), benchmark).collect()}
+    want = {(1, 0): 0.75, (2, 1): 1.0, **{(i, 1): 0.75 for i in range(3, 40)}, (40, 2): 31 / 60}
+    assert found == pytest.approx(want)
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(1, "x MIT License, mit  license"), (2, "Line\nAll rights, reserved."), (3, "commit licenses")]
     found = {r.id: r for r in license_scan(table(spark, rows + ODD)).collect()}

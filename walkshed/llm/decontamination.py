@@ -1,7 +1,8 @@
 """Benchmark items that training documents hold, also when edited or paraphrased.
 
-The rarest word n-grams of each item seed the search. Around each seed found in a document, a
-local alignment (Smith-Waterman, over words) scores how much of the item stands there.
+Every word n-gram of an item seeds the search, as an edited copy may keep any of them. Around each
+seed found in a document, a local alignment (Smith-Waterman, over words) scores how much of the item
+stands there.
 """
 
 from __future__ import annotations
@@ -62,30 +63,6 @@ def _hits(items: Items, gate: np.ndarray, hashes: np.ndarray, at: np.ndarray) ->
     return np.repeat(at, count), first + np.arange(count.sum())
 
 
-def _gram_counts(items: Items, n: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, gate = np.zeros(len(items.grams), np.int64), items.gate()
-        for batch in batches:
-            for step in words.steps(batch):
-                found = words.split_words(step["text"], words.LETTERS)
-                at, hashes = found.runs(found.hashes(lower=True), n)
-                total += np.bincount(_hits(items, gate, hashes, at)[1], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "count"])
-
-    return count
-
-
-def _rarest(items: Items, counts: np.ndarray) -> Items:
-    """Keep the rarer half of each item's n-grams, one at least."""
-    order = np.lexsort((items.gram_at, counts, items.gram_item))
-    owner = items.gram_item[order]
-    first = np.searchsorted(owner, owner)
-    size = np.searchsorted(owner, owner, "right") - first
-    kept = np.sort(order[np.arange(len(order)) - first < (size + 1) // 2])
-    return Items(items.ids, items.words, items.bounds, items.grams[kept], items.gram_item[kept], items.gram_at[kept])
-
-
 def align(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Best local alignment score of each row of ``items`` in the same row of ``windows``; 0 pads."""
     width = np.arange(windows.shape[1] + 1, dtype=np.int32) * -_GAP
@@ -107,6 +84,8 @@ def _padded(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 def _matches(items: Items, n: int, least: float):
     lengths = np.diff(items.bounds)
+    # An alignment that scores enough has no more gaps than this: each costs what half a match gives.
+    reaches = np.ceil(lengths * (_MATCH * (1 - least) / -_GAP)).astype(np.int64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gate = items.gate()
@@ -121,12 +100,12 @@ def _matches(items: Items, n: int, least: float):
                 spots = np.unique(np.stack([owner, item, start // lengths[item]]), axis=1)
                 order = np.argsort(lengths[spots[1]], kind="stable")
                 owner, item, part = spots[:, order]
-                length = lengths[item]
-                low = found.bounds[owner] + np.maximum(part * length - length // 4, 0)
-                high = np.minimum(found.bounds[owner] + (part + 2) * length + length // 4 + 1, found.bounds[owner + 1])
+                length, reach = lengths[item], reaches[item]
+                low = found.bounds[owner] + np.maximum(part * length - reach, 0)
+                high = np.minimum(found.bounds[owner] + (part + 2) * length + reach, found.bounds[owner + 1])
                 score, at = np.zeros(len(item)), 0
                 while at < len(item):
-                    fits = np.arange(1, len(item) - at + 1) * (length[at:] * 5 // 2 + 2) <= _CELLS
+                    fits = np.arange(1, len(item) - at + 1) * (2 * (length + reach)[at:]) <= _CELLS
                     to = at + max(1, int(fits.sum()))
                     own = _padded(items.words, items.bounds[item[at:to]], items.bounds[item[at:to] + 1])
                     score[at:to] = align(own, _padded(hashes, low[at:to], high[at:to])) / (_MATCH * length[at:to])
@@ -156,10 +135,11 @@ def benchmark_matches(
     """Find the benchmark items each document holds: (id, item_id, near_word, score).
 
     ``benchmark`` has ``item_id`` and ``text``. A score is the alignment score of an item in a
-    document over that of the item with itself; pairs with ``least`` or more are returned, once
-    each, with their best score and the word where its search began. Words are runs of letters and
-    digits, A-Z as a-z. Null texts and items of fewer than ``n`` words match nothing; equal items
-    match alike. Rows of ``docs`` without an id are left out. Other columns are ignored.
+    document over that of the item with itself; pairs with ``least`` or more that share ``n`` words in
+    a row are returned, once each, with their best score and the word where its search began. Words are
+    runs of letters and digits, A-Z as a-z. Null texts and items of fewer than ``n`` words match
+    nothing; equal items match alike. Rows of ``docs`` without an id are left out. Other columns are
+    ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     benchmark = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
@@ -172,11 +152,7 @@ def benchmark_matches(
         items = _items(rows["item_id"].to_numpy(), rows["text"].combine_chunks(), n)
         if not len(items.grams):
             continue
-        counts = np.zeros(len(items.grams), np.int64)
-        counted = docs.mapInArrow(_gram_counts(items, n), "gram long, count long").groupBy("gram").agg(F.sum("count"))
-        for gram, count in counted.collect():
-            counts[gram] = count
-        found = found.union(docs.mapInArrow(_matches(_rarest(items, counts), n, least), schema))
+        found = found.union(docs.mapInArrow(_matches(items, n, least), schema))
     best = F.max(F.struct("score", "near_word"))
     return found.groupBy("id", "item_id").agg(best.alias("b")).select("id", "item_id", "b.near_word", "b.score")
 
