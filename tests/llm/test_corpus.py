@@ -94,6 +94,38 @@ def test_repeated_lines_with_one_edit(spark):
     assert "hash" in found.columns
 
 
+def distance(a, b):
+    """Edit distance by the full table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_repeated_lines_equal_brute_force(spark, edits):
+    rng, lines = random.Random(7), []
+    for size in [18, 19, 20, 21, 29, 30, 38, 39, 40, 41, 42, 49, 50, 58, 60, 61, 62, 63, 75, 80]:
+        base = rng.choices("etaoinshé", k=size)
+        for count in [0, 1, 1, 2, 2, 2, 3, 3, 4]:
+            line = list(base)
+            for _ in range(count):
+                at = rng.choice([0, len(line) - 1, rng.randrange(len(line))])
+                line[at : at + rng.randrange(2)] = rng.choice(["", "x", "e"])
+            lines.append("".join(line))
+    rng.shuffle(lines)
+    want = []
+    for k, line in enumerate(lines):
+        near = [x for x in lines[:k] if abs(len(x) - len(line)) <= edits]
+        if not any(distance(x, line) <= min(edits, min(len(x), len(line)) // 20) for x in near):
+            want.append(line)
+    rows = [(i, "\n".join(lines[i : i + 3])) for i in range(0, len(lines), 3)]
+    found = remove_repeated_lines(table(spark, rows), edits=edits).orderBy("doc_id").collect()
+    assert [line for r in found for line in r.text.split("\n") if line] == want
+
+
 def test_benchmark_items_are_found_when_edited(spark):
     rows = copies(3, groups=3, size=1, words=40)
     item = rows[0][1]

@@ -1,9 +1,10 @@
-"""Removal of lines that stand earlier in the corpus, word for word or with one edit.
+"""Removal of lines that stand earlier in the corpus, word for word or with a few edits.
 
-Equal lines meet by their hash. For near ones, each line is split into segments. One edit changes one
-segment, so two lines that near agree before and after it. Lines are indexed by their length, the
-segment's number and all the rest; longer lines look up what they hold around each segment of a line
-one shorter. The edit distance, computed within the allowed band, decides.
+Equal lines meet by their hash. For near ones, a line is indexed by one block of characters more than
+edits are allowed, half of them placed from its start and half from its end. A line within that many
+edits holds one of the blocks unchanged, moved by no more characters than there are blocks beyond it.
+Lines that share a block and nearly agree in how often common letters stand in them are compared by
+their edit distance, computed within the allowed band.
 """
 
 from __future__ import annotations
@@ -13,28 +14,61 @@ from pyspark.sql import functions as F
 
 from walkshed import tables
 
-#: Segments of a line. More of them make more keys and fewer pairs to compare in vain.
-SEGMENTS = 6
+#: A line may differ by one edit for each so many characters; shorter lines repeat only word for word.
+CHARACTERS_PER_EDIT = 20
 
-#: Shorter lines repeat only word for word.
-LEAST_CHARACTERS = 20
+#: Lines whose lengths fall in the same band of so many characters have blocks of the same size.
+BAND = 10
 
+#: Letters that are counted, one byte for each.
+LETTERS = "etaoins"
 
-def _keys(wide: Column, size: Column) -> Column:
-    """Keys of a line of ``size`` characters: one per segment, then those of lines one shorter.
+
+def _keys(wide: Column, size: Column, band: Column, edits: int) -> list[Column]:
+    """Structs (key, sought) of a line of ``size`` characters, for lines of a band of lengths.
 
     ``wide`` is the line with four bytes per character, which can be cut without counting characters.
+    Keys that are only sought, not those of the line's own blocks, have 1 in ``sought``.
     """
-
-    def key(at: Column) -> Column:
-        number, length = at % SEGMENTS, size - (at >= SEGMENTS).cast("int")
-        start = F.floor(length * number / SEGMENTS).cast("int")
-        after = length - F.floor(length * (number + 1) / SEGMENTS).cast("int")
-        before, rest = F.substring(wide, F.lit(1), 4 * start), F.substring(wide, 4 * (size - after) + 1, 4 * after)
-        return F.xxhash64(number, length, before, rest)
-
-    # A function over numbers stays small; twelve such expressions in a row would be too long to compile.
-    return F.transform(F.sequence(F.lit(0), F.lit(2 * SEGMENTS - 1)), key)
+    length = F.floor(band * BAND / (edits + 1)).cast("int")
+    other = (band != F.floor(size / BAND)).cast("int")
+    found = []
+    for block in range(edits + 1):
+        from_start = block <= edits // 2
+        beyond = block if from_start else edits - block
+        start = length * block if from_start else size - length * (beyond + 1)
+        for moved in range(-beyond, beyond + 1):
+            key = F.xxhash64(F.lit(edits), F.lit(block), band, F.substring(wide, 4 * (start + moved) + 1, 4 * length))
+            found.append(F.struct(key.alias("key"), (F.lit(1) if moved else other).alias("sought")))
+    return found
+
+
+def _index(firsts: DataFrame, edits: int) -> DataFrame:
+    """Keys of lines (id, at, line): id, at, key and ``marks``, the counts of letters above ``sought``."""
+    size, band = F.col("size"), F.col("band")
+    counts = [F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter))) for letter in LETTERS]
+    marks = sum(F.shiftleft(F.least(n, F.lit(255)).cast("long"), 8 * (i + 1)) for i, n in enumerate(counts))
+    bands = F.sequence(F.floor((size - edits) / BAND), F.floor((size + edits) / BAND))
+    lines = firsts.withColumn("size", F.length("line")).where(size >= CHARACTERS_PER_EDIT)
+    lines = lines.select("id", "at", "size", F.encode("line", "UTF-32").alias("wide"), marks.alias("marks"))
+    lines = lines.withColumn("band", F.explode(bands))
+    keys = []
+    for allowed in range(1, edits + 1):
+        # The shorter line of a pair decides how many edits are allowed.
+        fits = size >= allowed * CHARACTERS_PER_EDIT
+        if allowed < edits:
+            fits &= size < (allowed + 1) * CHARACTERS_PER_EDIT + allowed
+        keys.append(F.when(fits, F.array(*_keys(F.col("wide"), size, band, allowed))).otherwise(F.array()))
+    lines = lines.select("id", "at", "marks", F.inline(F.concat(*keys)))
+    return lines.select("id", "at", "key", (F.col("marks") + F.col("sought")).alias("marks"))
+
+
+def _alike(marks: Column, others: Column, edits: int) -> Column:
+    """Whether lines can be within ``edits``, each of which changes two counts by one at most."""
+    count = lambda of, i: F.shiftright(of, 8 * i).bitwiseAND(F.lit(255))
+    apart = sum(F.abs(count(marks, i + 1) - count(others, i + 1)) for i in range(len(LETTERS)))
+    # One sum over both sides, not a condition on one, leaves them equal: the index is made and shuffled once.
+    return apart + count(marks, 0) * (2 * edits + 1) <= 2 * edits
 
 
 def _numbers(places: DataFrame) -> DataFrame:
@@ -49,44 +83,45 @@ def _chosen(docs: DataFrame, places: DataFrame) -> DataFrame:
     return docs.join(_numbers(places), "id").select("id", F.inline(picked))
 
 
-def repeated_lines(docs: DataFrame, near: bool) -> DataFrame:
-    """Places (id, at) of lines that repeat an earlier one; docs has id and text."""
+def repeated_lines(docs: DataFrame, edits: int) -> DataFrame:
+    """Places (id, at) of lines with an earlier line within ``edits`` edits; docs has id and text."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where("trim(line) <> ''")
     hashed = lines.select("id", "at", F.xxhash64("line").alias("a"), F.xxhash64("line", F.length("line")).alias("b"))
     groups = hashed.groupBy("a", "b").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("rows"))
     copies = hashed.join(groups.where("rows > 1"), ["a", "b"]).where("struct(id, at) > first").select("id", "at")
-    if not near:
+    if not edits:
         return copies
 
-    firsts = _chosen(docs, groups.select("first.*")).withColumn("size", F.length("line"))
-    firsts = firsts.where(F.col("size") >= LEAST_CHARACTERS)
-    firsts = firsts.select("id", "at", "size", F.encode("line", "UTF-32").alias("wide"))
-    place, keys = F.struct("id", "at"), F.posexplode(_keys(F.col("wide"), F.col("size")))
-    index = firsts.select(place.alias("a"), keys.alias("number", "key"))
-    others = index.select(F.col("a").alias("b"), F.col("number").alias("other"), "key")
-    # One condition over both sides leaves them equal, so that the index is made and shuffled once.
-    wanted = F.when(F.col("number") >= SEGMENTS, False).otherwise((F.col("other") >= SEGMENTS) | (F.col("a") < F.col("b")))
-    pairs = index.join(others, "key").where(wanted).select("a", "b").distinct()
-    pairs = tables.cut_lineage(pairs)
+    index = _index(_chosen(docs, groups.select("first.*")), edits)
+    # Both sides get new names, as only like plans share a shuffle.
+    one, other = (index.select(*(F.col(c).alias(f"{c}_{side}") for c in index.columns)) for side in "ab")
+    earlier = F.struct("id_a", "at_a") < F.struct("id_b", "at_b")
+    alike = _alike(F.col("marks_a"), F.col("marks_b"), edits)
+    met = one.join(other, (F.col("key_a") == F.col("key_b")) & earlier & alike)
+    place = F.struct("id", "at")
+    pairs = met.select(*(F.struct(F.col(f"id_{s}").alias("id"), F.col(f"at_{s}").alias("at")).alias(s) for s in "ab"))
+    pairs = tables.cut_lineage(pairs.distinct())
 
     texts = _chosen(docs, pairs.select("a.*").union(pairs.select("b.*")).distinct())
     one, other = (texts.select(place.alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
-    close = pairs.join(one, "a").join(other, "b").where(F.levenshtein("line_a", "line_b", 1) >= 0)
-    return copies.union(close.select(F.greatest("a", "b").alias("later")).select("later.*")).distinct()
+    allowed = F.floor(F.least(F.length("line_a"), F.length("line_b")) / CHARACTERS_PER_EDIT)
+    distance = F.levenshtein("line_a", "line_b", edits)
+    close = pairs.join(one, "a").join(other, "b").where((distance >= 0) & (distance <= allowed))
+    return copies.union(close.select("b.*")).distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", near: bool = True) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2) -> DataFrame:
     """Drop each line that repeats an earlier one; add ``n_lines`` and ``n_removed``.
 
     Earlier means in a document with a smaller id, or above in the same one. A line repeats another if
-    they are equal or, with ``near``, if one character inserted, deleted or replaced makes them so; lines
-    shorter than LEAST_CHARACTERS must be equal. All lines are judged on the input. Blank lines stay. A
+    at most ``edits`` characters inserted, deleted or replaced make them equal, and no more than one for
+    each CHARACTERS_PER_EDIT of the shorter line. All lines are judged on the input. Blank lines stay. A
     null text has no lines and stays null, as do texts of rows without an id. Ids are expected to be
     unique. Older columns ``n_lines`` and ``n_removed`` are replaced; all others stay.
     """
     docs = docs.drop("n_lines", "n_removed")
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    gone = _numbers(repeated_lines(plain, near)).withColumnsRenamed({"id": "_id", "ats": "_gone"})
+    gone = _numbers(repeated_lines(plain, edits)).withColumnsRenamed({"id": "_id", "ats": "_gone"})
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda _, at: ~F.array_contains("_gone", at))
     return (
