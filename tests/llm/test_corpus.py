@@ -158,6 +158,14 @@ def test_license_phrases_and_notices(spark):
     assert (found[3].n_base, found[3].first_word, found[3].labels, found[900].n_words) == (0, None, "", 0)
 
 
+def test_license_notices_stand_in_runs_of_words(spark):
+    notice = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted"
+    rows = [(i, "word " * i + notice + " provided" + " word" * 50) for i in range(0, 80, 3)]
+    rows += [(100, ("word " * 3000).join(["all ", "rights ", "reserved"])), (101, "all\nrights\nreserved")]
+    found = {r.id: (r.labels, r.score) for r in license_scan(table(spark, rows)).collect()}
+    assert found == {i: ("bsd", 1.0) for i in range(0, 80, 3)} | {100: ("", 0.0), 101: ("all-rights-reserved", 1.0)}
+
+
 def test_new_shards_only_take_rows(spark):
     rows = spark.range(3000).withColumn("shard", F.lit("old"))
     seven, eight = ({r.id: r for r in with_shard(rows, "id", n).collect()} for n in (7, 8))

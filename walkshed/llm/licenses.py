@@ -1,8 +1,9 @@
-"""License notices in texts: short phrases wherever they stand, and whole notices line by line.
+"""License notices in texts: short phrases and whole notices, wherever they stand and lines break.
 
-A line holds a notice if it has a given share of the notice's distinct words. The search is an
-exact set-similarity join: a notice's words are ordered from rare to common over all texts, and
-a line that holds enough of them must have one of the first few (the prefix).
+A text holds a notice if a run of consecutive words, twice as long as the notice, has a given share of
+the notice's distinct words. The search is an exact set-similarity join over overlapping blocks, one of
+which holds each run: a notice's words are ordered from rare to common over all texts, and a block that
+holds enough of them must have one of the first few (the prefix).
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def _places(plain: Column, phrase: str, label: str) -> Column:
 
 
 def _ordered_notices(plain: DataFrame, notices: tuple[tuple[str, str], ...], share: float) -> list[tuple]:
-    """Each notice with its words from rare to common in the texts, and how many of them must match."""
+    """Each notice with its words from rare to common in the texts, how many must match, and in how long a run."""
     vocabulary = sorted({w for _, text in notices for w in text.split()})
     held = F.array_intersect(_words(F.col("plain")), F.array(*map(F.lit, vocabulary)))
     counted = plain.select(F.explode(held).alias("word")).groupBy("word").count()
@@ -72,28 +73,43 @@ def _ordered_notices(plain: DataFrame, notices: tuple[tuple[str, str], ...], sha
     rows = []
     for label, text in notices:
         words = sorted(set(text.split()), key=lambda w: (counts.get(w, 0), w))
-        rows.append((label, words, math.ceil(share * len(words) - 1e-9)))
+        rows.append((label, words, math.ceil(share * len(words) - 1e-9), 2 * len(text.split())))
     return rows
 
 
-def _notices_held(lines: DataFrame, notices: list[tuple]) -> DataFrame:
-    """Join lines (id, words) with the notices they hold: id, labels and the largest share held."""
-    spark = lines.sparkSession
-    # A line that holds enough words of a notice has one of its first len - need + 1 words.
+def _blocks(plain: DataFrame, size: int) -> DataFrame:
+    """Blocks (id, words) of each text, of which one holds any ``size`` consecutive words."""
+    cut = lambda words: F.transform(
+        F.sequence(F.lit(0), F.size(words), F.lit(size)), lambda at: F.slice(words, at + 1, 2 * size)
+    )
+    # The one-element array binds the words, so that a text is parted once.
+    return plain.select("id", F.explode(F.flatten(F.transform(F.array(_words(F.col("plain"))), cut))).alias("words"))
+
+
+def _notices_held(plain: DataFrame, notices: list[tuple]) -> DataFrame:
+    """Join texts (id, plain) with the notices they hold: id, labels and the largest share held."""
+    # A block that holds enough words of a notice has one of its first len - need + 1 words.
     prefix = [
-        (word, at, label, words, need)
-        for label, words, need in notices
+        (word, words[:at], label, words, need, run)
+        for label, words, need, run in notices
         for at, word in enumerate(words[: len(words) - need + 1])
     ]
-    probes = spark.createDataFrame(prefix, "word string, at int, label string, notice array<string>, need int")
-    common = F.size(F.array_intersect("words", "notice"))
+    schema = "word string, rarer array<string>, label string, notice array<string>, need int, run int"
+    probes = plain.sparkSession.createDataFrame(prefix, schema)
+    first = F.array(*(F.lit(word) for word in sorted({row[0] for row in prefix}))).cast("array<string>")
+    common = lambda words: F.size(F.array_intersect(words, "notice"))
+    starts = F.sequence(F.lit(1), F.size("words"))
+    most = F.array_max(F.transform(starts, lambda at: common(F.slice("words", at, F.col("run")))))
     return (
-        lines.withColumn("word", F.explode("words"))
+        _blocks(plain, max((run for *_, run in notices), default=1))
+        .withColumn("word", F.explode(F.array_intersect("words", first)))
         .join(F.broadcast(probes), "word")
-        .where("size(words) >= need and size(notice) - at >= need")
-        .where(common >= F.col("need"))
+        # The rarest word that a block shares with a notice stands for the others.
+        .where(~F.arrays_overlap("words", "rarer"))
+        .select("id", "label", "need", F.size("notice").alias("size"), F.when(common("words") >= F.col("need"), most).alias("held"))
+        .where("held >= need")
         .groupBy("id")
-        .agg(F.collect_set("label").alias("notice_labels"), F.max(common / F.size("notice")).alias("share"))
+        .agg(F.collect_set("label").alias("notice_labels"), F.max(F.col("held") / F.col("size")).alias("share"))
     )
 
 
@@ -109,18 +125,15 @@ def license_scan(
 
     Returns id, n_words, n_base (places of all phrases), first_word and last_word (their smallest and
     largest start, else null), base_labels, labels (those of notices too; distinct, sorted, joined by
-    commas) and score (1 with a phrase, else the largest share of a notice's words that one line
-    holds, from ``share`` up, else 0). Words are runs of letters, digits and characters beyond ASCII,
+    commas) and score (1 with a phrase, else the largest share of a notice's words that one run of
+    words holds, from ``share`` up, else 0). Words are runs of letters, digits and characters beyond ASCII,
     in lower case. Null texts have none. Rows that share an id, or have none, share notices. Other
     columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     plain = docs.select("id", _plain(F.col("text")).alias("plain"))
     ordered = _ordered_notices(plain, notices, share)
-    first = sorted({w for _, words, need in ordered for w in words[: len(words) - need + 1]})
-    line = F.explode(F.split("text", "\n"))
-    lines = docs.select("id", line.alias("line")).select("id", F.array_distinct(_words(_plain(F.col("line")))).alias("words"))
-    held = _notices_held(lines.where(F.arrays_overlap("words", F.array(*map(F.lit, first)))), ordered)
+    held = _notices_held(plain, ordered)
 
     marked = [_places(F.col("plain"), phrase, label) for phrase, label in phrases]
     spaces = F.length("plain") - F.length(F.replace("plain", F.lit(" ")))
