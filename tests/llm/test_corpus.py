@@ -212,6 +212,18 @@ def test_packing_places_each_token_once_within_limits(limits):
         assert sum(lost for _, _, lost in pieces) <= limits.loss_tokens
 
 
+def test_packing_keeps_examples_with_more_loss_than_a_sequence():
+    packer = Packer(Limits(1024, 256, 256))
+    for i in range(3000):
+        packer.add(i, 500, 0)
+    packer.finish()
+    placed = np.zeros(3000, int)
+    for example, start, size, _, _ in sorted(packer.pieces):
+        assert start == placed[example]
+        placed[example] += size
+    assert (placed == 500).all()
+
+
 def test_packed_ids_give_the_texts_back(spark):
     from tokenizers import Tokenizer
 

@@ -60,7 +60,8 @@ class Packer:
 
     def add(self, example: int, tokens: int, without_loss: int) -> None:
         """Take in an example; sequences are filled once there is no more room to wait."""
-        if not (self.left == 0).any():
+        # A sequence full of loss may only cut an example, which frees no place.
+        while self.left.all():
             self._fill(self.limits.tokens)
         at = int(np.argmin(self.left))
         self.example[at], self.start[at], self.left[at], self.free[at] = example, 0, tokens, without_loss
