@@ -160,6 +160,11 @@ LAYOUTS = """
 <header><a>-2</a><p>-8</p></header><article><p>+18</p><p>+3</p><p><a>+4</a></p><p>+120</p></article><div id="comments"><p>-25</p><p>-60</p></div>
 <article><h1>+9</h1><form>-6</form><ul><li>+5<li>+8<li>+3</ul><p>+44</article><div class="cookie">-40</div>
 <article><p>+1</p></article><footer>-11</footer>
+<article><p>+3</p></article>
+<article><h1>+4</h1><p>+2</p></article>
+<article><p>+8</p><p>+40</p><p>+5</p></article>
+<main><p>+12</p><p>+1</p></main>
+<nav><a>-2</a></nav><main><p>+30</p><p>+11</p></main>
 <main><p><a>+3</a></p><p><a>+9</a></p><p>+2</p><p>+1</p><p>+150</p><p>+1</p><p>+1</p><p>+14</p><p>+200</p><p><a>+2</a></p><p>+70</p></main>
 <article><h1>+12</h1><h2>+1</h2><ol><li><a>+2</a><li><a>+4</a><li><a>+3</a><li>+2</ol><p>+5</p><p>+7</p><p>+300</p><p>+3</p><p>+110</p></article>
 <article><h1>+4</h1><p>+3</p><p>+4</p><p>+6</p><p><a>+1</a></p><p>+16</p><p>+13</p><p>+2</p><p>+26</p><p>+85</p></article><div>-3</div><div>-6</div>
@@ -169,6 +174,8 @@ LAYOUTS = """
 <table><tr><td><a>-2</a><td><a>-3</a></table><div>+34</div><div>+5</div><div>+48</div><div><a>-6</a></div><div>-4</div>
 <p>-3</p><p><a>-2</a></p><h1>+10</h1><p>+25</p><p>+33</p><p>+17</p><p>+80</p><p><a>-5</a></p><p><a>-7</a></p><p>-6</p>
 <div><a>-3</a></div><div><a>-12</a></div><div><a>-15</a></div><div><a>-11</a></div><div>-3</div>
+<div><a>-2</a></div><h1>+5</h1><p>+16</p><p>+19</p><h2>+4</h2><p>+22</p><div>-3</div>
+<h1>+7</h1><p>+18</p><p>+24</p><p>+12</p><div><a>-3</a></div><div>-5</div>
 <p>+45</p><p>+15</p><p>+30</p>
 <p>+20</p>
 <div class="ad">-8</div><p>+60</p><div class="ad">-5</div><p>+90</p><aside>-12</aside><p>+30</p><p>+6</p><p>+41</p><footer>-4</footer>
