@@ -8,10 +8,9 @@ then carry these scores back to their documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from walkshed import tables
 from walkshed.llm import words
-from walkshed.llm.byte_bpe import byte_bpe
+from walkshed.llm.byte_bpe import byte_bpe, split_text
 from walkshed.llm.packing import tokenizer_file
 
 #: Documents whose bitmaps are built together: at most as many as 16 bits number, or with so many links.
@@ -35,9 +34,6 @@ REMEMBERED = 4_000_000
 #: Bits of an id of the second tokenizer, and of a document's number, in a link's key.
 _ID_BITS, _DOCUMENT_BITS = 24, 16
 
-#: No token of either tokenizer reaches across a single space.
-_PART = re.compile(r"(?<=\S) (?=\S)")
-
 
 class _Pieces:
     """A sentencepiece model with the bytes of each of its pieces."""
@@ -83,14 +79,9 @@ class Aligner:
         """Align new parts, each as it stands behind a space."""
         if not parts:
             return
-        # White space at a part's edge would join the space between two parts, so these stand alone.
-        alone = [p for p in parts if p[0].isspace() or p[-1].isspace()]
-        beside = [p for p in parts if not (p[0].isspace() or p[-1].isspace())]
-        parts = beside + alone
-        texts = [" " + p for p in parts]
-        raw = "".join(texts).encode()
-        ends = np.cumsum([len(t.encode()) for t in texts])
-        ids_a = np.concatenate([self.a.encode(t) for t in ("".join(texts[: len(beside)]), *texts[len(beside) :])])
+        parts, ids_a = self.a.encode_parts(parts)
+        raw = "".join(f" {p}" for p in parts).encode()
+        ends = np.cumsum([len(p.encode()) + 1 for p in parts])
         ids_a = ids_a.astype(np.int64)
         lists = self.b.encode(parts)
         ids_b = np.fromiter(chain.from_iterable(lists), np.int64)
@@ -141,10 +132,10 @@ class Aligner:
 
         A text that is null, empty, or not what its tokens of b spell has none of them.
         """
-        parts = [_PART.split(t) if t else [] for t in texts]
+        parts = [split_text(t) for t in texts]
         if self.size > REMEMBERED:
             self.forget()
-        self.add(sorted(set().union(*parts) - self.known.keys()))
+        self.add(list(set().union(*parts) - self.known.keys()))
         sizes = np.array([len(p) for p in parts])
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, sizes.sum())
         owner = np.repeat(np.arange(len(texts)), sizes)
@@ -253,39 +244,61 @@ def _aligned(path_a: str, path_b: str) -> Callable[[Iterator[pa.RecordBatch]], I
     return align
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the scores that bitmaps bring to each document. Rows come in order of chunk."""
-    chunk, sums = None, np.zeros((2, CHUNK_DOCUMENTS), np.int64)
+class _Sums:
+    """Adds up, for the documents of a chunk, the scores of the pairs whose bitmaps hold them."""
+
+    def __init__(self, chunk: int):
+        self.chunk = chunk
+        self.scores: list[np.ndarray] = []
+        self.known = np.zeros((3, 0), np.int64)
+        self.sums = np.zeros((2, CHUNK_DOCUMENTS), np.int64)
 
-    def finished() -> pa.RecordBatch:
-        held = np.flatnonzero(sums[1])
+    def add(self, rows: pa.RecordBatch) -> None:
+        """Take rows with the scores of pairs, or later ones with their bitmaps."""
+        bitmap = rows["holders"].is_valid()
+        given = rows.filter(pc.invert(bitmap))
+        if len(given):
+            self.scores.append(np.stack([given[c].to_numpy() for c in ("pair", "links", "best")]))
+        rows = rows.filter(bitmap)
+        if not len(rows):
+            return
+        if self.scores:
+            self.known = np.concatenate([self.known, *self.scores], axis=1)
+            self.known = self.known[:, np.argsort(self.known[0])]
+            self.scores = []
+        at = np.searchsorted(self.known[0], rows["pair"].to_numpy())
+        weight = rows["weight"].to_numpy()
+        values = self.known[2, at] * weight, self.known[1, at] * weight
+        sizes = pc.binary_length(rows["holders"]).to_numpy()
+        for i in np.flatnonzero(sizes >= DENSE * 2):
+            self.sums[:, unpack_documents(rows["holders"][i].as_py())] += [[values[0][i]], [values[1][i]]]
+        few = sizes < DENSE * 2
+        documents = np.frombuffer(b"".join(rows["holders"].filter(pa.array(few)).to_pylist()), "<u2")
+        for total, value in zip(self.sums, values, strict=True):
+            np.add.at(total, documents, np.repeat(value[few], sizes[few] // 2))
+
+    def rows(self) -> pa.RecordBatch:
+        held = np.flatnonzero(self.sums[1])
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(held), chunk)), pa.array(held.astype(np.int32)), *map(pa.array, sums[:, held])],
+            [pa.array(np.full(len(held), self.chunk)), pa.array(held.astype(np.int32)), *map(pa.array, self.sums[:, held])],
             ["chunk", "place", "n_best", "count_sum"],
         )
 
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of all documents; rows come in order of chunk, scores before bitmaps."""
+    sums = None
     for batch in batches:
         chunks = batch["chunk"].to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(batch)]
-        for start, end in zip(edges, edges[1:], strict=False):
-            if start == end:
-                continue
-            if chunks[start] != chunk:
-                if chunk is not None:
-                    yield finished()
-                chunk = int(chunks[start])
-                sums[:] = 0
-            part = batch.slice(start, end - start)
-            dense = pc.greater_equal(pc.binary_length(part["holders"]), DENSE * 2)
-            for row in part.filter(dense).to_pylist():
-                sums[:, unpack_documents(row["holders"])] += [[row["best"]], [row["score"]]]
-            few = part.filter(pc.invert(dense))
-            documents = np.frombuffer(b"".join(few["holders"].to_pylist()), "<u2")
-            sizes = pc.binary_length(few["holders"]).to_numpy() // 2
-            for total, name in zip(sums, ("best", "score"), strict=True):
-                np.add.at(total, documents, np.repeat(few[name].to_numpy(), sizes))
-    if chunk is not None:
-        yield finished()
+        edges = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(batch)] if len(batch) else []
+        for start, end in pairwise(edges):
+            if sums is None or sums.chunk != chunks[start]:
+                if sums is not None:
+                    yield sums.rows()
+                sums = _Sums(int(chunks[start]))
+            sums.add(batch.slice(start, end - start))
+    if sums is not None:
+        yield sums.rows()
 
 
 def link_tokens(
@@ -316,7 +329,7 @@ def link_tokens(
     )
     shown = F.when(F.col("pair").isNull(), F.col("groups") if groups is None else groups)
     staged = tables.cut_lineage(found.withColumn("groups", shown))
-    weight = F.when(F.col("plane") < 2, F.lit(1)).otherwise(F.expr("shiftleft(1L, plane - 1)"))
+    weight = F.when(F.col("plane") < 2, F.lit(1).cast("long")).otherwise(F.expr("shiftleft(1L, plane - 1)"))
     bitmaps = staged.where("pair is not null").select("chunk", "pair", "plane", weight.alias("weight"), "n", "holders")
 
     counts = bitmaps.groupBy("pair").agg(
@@ -328,15 +341,16 @@ def link_tokens(
         counts.select("pair", F.shiftright("pair", _ID_BITS).alias("token_a"), token_b.alias("token_b"), "documents", "links")
     )
     most = pairs.groupBy("token_b").agg(F.max("links").alias("most"))
-    scores = pairs.join(most, "token_b").select("pair", "links", (F.col("links") == F.col("most")).alias("is_best"))
-    scored = bitmaps.join(scores, "pair").select(
-        "chunk",
-        "holders",
-        F.when(F.col("is_best"), F.col("weight")).otherwise(0).alias("best"),
-        (F.col("links") * F.col("weight")).alias("score"),
+    is_best = (F.col("links") == F.col("most")).cast("long")
+    scores = pairs.join(most, "token_b").select("pair", "links", is_best.alias("best"))
+    # Only ids travel to the scores and back; bitmaps go straight to the task that sums up their chunk.
+    scored = bitmaps.where("plane = 0").select("chunk", "pair").join(scores, "pair")
+    rows = bitmaps.drop("plane", "n").unionByName(scored, allowMissingColumns=True)
+    sums = (
+        rows.repartition("chunk")
+        .sortWithinPartitions("chunk", F.col("holders").isNotNull())
+        .mapInArrow(_summed, "chunk long, place int, n_best long, count_sum long")
     )
-    sums = scored.repartition("chunk").sortWithinPartitions("chunk")
-    sums = sums.mapInArrow(_summed, "chunk long, place int, n_best long, count_sum long")
     documents = (
         staged.where("pair is null")
         .join(sums, ["chunk", "place"], "left")

@@ -9,6 +9,8 @@ from itertools import chain, pairwise
 
 import numpy as np
 
+from walkshed.llm.byte_bpe import byte_bpe, is_byte_level, split_text
+
 #: Characters of words whose ids are remembered, at most.
 REMEMBERED = 8_000_000
 
@@ -52,7 +54,46 @@ class Encoder:
         return [first + b"".join(map(self.known.__getitem__, p[1:])) for first, p in zip(firsts, parts, strict=True)]
 
 
+class ByteEncoder:
+    """Encodes texts with a byte-level BPE: each distinct part once, and all new parts as one text."""
+
+    def __init__(self, path: str, plain: bool):
+        self.tokenizer = byte_bpe(path)
+        self.whole = Encoder(path, plain)
+        self.special = [] if plain else self.tokenizer.special
+        self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def _learn(self, parts: list[str]) -> None:
+        if not parts:
+            return
+        parts, ids = self.tokenizer.encode_parts(parts)
+        ends = np.cumsum([len(p.encode()) + 1 for p in parts])
+        cuts = np.searchsorted(np.cumsum(self.tokenizer.sizes[ids]), ends) + 1
+        data = ids.astype("<u4").tobytes()
+        self.known.update(zip(parts, (data[a:b] for a, b in pairwise([0, *(cuts * 4).tolist()])), strict=True))
+        self.size += sum(map(len, parts))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers; null has none."""
+        special = [i for i, t in enumerate(texts) if t and any(s in t for s in self.special)]
+        parts = [split_text(t) for t in texts]
+        for i in special:
+            parts[i] = []
+        later = set().union(*(p[1:] for p in parts))
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
+        self._learn(list(later - self.known.keys()))
+        found = [
+            b"".join((self.tokenizer.encode(p[0]).astype("<u4").tobytes(), *map(self.known.__getitem__, p[1:]))) if p else b""
+            for p in parts
+        ]
+        for i, ids in zip(special, self.whole.encode([texts[i] for i in special]), strict=True):
+            found[i] = ids
+        return found
+
+
 @lru_cache(maxsize=2)
-def encoder(path: str, plain: bool = False) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder | ByteEncoder:
     """The encoder of a tokenizer file, one per process."""
-    return Encoder(path, plain)
+    return ByteEncoder(path, plain) if is_byte_level(path) else Encoder(path, plain)
