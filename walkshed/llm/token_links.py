@@ -25,7 +25,7 @@ from walkshed.llm.byte_bpe import byte_bpe, split_text
 from walkshed.llm.packing import tokenizer_file
 
 #: Documents whose bitmaps are built together: at most as many as 16 bits number, or with so many links.
-CHUNK_DOCUMENTS, CHUNK_LINKS = 1 << 16, 12_000_000
+CHUNK_DOCUMENTS, CHUNK_LINKS = 1 << 16, 6_000_000
 #: From so many documents on, a bitmap has one bit per document; below, it lists them in 16 bits each.
 DENSE = CHUNK_DOCUMENTS // 16
 #: Characters of text parts whose alignment is remembered, at most.
