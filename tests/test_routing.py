@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from walkshed.operators import routing as R
+from walkshed.operators.overlay import Overlay
 from walkshed.plans import network
 
 NODES = "id long, lon double, lat double"
@@ -73,7 +74,7 @@ def test_shortest_paths_equal_dijkstra(spark):
     tdf = spark.createDataFrame(trips, "origin long, target long")
     keep = tdf.select(F.col("origin").alias("node_id")).unionByName(tdf.select(F.col("target").alias("node_id")))
     ce = net.compact(keep)
-    got = {(r.origin, r.target): r for r in R.shortest_to_targets(ce, tdf, with_path=True).collect()}
+    got = {(r.origin, r.target): r for r in R.shortest_to_targets(ce, net.net_nodes, tdf, with_path=True).collect()}
     for o, t in trips:
         want = dijkstra(edges, o).get(t)
         if want is None:
@@ -86,6 +87,43 @@ def test_shortest_paths_equal_dijkstra(spark):
         assert sum(lengths[(a, b)] for a, b in zip(r.path, r.path[1:])) == pytest.approx(want, abs=1e-6)
 
 
+def one_way_town(seed, n=14):
+    """Junctions on a jittered grid. Some streets are one-way, some have no length, some are missing."""
+    rnd = random.Random(seed)
+    places = [(i * n + j, 179.97 + 0.002 * j + rnd.uniform(0, 1e-3), 0.002 * i) for i in range(n) for j in range(n)]
+    edges = {}
+    for a in range(n * n):
+        for b in ([a + 1] if a % n < n - 1 else []) + ([a + n] if a < n * (n - 1) else []):
+            for ends in ((a, b), (b, a)):
+                if rnd.random() < 0.8:
+                    edges[ends] = 0.0 if rnd.random() < 0.05 else rnd.uniform(10, 90)
+    return places, edges
+
+
+@pytest.mark.parametrize("cell_nodes", [15, 60, 10_000])
+def test_cells_do_not_change_paths(spark, cell_nodes):
+    places, streets = one_way_town(cell_nodes)
+    edges = [(a, b, w, w, w / 2, [10_000 + 1000 * a + b] if a % 3 else []) for (a, b), w in streets.items()]
+    edges = spark.createDataFrame(edges, "src long, dst long, cost double, length_m double, duration_s double, via array<long>")
+    rnd = random.Random(2)
+    trips = [(rnd.randrange(196), t) for t in (0, 100, 195) for _ in range(25)] + [(100, 100)]
+    overlay = Overlay(edges, spark.createDataFrame(places, "node_id long, lon double, lat double"),
+                      spark.createDataFrame(trips * 2, "origin long, target long"), cell_nodes)
+    assert overlay.cell_of.count() == 196
+    assert overlay.cell_of.groupBy("cell").count().agg(F.max("count")).first()[0] <= cell_nodes
+    found = {(r.origin, r.target): r for r in overlay.search(with_path=True).collect()}
+    plain = {(r.origin, r.target): r.length_m for r in overlay.search().collect()}
+    want = {(o, t): dijkstra([(a, b, w) for (a, b), w in streets.items()], o).get(t) for o, t in trips}
+    assert set(found) == set(plain) == {trip for trip, length in want.items() if length is not None}
+    for trip, row in found.items():
+        assert row.length_m == pytest.approx(want[trip], abs=1e-6) == plain[trip] == 2 * row.duration_s
+        stops = [x for x in row.path if x < 10_000]
+        assert (stops[0], stops[-1]) == trip
+        assert sum(streets[step] for step in zip(stops, stops[1:])) == pytest.approx(want[trip], abs=1e-6)
+        inside = [x for a, b in zip(stops, stops[1:]) for x in (([10_000 + 1000 * a + b] if a % 3 else []) + [b])]
+        assert row.path == [trip[0], *inside]
+
+
 def test_components_label_by_smallest_id(spark):
     nodes, ways = grid(spark)
     net = network.Network(spark, nodes, ways, "pedestrian")

@@ -9,11 +9,7 @@
   number of junctions on a path.
 * ``components`` labels connected parts of the network.
 * ``nearest_source`` finds the cheapest of many places for every node at once.
-* ``shortest_to_targets`` finds, for each target, the cost from every
-  origin that needs it, by a frontier search backwards from the targets:
-  each round joins the labels that improved to the edges into them and
-  keeps the best label per (target, node). Labels that cannot beat the
-  target's worst known origin cost are pruned. Every round is checkpointed.
+* ``shortest_to_targets`` finds the cheapest way of each trip by steps that cross whole cells of the map.
 """
 
 from __future__ import annotations
@@ -25,6 +21,7 @@ from pyspark.sql import functions as F
 
 from walkshed.functions import geometry as G
 from walkshed.operators.components import components as connected_components
+from walkshed.operators.overlay import Overlay
 from walkshed.operators.spatial import point_spacing
 from walkshed.tables import cut_lineage
 
@@ -350,66 +347,12 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return best.select("node", "label.*")
 
 
-def shortest_to_targets(edges: DataFrame, trips: DataFrame, with_path: bool = False) -> DataFrame:
+def shortest_to_targets(edges: DataFrame, places: DataFrame, trips: DataFrame, with_path: bool = False) -> DataFrame:
     """Least-cost paths from origin nodes to target nodes.
 
-    ``edges``: ``src, dst, cost, length_m, duration_s`` (and ``via`` when
-    paths are wanted). ``trips``: distinct ``origin, target`` node pairs.
-    Returns ``origin, target, cost, length_m, duration_s`` (plus ``path``,
-    node ids from origin to target with chain nodes expanded) for pairs with
-    a path; a pair of equal nodes costs 0.
-
-    Labels ``(target, node, cost, ...)`` grow backwards from each target over
-    the edges into labelled nodes. Only labels that improved in the last
-    round are relaxed. Once every origin of a target is labelled, the largest
-    origin cost bounds that target's search: a label above it cannot lie on
-    any origin's shortest path and is dropped.
+    ``edges``: ``src, dst, cost, length_m, duration_s, via``. ``places``: ``node_id, lon, lat`` of their
+    ends. ``trips``: ``origin, target`` node pairs.
+    Returns ``origin, target, cost, length_m, duration_s`` (plus ``path``, node ids from origin to
+    target with chain nodes expanded) for pairs with a path; a pair of equal nodes costs 0.
     """
-    trips = cut_lineage(trips.select("origin", "target").distinct())
-    n_orig = trips.groupBy("target").agg(F.count(F.lit(1)).alias("_norig"))
-    e = two_hop(edges.select(
-        "src", "dst", "cost", "length_m", "duration_s",
-        *(["via"] if with_path else []),
-    ), with_path)
-    init = trips.select("target").distinct().select(
-        "target", F.col("target").alias("node"),
-        F.lit(0.0).alias("cost"), F.lit(0.0).alias("length_m"), F.lit(0.0).alias("duration_s"),
-        *([F.array("target").alias("path")] if with_path else []),
-    )
-    best = cut_lineage(init)
-    frontier = best
-    while True:
-        cand = frontier.alias("f").join(e.alias("e"), F.col("f.node") == F.col("e.dst")).select(
-            F.col("f.target").alias("target"),
-            F.col("e.src").alias("node"),
-            (F.col("f.cost") + F.col("e.cost")).alias("cost"),
-            (F.col("f.length_m") + F.col("e.length_m")).alias("length_m"),
-            (F.col("f.duration_s") + F.col("e.duration_s")).alias("duration_s"),
-            *([F.concat(F.array(F.col("e.src")), F.col("e.via"), F.col("f.path")).alias("path")] if with_path else []),
-        )
-        value_cols = ["cost", "length_m", "duration_s", *(["path"] if with_path else [])]
-        cand = cand.groupBy("target", "node").agg(
-            F.min(F.struct(*value_cols)).alias("_c")
-        ).select("target", "node", *[F.col(f"_c.{c}").alias(c) for c in value_cols])
-        # Bound per target: the worst origin cost, once every origin has a label.
-        reached = best.join(trips.withColumnRenamed("origin", "node"), ["target", "node"], "left_semi")
-        bound = reached.groupBy("target").agg(F.count(F.lit(1)).alias("_n"), F.max("cost").alias("_ub")).join(
-            n_orig, "target"
-        ).filter(F.col("_n") == F.col("_norig")).select("target", "_ub")
-        cand = cand.join(bound, "target", "left").filter(F.col("_ub").isNull() | (F.col("cost") <= F.col("_ub"))).drop("_ub")
-        # One stage per round: the merged labels, flagged where this round improved them.
-        merged = best.drop("_new").alias("b").join(cand.alias("c"), ["target", "node"], "full")
-        better = F.col("c.cost").isNotNull() & (F.col("b.cost").isNull() | (F.col("c.cost") < F.col("b.cost")))
-        best = cut_lineage(merged.select(
-            "target", "node",
-            *[F.when(better, F.col(f"c.{v}")).otherwise(F.col(f"b.{v}")).alias(v) for v in value_cols],
-            better.alias("_new"),
-        ))
-        frontier = best.filter("_new").drop("_new")
-        if frontier.isEmpty():
-            break
-    best = best.drop("_new")
-    res = trips.join(
-        best.withColumnRenamed("node", "origin"), ["origin", "target"]
-    )
-    return res.select("origin", "target", "cost", "length_m", "duration_s", *(["path"] if with_path else []))
+    return Overlay(edges, places, trips).search(with_path)

@@ -180,7 +180,7 @@ def route_trips(
     """
     edges, joined = space or search_space(net, trips)
     own = trips.select(F.col("home_node").alias("origin"), F.col("store_node").alias("target"))
-    sp = R.shortest_to_targets(edges, joined.join(own, ["origin", "target"], "left_semi"), with_path=with_path)
+    sp = R.shortest_to_targets(edges, net.net_nodes, joined.join(own, ["origin", "target"], "left_semi"), with_path)
     res = trips.join(
         sp.withColumnRenamed("origin", "home_node").withColumnRenamed("target", "store_node"),
         ["home_node", "store_node"], "left",
