@@ -1,5 +1,6 @@
 import struct
 
+import pytest
 
 from walkshed.sources import dumps
 
@@ -57,3 +58,19 @@ def test_study_area_polygon_exact(spark):
     assert [[(p.x, p.y) for p in r] for r in rows[0].wkb_geometry[0]] == [ring, hole]
     assert rows[0].name == "Süd 'West'" and rows[0].id == 42
     assert rows[1].name is None and rows[1].id is None
+
+
+def test_quoted_table_names(spark):
+    # Made-up dump lines.
+    values = "(wkb_geometry, osm_id, name) VALUES ('" + ewkb_point(1.5, 2.5) + "', 9, 'Solo');"
+    names = ["stores", "public.stores", '"stores"', '"public"."stores"', 'public."stores"']
+    lines = [("a.sql", i, f"INSERT INTO {name} {values}") for i, name in enumerate(names)]
+    rows = dumps.parse_inserts(spark.createDataFrame(lines, "file string, line_no int, text string")).collect()
+    assert len(rows) == len(names) and {r.layer for r in rows} == {"stores"}
+    assert all(r.fields["osm_id"] == "9" for r in rows)
+
+
+def test_unreadable_inserts_are_not_passed_over(spark):
+    lines = [("a.sql", 7, "INSERT INTO stores SELECT * FROM others;")]
+    with pytest.raises(Exception, match="line 7 of a.sql"):
+        dumps.parse_inserts(spark.createDataFrame(lines, "file string, line_no int, text string")).collect()

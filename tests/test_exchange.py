@@ -103,6 +103,8 @@ def test_apply_costs_latest_wins_and_null_overwrites(spark):
     assert X.apply_costs(base, latest).count() == 5
     empty = latest.limit(0)
     assert sorted(X.apply_costs(base, empty).collect()) == sorted(base.collect())
+    with pytest.raises(Exception, match="more than one cost update for id"):
+        X.apply_costs(base, latest.union(latest)).collect()
 
 
 def test_text_after_json_does_not_parse(spark):

@@ -64,6 +64,31 @@ def test_stream_reads_a_table_of_many_files(spark, data_root, scratch):
     assert rows(s) == rows(router.apply_cost_updates(spark, d, posixpath.join(scratch, "b")))
 
 
+def test_a_batch_writes_only_what_it_changes(spark, scratch):
+    table = posixpath.join(scratch, "replies")
+    os.makedirs(table)
+    base = spark.createDataFrame([(i, 1, None, None, None, None) for i in range(20)], ", ".join(
+        f"{c} {'long' if i < 2 else 'double'}" for i, c in enumerate(COLS)))
+
+    def arrive(number, ids, km, hour):
+        # Made-up replies of a routing service.
+        body = '{"trip": {"legs": [{"summary": {"length": %s, "time": 60}}]}}' % km
+        replies = [(100 * number + i, "route", "pedestrian", [i], 200, body, f"2026-01-01 {hour:02}:00:00") for i in ids]
+        spark.createDataFrame(replies, "request_id long, kind string, costing string, ids array<long>, status int, body string, at string") \
+            .selectExpr("* except (at)", "to_timestamp(at) AS received_at").coalesce(1).write.mode("append").parquet(table)
+        found = route_updates.run(spark, table, base, posixpath.join(scratch, "out"))
+        return {r["osm_id"]: r["nearest_super_walk_distance"] for r in found.collect()}
+
+    assert arrive(1, range(10), 1.0, 9) == {i: 1.0 if i < 10 else None for i in range(20)}
+    # The reply for 3 is newer; that for 4, which comes later still, was sent before the first.
+    assert arrive(2, [3], 2.0, 10)[3] == 2.0
+    found = arrive(3, [4], 5.0, 8)
+    assert found == {i: None if i > 9 else 2.0 if i == 3 else 1.0 for i in range(20)}
+    changes = spark.read.parquet(posixpath.join(scratch, "out", route_updates.CHANGES))
+    sizes = {r["batch"]: r["count"] for r in changes.groupBy("batch").count().collect()}
+    assert sorted(sizes.values()) == [1, 1, 10]
+
+
 def test_chunked_commits_give_the_same_table(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.001")
     start = enrich.start_buildings(spark, d)

@@ -181,21 +181,30 @@ def test_access_rules(spark):
     assert got == {(3, 4), (4, 3)}
 
 
-def test_snap_equals_brute_force(spark):
+def great_circle(lon1, lat1, lon2, lat2):
+    a, b = math.radians(lat1), math.radians(lat2)
+    h = math.sin((b - a) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+    return 6371008.8 * 2 * math.asin(math.sqrt(h))
+
+
+def wrapped(lon):
+    return (lon + 180) % 360 - 180
+
+
+@pytest.mark.parametrize("lon, lat, width, height", [
+    (-122.8, 44.6, 0.2, 0.2),
+    (179.95, -16.6, 0.1, 0.1),  # across the date line
+    (0.0, 89.9, 360, 0.1),  # around a pole
+    (-180.0, -90.0, 360, 180),  # all over the globe
+])
+def test_snap_equals_brute_force(spark, lon, lat, width, height):
     rnd = random.Random(5)
-    net = spark.createDataFrame(
-        [(i, -122.8 + rnd.uniform(0, 0.2), 44.6 + rnd.uniform(0, 0.2)) for i in range(200)], "node_id long, lon double, lat double"
-    )
-    pts = [(k, -122.85 + rnd.uniform(0, 0.3), 44.55 + rnd.uniform(0, 0.3)) for k in range(60)]
+    nodes = [(i, wrapped(lon + rnd.uniform(0, width)), lat + rnd.uniform(0, height)) for i in range(200)]
+    pts = [(k, wrapped(lon + rnd.uniform(0, width)), lat + rnd.uniform(0, height)) for k in range(60)]
+    net = spark.createDataFrame(nodes, "node_id long, lon double, lat double")
     got = {r.k: r for r in R.snap(spark.createDataFrame(pts, "k long, lon double, lat double"), net, ["k"]).collect()}
-    nodes = net.collect()
-    for k, lon, lat in pts:
-        best = min(
-            (6371008.8 * 2 * math.asin(math.sqrt(
-                math.sin(math.radians(n.lat - lat) / 2) ** 2
-                + math.cos(math.radians(lat)) * math.cos(math.radians(n.lat)) * math.sin(math.radians(n.lon - lon) / 2) ** 2)),
-             n.node_id)
-            for n in nodes
-        )
-        assert got[k].node_id == best[1]
-        assert got[k].access_m == pytest.approx(best[0], rel=1e-9)
+    assert len(got) == len(pts)
+    for k, x, y in pts:
+        distance, node = min((great_circle(x, y, a, b), i) for i, a, b in nodes)
+        assert got[k].node_id == node
+        assert got[k].access_m == pytest.approx(distance, rel=1e-9)

@@ -298,22 +298,11 @@ def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, radius:
     return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
-def lonlat_search_box(lon: Column, lat: Column, radius_m: Column | float) -> Column:
-    """Lon/lat box holding every position within ``radius_m`` great-circle metres.
-
-    Uses the bounding coordinates of a spherical cap: the latitude reach is the
-    angular radius; the longitude reach is ``asin(sin(r) / cos(lat))``, or all
-    longitudes when the cap covers a pole.
-    """
-    ang = (radius_m if isinstance(radius_m, Column) else F.lit(float(radius_m))) / F.lit(EARTH_RADIUS_M)
-    lat_r = F.radians(lat)
-    ratio = F.sin(ang) / F.cos(lat_r)
-    dlon = F.when(
-        (ratio < 1) & (lat_r + ang < F.lit(math.pi / 2)) & (lat_r - ang > F.lit(-math.pi / 2)),
-        F.degrees(F.asin(ratio)),
-    ).otherwise(F.lit(180.0))
-    dlat = F.degrees(ang)
+def on_sphere(lon: Column, lat: Column, radius: float = EARTH_RADIUS_M) -> Column:
+    """A lon/lat position as a point in space, in metres from the centre of the earth."""
+    lam, phi = F.radians(lon), F.radians(lat)
     return F.struct(
-        (lon - dlon).alias("minlon"), (lat - dlat).alias("minlat"),
-        (lon + dlon).alias("maxlon"), (lat + dlat).alias("maxlat"),
+        (radius * F.cos(phi) * F.cos(lam)).alias("x"),
+        (radius * F.cos(phi) * F.sin(lam)).alias("y"),
+        (radius * F.sin(phi)).alias("z"),
     )

@@ -291,17 +291,15 @@ def apply_costs(base: DataFrame, latest: DataFrame) -> DataFrame:
     """Overwrite cost columns of every base row whose ``osm_id`` has an update.
 
     A matched NULL overwrites; unknown ids are ignored; rows without an
-    update keep their values. No row is added or removed. ``latest`` must
-    hold at most one row per (osm_id, costing).
+    update keep their values. No row is added or removed. Two updates for one
+    (osm_id, costing) stop the job.
     """
     out = base
+    twice = F.raise_error(F.concat(F.lit("more than one cost update for id "), F.col("osm_id")))
     for costing, (dist_col, dur_col) in PROFILE_COLUMNS.items():
-        u = latest.filter(F.col("costing") == costing).select(
-            "osm_id",
-            F.lit(True).alias("_hit"),
-            F.col("distance").alias("_dist"),
-            F.col("duration").alias("_dur"),
-        )
+        u = latest.filter(F.col("costing") == costing).groupBy("osm_id").agg(
+            F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_dist"), F.max("duration").alias("_dur")
+        ).select("osm_id", F.when(F.col("_n") > 1, twice).otherwise(F.lit(True)).alias("_hit"), "_dist", "_dur")
         out = out.join(u, "osm_id", "left")
         hit = F.coalesce(F.col("_hit"), F.lit(False))
         out = out.withColumns({

@@ -3,7 +3,7 @@
 * ``street_edges`` turns raw street ways into directed edges for a travel
   profile, with great-circle lengths and travel times.
 * ``snap`` attaches positions to their nearest network node by an exact,
-  expanding search over lon/lat cells.
+  expanding search over cubes in space.
 * ``compact_edges`` merges chains of plain shape points into single edges, which
   keeps the hop count (and so the number of search rounds) down to the
   number of junctions on a path.
@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -224,54 +225,44 @@ def snap(points: DataFrame, net: DataFrame, key: list[str], start_radius_m: floa
     lat``. Returns ``key, lon, lat, node_id, access_m`` for every distinct
     point (NULL node when the network is empty); ties go to the lower node id.
 
-    The search is exact: in each round, nodes sit in lon/lat cells of the
-    radius's angular size, each point meets the cells of its spherical-cap
-    bounding box, and a point is done when its best candidate lies within
-    the radius. The radius doubles until it spans both tables.
+    The search is exact all over the globe. Positions count as points in space, on a sphere, so there
+    is no date line and no pole. In each round, nodes sit in cubes twice as wide as the radius, each
+    point meets the cubes around it, and a point is done when its best candidate lies within the
+    radius. The radius grows until it spans both tables.
     """
     pts = points.select(*key, "lon", "lat").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).distinct()
+    pts = cut_lineage(pts)
     nodes = net.select("node_id", F.col("lon").alias("nlon"), F.col("lat").alias("nlat"))
-    ext = nodes.agg(
-        F.count(F.lit(1)).alias("n"), F.min("nlon").alias("a"), F.max("nlon").alias("b"),
-        F.min("nlat").alias("c"), F.max("nlat").alias("d"),
-    ).first()
     out_cols = [*key, "lon", "lat", "node_id", "access_m"]
-    if ext["n"] == 0:
+    point_at, node_at = G.on_sphere(F.col("lon"), F.col("lat")), G.on_sphere(F.col("nlon"), F.col("nlat"))
+    both = pts.select(point_at.alias("at")).union(nodes.select(node_at.alias("at")))
+    axes = ("x", "y", "z")
+    sides = [F.max(f"at.{c}") - F.min(f"at.{c}") for c in axes]
+    counts = nodes.agg(F.count(F.lit(1))).first()[0], pts.agg(F.count(F.lit(1))).first()[0]
+    if not all(counts):
         return pts.select(*key, "lon", "lat", F.lit(None).cast("long").alias("node_id"),
                           F.lit(None).cast("double").alias("access_m"))
-    pe = pts.agg(F.min("lon").alias("a"), F.max("lon").alias("b"), F.min("lat").alias("c"), F.max("lat").alias("d")).first()
-    if pe["a"] is None:
-        return pts.select(*out_cols) if "node_id" in pts.columns else pts.select(
-            *key, "lon", "lat", F.lit(None).cast("long").alias("node_id"), F.lit(None).cast("double").alias("access_m"))
-    lo_lon, hi_lon = min(ext["a"], pe["a"]), max(ext["b"], pe["b"])
-    lo_lat, hi_lat = min(ext["c"], pe["c"]), max(ext["d"], pe["d"])
-    mid = math.radians((lo_lat + hi_lat) / 2)
-    span = G.EARTH_RADIUS_M * math.radians(math.hypot((hi_lon - lo_lon) * math.cos(mid), hi_lat - lo_lat)) * 1.01 + 1.0
+    # No two positions lie farther apart than the corners of the box around all of them.
+    chord = min(math.hypot(*both.agg(*sides).first()) / (2 * G.EARTH_RADIUS_M), 1.0)
+    span = 2 * G.EARTH_RADIUS_M * math.asin(chord) + 1.0
     if start_radius_m is None:
-        # Cells of one degree by one degree shrink towards the poles; their mean side does by half as much.
-        side = math.radians(1) * G.EARTH_RADIUS_M * math.sqrt(max(math.cos(mid), 0.01))
-        start_radius_m = max(point_spacing(nodes, F.col("nlon"), F.col("nlat"), span / side) * side, 10.0)
+        degree = math.radians(1) * G.EARTH_RADIUS_M
+        across = F.col("nlon") * F.cos(F.radians("nlat"))
+        start_radius_m = max(point_spacing(nodes, across, F.col("nlat"), span / degree) * degree, 10.0)
     r = float(start_radius_m)
-    pending = cut_lineage(pts)
+    pending = pts
     found = []
     while True:
-        last = r >= span or r >= math.pi * G.EARTH_RADIUS_M
-        size = math.degrees(r / G.EARTH_RADIUS_M)
-        box = G.lonlat_search_box(F.col("lon"), F.col("lat"), r)
-        cells = pending.withColumn("_b", box).withColumn(
-            "cell_x", F.explode(F.sequence(F.floor(F.col("_b.minlon") / size).cast("long"),
-                                           F.floor(F.col("_b.maxlon") / size).cast("long")))
-        ).withColumn(
-            "cell_y", F.explode(F.sequence(F.floor(F.col("_b.minlat") / size).cast("long"),
-                                           F.floor(F.col("_b.maxlat") / size).cast("long")))
-        ).drop("_b")
-        cand = cells.join(
-            nodes.withColumns({
-                "cell_x": F.floor(F.col("nlon") / size).cast("long"),
-                "cell_y": F.floor(F.col("nlat") / size).cast("long"),
-            }),
-            ["cell_x", "cell_y"],
-        ).withColumn("d", G.haversine_m(F.col("lon"), F.col("lat"), F.col("nlon"), F.col("nlat")))
+        last = r >= span
+        cubes = pending.withColumn("at", point_at)
+        standing = nodes.withColumn("at", node_at)
+        for c in axes:
+            place = F.col(f"at.{c}")
+            around = F.sequence(*(F.floor((place + d) / (2 * r)).cast("long") for d in (-r, r)))
+            cubes = cubes.withColumn(f"cube_{c}", F.explode(around))
+            standing = standing.withColumn(f"cube_{c}", F.floor(place / (2 * r)).cast("long"))
+        cand = cubes.drop("at").join(standing.drop("at"), [f"cube_{c}" for c in axes]).withColumn(
+            "d", G.haversine_m(F.col("lon"), F.col("lat"), F.col("nlon"), F.col("nlat")))
         best = cand.groupBy(*key, "lon", "lat").agg(F.min(F.struct("d", "node_id")).alias("_m")).select(
             *key, "lon", "lat", F.col("_m.node_id").alias("node_id"), F.col("_m.d").alias("access_m")
         )
@@ -284,11 +275,9 @@ def snap(points: DataFrame, net: DataFrame, key: list[str], start_radius_m: floa
         pending = cut_lineage(pending.join(best.select(*key, "lon", "lat"), [*key, "lon", "lat"], "left_anti"))
         if pending.isEmpty():
             break
-        r *= 2.0
-    res = found[0]
-    for f in found[1:]:
-        res = res.unionByName(f)
-    return res.select(*out_cols)
+        # The few points left after some rounds lie far from any node.
+        r *= 2.0 if len(found) < 3 else 4.0
+    return reduce(DataFrame.unionByName, found).select(*out_cols)
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ they were.
 from __future__ import annotations
 
 import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ REGION_BOXES = {
 }
 
 
+def region_folder(region: str) -> str:
+    """The folder of a region; marks that mean something in a path are written as their codes."""
+    return "region=" + re.sub(r"[^\w .-]", lambda m: f"%{ord(m[0]):02X}" if ord(m[0]) < 128 else m[0], region)
+
+
 def write_region(df: DataFrame, path: str, region: str, mode: str) -> None:
     """Write ``df`` as the partition ``region`` of a table, also if it has no rows.
 
@@ -36,7 +42,7 @@ def write_region(df: DataFrame, path: str, region: str, mode: str) -> None:
         df.limit(0).withColumn("region", F.lit(region)).write.partitionBy("region").mode("overwrite").parquet(path)
     elif mode != "append":
         raise ValueError(f"mode must be 'create' or 'append', not {mode!r}")
-    df.write.mode("overwrite").parquet(posixpath.join(path, f"region={region}"))
+    df.write.mode("overwrite").parquet(posixpath.join(path, region_folder(region)))
 
 
 def import_extract(ex: osm.Extract, box: osm.Box, region: str, out: str, mode: str = "create") -> dict[str, str]:

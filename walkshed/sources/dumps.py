@@ -25,7 +25,7 @@ from walkshed.functions import geometry as G
 _LITERAL = r"('[^']*(?:''[^']*)*'|NULL|[-+]?[0-9][0-9.eE+-]*)"
 # Column names of an INSERT: bare or double-quoted identifiers.
 _IDENT = r'("[^"]+"|[A-Za-z_][A-Za-z0-9_:]*)'
-_INSERT = r"^\s*INSERT\s+INTO\s+(?:\w+\.)?(\w+)\s*\((.*?)\)\s*VALUES\s*\((.*)\)\s*;\s*$"
+_INSERT = r"""^\s*INSERT\s+INTO\s+(?:(?:\w+|"[^"]+")\.)?(\w+|"[^"]+")\s*\((.*?)\)\s*VALUES\s*\((.*)\)\s*;\s*$"""
 
 # EWKB flag set on the geometry type when an SRID follows.
 _EWKB_SRID_FLAG = 0x20000000
@@ -36,8 +36,11 @@ def parse_inserts(lines: DataFrame) -> DataFrame:
 
     ``fields`` maps each column name (quotes removed, ``:`` written ``_``) to
     its raw literal text. Lines that are not ``INSERT`` statements are dropped.
+    An ``INSERT`` that can't be read stops the job, so that no row is lost unseen.
     """
-    ins = lines.filter(F.col("text").rlike(_INSERT))
+    text = F.when(F.col("text").rlike(_INSERT), F.col("text")).otherwise(
+        F.raise_error(F.concat(F.lit("cannot read the INSERT in line "), F.col("line_no"), F.lit(" of "), F.col("file"))))
+    ins = lines.filter(F.col("text").rlike(r"(?i)^\s*INSERT\s+INTO\s")).withColumn("text", text)
     names = F.transform(
         F.regexp_extract_all(F.regexp_extract("text", _INSERT, 2), F.lit(_IDENT), 1),
         lambda n: F.translate(F.regexp_replace(n, '"', ""), ":", "_"),
@@ -46,7 +49,7 @@ def parse_inserts(lines: DataFrame) -> DataFrame:
     return ins.select(
         "file",
         "line_no",
-        F.regexp_extract("text", _INSERT, 1).alias("layer"),
+        F.replace(F.regexp_extract("text", _INSERT, 1), F.lit('"'), F.lit("")).alias("layer"),
         F.map_from_arrays(names, values).alias("fields"),
     )
 

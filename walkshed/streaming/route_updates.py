@@ -1,24 +1,20 @@
 """Apply router replies to the buildings table continuously, surviving restarts.
 
-Replies are read as a Structured Streaming file source. Each micro-batch:
-
-1. parses its replies into cost updates and reduces them to the newest
-   update per (osm_id, costing) within the batch;
-2. writes that reduction as the batch's partition of the state table;
-3. writes the batch's failed replies as its partition of a side table;
-4. writes the current buildings table: the base table with, per building
-   and costing, the newest update over all state partitions.
-
-Every write replaces exactly the batch's own partition, so a batch replayed
-after a restart rewrites the same files; the stream's checkpoint records
-which files were consumed, so no reply is skipped or applied twice. Because
-the newest ``(received_at, request_id)`` wins whatever the arrival order, a
-reply that arrives after a newer one changes nothing.
+Replies are read as a Structured Streaming file source. The newest cost per (osm_id, costing) is
+kept by key in the stream's state store, so a micro-batch costs what its own replies cost, however
+many came before. Each batch writes the costs it changed as its own partition of a table of changes,
+and its failed replies as a partition of another one. The buildings table is the base table with the
+newest change of each building.
+
+A batch replayed after a restart rewrites its own partition alone; the stream's checkpoint records
+which files were consumed, so no reply is skipped or applied twice. The newest ``(received_at,
+request_id)`` wins whatever the arrival order.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from walkshed.operators import exchange as X
 from walkshed.plans.router import base_buildings
-from walkshed.tables import cut_lineage, new_output
+from walkshed.tables import materialize, new_output
 
-STATE = "state"
+CHANGES = "changes"
 FAILURES = "failures"
 BUILDINGS = "buildings"
 
@@ -44,26 +40,24 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def current_state(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The newest cost per (osm_id, costing) over all state partitions; none before the first update."""
-    st = spark.read.schema(schema).parquet(posixpath.join(root, STATE))
-    return st.groupBy("osm_id", "costing").agg(
+    """The newest cost per (osm_id, costing) over all changes; none before the first update."""
+    changes = spark.read.schema(schema).parquet(posixpath.join(root, CHANGES))
+    return changes.groupBy("osm_id", "costing").agg(
         F.max_by(F.struct("duration", "distance"), "version").alias("_v"),
         F.max("version").alias("version"),
     ).select("osm_id", "costing", "_v.duration", "_v.distance", "version")
 
 
-def make_batch_handler(base: DataFrame, root: str):
-    """The ``foreachBatch`` function applying one micro-batch of replies."""
-
-    def handle(replies: DataFrame, batch_id: int) -> None:
-        spark = replies.sparkSession
-        updates = X.latest_costs(X.cost_updates(replies))
-        _write_partition(updates, posixpath.join(root, STATE), batch_id)
-        _write_partition(X.router_failures(replies), posixpath.join(root, FAILURES), batch_id)
-        table = X.apply_costs(base, current_state(spark, root, updates.schema))
-        _write_partition(table, posixpath.join(root, BUILDINGS), batch_id)
-
-    return handle
+def _process(rows: DataFrame, root: str, name: str, mode: str) -> None:
+    """Write what each batch of a stream gives as its own partition, until no file is left."""
+    query = (
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, batch_id: _write_partition(batch, posixpath.join(root, name), batch_id))
+        .option("checkpointLocation", posixpath.join(root, f"_{name}"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 def run(
@@ -73,7 +67,7 @@ def run(
     root: str,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Process every file of the table at ``replies``; return the buildings table."""
+    """Process every new file of the table at ``replies``; write and return the buildings table."""
     schema = spark.read.parquet(replies).schema
     # A stream takes a folder or a pattern; this pattern fits the table alone, be it a file or a folder.
     table = replies.rstrip("/")
@@ -83,22 +77,11 @@ def run(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(pattern)
     )
-    base = cut_lineage(base)
-    q = (
-        stream.writeStream.foreachBatch(make_batch_handler(base, root))
-        .option("checkpointLocation", posixpath.join(root, "_stream"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return latest_buildings(spark, root)
-
-
-def latest_buildings(spark: SparkSession, root: str) -> DataFrame:
-    """The buildings table written by the most recent batch."""
-    b = spark.read.parquet(posixpath.join(root, BUILDINGS))
-    last = b.agg(F.max("batch")).first()[0]
-    return b.filter(F.col("batch") == last).drop("batch")
+    newest = X.latest_costs(X.cost_updates(stream))
+    _process(newest, root, CHANGES, "update")
+    _process(X.router_failures(stream), root, FAILURES, "append")
+    table = X.apply_costs(base, current_state(spark, root, newest.schema))
+    return materialize(table, posixpath.join(root, f"{BUILDINGS}-{uuid.uuid4().hex}"))
 
 
 def stream_route_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
