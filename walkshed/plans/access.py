@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from walkshed.functions import geometry as G
 from walkshed.operators import features as feat
-from walkshed.operators import spatial
+from walkshed.operators import layout, spatial
 from walkshed.tables import cut_lineage, materialize, new_output, scan
 
 # Threshold of a store desert, in Web Mercator units.
 DESERT_DISTANCE = 1500.0
 # Side of a heat-map cell, in Web Mercator units.
 HEATMAP_CELL = 250.0
+# West, south, east and north of the map window that is looked up, in degrees.
+MAP_WINDOW = (-122.90, 44.65, -122.70, 44.75)
 
 
 # SQL over the input tables (registered as views) stating this result:
@@ -227,3 +229,22 @@ def feature_cells(spark: SparkSession, data_dir: str, size: float = INDEX_CELL)
     ).select(F.lit("polygon").alias("layer"), "osm_id", "minx", "miny", "maxx", "maxy")
     cells = spatial.with_cells(pts.unionByName(polys), size)
     return cells.select("layer", "osm_id", "cell_x", "cell_y", "minx", "miny", "maxx", "maxy")
+
+
+def store_by_location(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write all point and polygon features as one table arranged by location."""
+    columns = ["osm_id", "name", "shop"]
+    points = scan(spark, data_dir, "map_points").select(
+        F.lit("point").alias("layer"), *columns,
+        *(F.col(f"way.{axis}").alias(f"{end}{axis}") for end in ("min", "max") for axis in ("x", "y")),
+    ).filter("minx is not null and miny is not null")
+    polygons = spatial.with_bbox(scan(spark, data_dir, "map_polygons").select(F.lit("polygon").alias("layer"), *columns, "way"))
+    layout.write_by_location(polygons.unionByName(points, allowMissingColumns=True), path)
+
+
+def features_in_window(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The features that touch a window of the map, read from a table arranged by location."""
+    path = out or new_output(spark, "features_by_location")
+    store_by_location(spark, data_dir, path)
+    window = layout.Window.of_degrees(*MAP_WINDOW, spark)
+    return layout.read_window(spark, path, window, "way").select("layer", "osm_id", "name", "shop")
