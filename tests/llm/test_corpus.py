@@ -11,7 +11,7 @@ from walkshed.llm.decontamination import benchmark_matches
 from walkshed.llm.fingerprints import compare_with_edits, fingerprint, likeness
 from walkshed.llm.licenses import license_scan
 from walkshed.llm.lines import remove_repeated_lines
-from walkshed.llm.near_duplicates import near_duplicates
+from walkshed.llm.near_duplicates import near_duplicates, parity_map
 from walkshed.llm.packing import Limits, Packer, pack_texts, tokenizer_file
 from walkshed.llm.passages import COVERS, remove_repeated_passages
 from walkshed.llm.quality import document_quality, labelled, score_quality
@@ -261,3 +261,38 @@ def test_empty_tables(spark):
     jobs = (remove_repeated_passages, near_duplicates, remove_repeated_lines, license_scan, compare_with_edits)
     assert all(job(docs).count() == 0 for job in jobs)
     assert pack_texts(docs, tokenizer_file()).count() == with_shard(docs, "doc_id", 4).count() == 0
+
+
+def test_parity_maps_bound_what_differs():
+    rng = np.random.default_rng(4)
+    for size in (0, 1, 50, 800, 5000):
+        one, other = (np.unique(rng.integers(0, 2**63, size).astype(np.uint64)) for _ in range(2))
+        other = np.union1d(other[: size // 5], one[size // 7 :])
+        bits = sum(int(x).bit_count() for x in (parity_map(one) ^ parity_map(other)).view(np.uint64))
+        assert bits <= len(np.setxor1d(one, other))
+
+
+def chains(seed, words=110):
+    """Texts whose neighbours are near copies while the ends of a chain are not."""
+    rng = random.Random(seed)
+    rows = []
+    for chain in range(8):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(words)]
+        for _ in range(12):
+            for _ in range(rng.choice([2, 4, 5, 6, 7])):
+                text[rng.randrange(words)] = f"w{rng.randrange(10**6)}"
+            rows.append((rng.randrange(10**9) + 1000, " ".join(text)))
+    return rows
+
+
+def test_near_duplicates_in_chains_equal_brute_force(spark):
+    rows = chains(3)
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in rows}
+    component = {i: i for i in sets}
+    linked = [(a, b) for a, x in sets.items() for b, y in sets.items() if 100 * len(x & y) >= 80 * len(x | y)]
+    for _ in sets:
+        for a, b in linked:
+            component[a] = component[b] = min(component[a], component[b])
+    found = near_duplicates(table(spark, rows), size=2).collect()
+    assert {r.id: r.component_id for r in found} == component
+    assert len(set(component.values())) < len(rows)

@@ -23,6 +23,9 @@ from walkshed.operators.components import components
 
 #: At a similarity of 0.8, one pair in 200,000 shares none of 40 bands of 6 bins.
 BANDS, ROWS = 40, 6
+#: Classes of shingles whose numbers a set's parity map tells odd from even, in longs of 64.
+PARITY_LONGS = 8
+
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted hashes of each text's distinct runs of ``size`` lower-cased words."""
@@ -53,6 +56,16 @@ def _band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """For each class of shingle hashes one bit: whether the set holds an odd number of them.
+
+    Two sets differ in at least as many shingles as their maps differ in bits.
+    """
+    classes = (shingles % np.uint64(64 * PARITY_LONGS)).astype(np.int64)
+    odd = np.bincount(classes, minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sketches(size: int, bands: int, rows: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,8 +79,9 @@ def _sketches(size: int, bands: int, rows: int):
                         pa.array(np.array(sums, np.uint64).view(np.int64)),
                         pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                         pa.array([_band_keys(s, bands, rows) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                        pa.array([parity_map(s) for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["id", "n_shingles", "set_a", "set_b", "keys"],
+                    ["id", "n_shingles", "set_a", "set_b", "keys", "parity"],
                 )
 
     return sketch
@@ -84,11 +98,11 @@ def _full_sets(size: int):
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose whole sets are similar enough."""
+    """Those pairs (a, b, and other columns) whose whole sets are similar enough."""
     one, other = sets.selectExpr("id a", "shingles set_a"), sets.selectExpr("id b", "shingles set_b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(one, "a").join(other, "b").where(common * 100 >= union * percent).select("a", "b")
+    return pairs.join(one, "a").join(other, "b").where(common * 100 >= union * percent).select(*pairs.columns)
 
 
 def near_duplicates(
@@ -111,7 +125,8 @@ def near_duplicates(
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     sketches = tables.cut_lineage(
         docs.mapInArrow(
-            _sketches(size, bands, rows), "id long, n_shingles long, set_a long, set_b long, keys array<long>"
+            _sketches(size, bands, rows), "id long, n_shingles long, set_a long, set_b long, keys array<long>, "
+            "parity array<long>",
         )
     )
     # Equal sets are one class, named by its smallest document.
@@ -131,18 +146,27 @@ def near_duplicates(
     links = tables.cut_lineage(_confirmed(nearest, sets, percent))
 
     # What those edges left apart in a bucket is compared across its components.
-    found = members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    first = components(links)
+    found = members.join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = found.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     found = found.join(mixed, "key").select("key", "id", "n", "component")
-    others = found.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "component")))
+    found = found.join(sketches.select("id", "parity").dropDuplicates(["id"]), "id")
+    others = found.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "component", "parity")))
+    # If the maps differ in x bits, at most (n + n_b - x) / 2 shingles are common.
+    differing = " + ".join(f"bit_count(parity[{i}] ^ parity_b[{i}])" for i in range(PARITY_LONGS))
     apart = (
-        found.join(others, "key")
+        found.join(others, ["key"])
         .where(f"component < component_b and least(n, n_b) * 100 >= greatest(n, n_b) * {percent}")
-        .selectExpr("least(id, id_b) a", "greatest(id, id_b) b")
+        .where(f"({differing}) * {100 + percent} <= (n + n_b) * {100 - percent}")
+        .selectExpr("least(id, id_b) a", "greatest(id, id_b) b", "component", "component_b")
         .distinct()
         .join(nearest, ["a", "b"], "left_anti")
     )
-    joined = components(links.union(_confirmed(apart, sets, percent)))
+    # Only components that a link joins are searched again.
+    between = _confirmed(apart, sets, percent).selectExpr("component a", "component_b b")
+    second = components(between).selectExpr("id component", "component least")
+    moved = first.join(second, "component", "left").select("id", F.coalesce("least", "component").alias("component"))
+    joined = moved.union(second)
 
     named = sketches.select("id", "n_shingles", "set_a", "set_b").dropDuplicates(["id"])
     whole = classes.select("set_a", "set_b", "class").join(joined, F.col("class") == joined["id"], "left")
