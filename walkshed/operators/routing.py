@@ -235,9 +235,9 @@ def snap(points: DataFrame, net: DataFrame, key: list[str], start_radius_m: floa
     nodes = net.select("node_id", F.col("lon").alias("nlon"), F.col("lat").alias("nlat"))
     out_cols = [*key, "lon", "lat", "node_id", "access_m"]
     point_at, node_at = G.on_sphere(F.col("lon"), F.col("lat")), G.on_sphere(F.col("nlon"), F.col("nlat"))
-    both = pts.select(point_at.alias("at")).union(nodes.select(node_at.alias("at")))
+    both = pts.select(point_at.alias("_spot")).union(nodes.select(node_at.alias("_spot")))
     axes = ("x", "y", "z")
-    sides = [F.max(f"at.{c}") - F.min(f"at.{c}") for c in axes]
+    sides = [F.max(f"_spot.{c}") - F.min(f"_spot.{c}") for c in axes]
     counts = nodes.agg(F.count(F.lit(1))).first()[0], pts.agg(F.count(F.lit(1))).first()[0]
     if not all(counts):
         return pts.select(*key, "lon", "lat", F.lit(None).cast("long").alias("node_id"),
@@ -254,14 +254,14 @@ def snap(points: DataFrame, net: DataFrame, key: list[str], start_radius_m: floa
     found = []
     while True:
         last = r >= span
-        cubes = pending.withColumn("at", point_at)
-        standing = nodes.withColumn("at", node_at)
+        cubes = pending.withColumn("_spot", point_at)
+        standing = nodes.withColumn("_spot", node_at)
         for c in axes:
-            place = F.col(f"at.{c}")
+            place = F.col(f"_spot.{c}")
             around = F.sequence(*(F.floor((place + d) / (2 * r)).cast("long") for d in (-r, r)))
-            cubes = cubes.withColumn(f"cube_{c}", F.explode(around))
-            standing = standing.withColumn(f"cube_{c}", F.floor(place / (2 * r)).cast("long"))
-        cand = cubes.drop("at").join(standing.drop("at"), [f"cube_{c}" for c in axes]).withColumn(
+            cubes = cubes.withColumn(f"_cube_{c}", F.explode(around))
+            standing = standing.withColumn(f"_cube_{c}", F.floor(place / (2 * r)).cast("long"))
+        cand = cubes.drop("_spot").join(standing.drop("_spot"), [f"_cube_{c}" for c in axes]).withColumn(
             "d", G.haversine_m(F.col("lon"), F.col("lat"), F.col("nlon"), F.col("nlat")))
         best = cand.groupBy(*key, "lon", "lat").agg(F.min(F.struct("d", "node_id")).alias("_m")).select(
             *key, "lon", "lat", F.col("_m.node_id").alias("node_id"), F.col("_m.d").alias("access_m")
