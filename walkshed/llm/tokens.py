@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -59,11 +59,16 @@ class ByteEncoder:
 
     def __init__(self, path: str, plain: bool):
         self.tokenizer = byte_bpe(path)
-        self.whole = Encoder(path, plain)
+        self.path, self.plain = path, plain
         self.special = [] if plain else self.tokenizer.special
         self.known: dict[str, bytes] = {}
         self.size = 0
 
+    @cached_property
+    def whole(self) -> Encoder:
+        """For texts with special tokens; most tasks never load it."""
+        return Encoder(self.path, self.plain)
+
     def _learn(self, parts: list[str]) -> None:
         if not parts:
             return
@@ -88,8 +93,9 @@ class ByteEncoder:
             b"".join((self.tokenizer.encode(p[0]).astype("<u4").tobytes(), *map(self.known.__getitem__, p[1:]))) if p else b""
             for p in parts
         ]
-        for i, ids in zip(special, self.whole.encode([texts[i] for i in special]), strict=True):
-            found[i] = ids
+        if special:
+            for i, ids in zip(special, self.whole.encode([texts[i] for i in special]), strict=True):
+                found[i] = ids
         return found
 
 
