@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from walkshed.llm import sharding
 from walkshed.llm.decontamination import benchmark_matches
 from walkshed.llm.fingerprints import compare_with_edits, fingerprint, likeness
 from walkshed.llm.licenses import license_scan
@@ -296,3 +297,59 @@ def test_near_duplicates_in_chains_equal_brute_force(spark):
     found = near_duplicates(table(spark, rows), size=2).collect()
     assert {r.id: r.component_id for r in found} == component
     assert len(set(component.values())) < len(rows)
+
+
+#: Columns that a caller's table may have and the jobs use themselves.
+CLASHING = ["_id", "_gone", "_part", "_row", "_rows", "_start", "_at", "label", "id", "at", "key", "line"]
+
+
+def test_columns_of_the_same_names_come_back_unchanged(spark):
+    rows = [(i, f"a line that all of these texts hold alike\nline number {i} of one text only") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in CLASHING})
+    labels = spark.createDataFrame([(0, 1), (2, 0), (3, 1)], "doc_id long, quality int")
+    for job in (remove_repeated_lines, lambda d: with_shard(d, "doc_id", 3), lambda d: score_quality(d, labelled(d, labels))):
+        found = job(docs).collect()
+        assert sorted(r.doc_id for r in found) == list(range(5))
+        assert all(r[name] == f"{name}{r.doc_id}" for r in found for name in CLASHING)
+
+
+def plain_jumps(draws, shards):
+    """The shard by a plain loop over draws from 0 to 1, one for each shard number jumped from."""
+    shard, ahead = 0, 0
+    while ahead < shards:
+        shard, ahead = ahead, int((ahead + 1) / draws[ahead])
+    return shard
+
+
+def test_shards_equal_plain_jumps_beyond_the_first_ones(spark, monkeypatch):
+    shards = 40
+    draw = (F.shiftrightunsigned(F.xxhash64("key", "at"), 33) + 1) / F.lit(float(1 << 31))
+    keys = spark.range(300).select(F.col("id").alias("key"))
+    drawn = keys.withColumn("at", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards).cast("long"))))
+    draws = {}
+    for r in drawn.select("key", "at", draw.alias("draw")).collect():
+        draws.setdefault(r.key, {})[r.at] = r.draw
+    for first in (2, 64):
+        monkeypatch.setattr(sharding, "JUMPS", first)
+        got = keys.select("key", sharding.jump_hash(F.col("key"), shards).alias("shard")).collect()
+        assert {r.key: r.shard for r in got} == {k: plain_jumps(d, shards) for k, d in draws.items()}
+
+
+def test_a_frequent_key_is_numbered_without_gaps(spark):
+    rows = spark.range(3000).select(F.lit(None).cast("long").alias("key"), F.col("id").alias("n"))
+    rows = rows.union(rows.limit(5)).withColumn("tags", F.create_map(F.lit("a"), "n"))
+    found = with_shard(rows, "key", 4, parts=16).collect()
+    assert len({r.shard for r in found}) == 1
+    assert sorted(r.slot for r in found) == list(range(3005))
+
+
+def test_fingerprints_of_rows_that_share_an_id(spark):
+    rows = [(1, "first text of all"), (2, "b text"), (2, "a text"), (2, "a text"), (3, None)]
+    found = compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    order = sorted(rows, key=lambda r: (r[0], r[1] or ""))
+    want = []
+    for (i, text), (_, after) in zip(order, order[1:] + order[:1]):
+        text, cut = text or "", len(text or "") // 4
+        want.append((i, (text[: len(text) - cut] + (after or "")[:cut]).encode()))
+    assert sorted((r.id, bytes(r.edited)) for r in found) == sorted(want)

@@ -121,7 +121,7 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["block", "own", "id", "text"])
 
     placed = docs.mapInArrow(place, "block long, own boolean, id long, text string")
-    return placed.repartition(blocks, "block").sortWithinPartitions("block", F.desc("own"), "id")
+    return placed.repartition(blocks, "block").sortWithinPartitions("block", F.desc("own"), "id", "text")
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,7 +130,7 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The next text is that of the next larger id, after the last the first. Returns id, n_chars,
     edited (UTF-8), fingerprint, edited_fingerprint, near_edited and near_next: how like the text's
     fingerprint is to that of its edited form and of the next text. A null text counts as empty.
-    Rows without an id are left out, and of rows that share an id one is taken.
+    Rows without an id are left out; rows that share an id follow each other in order of their texts.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     return _in_blocks(docs).mapInArrow(

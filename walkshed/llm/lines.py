@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkshed import tables
+from walkshed.llm.columns import unused
 
 #: A line may differ by one edit for each so many characters; shorter lines repeat only word for word.
 CHARACTERS_PER_EDIT = 20
@@ -120,17 +121,18 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     unique. Older columns ``n_lines`` and ``n_removed`` are replaced; all others stay.
     """
     docs = docs.drop("n_lines", "n_removed")
+    owner, places = unused(docs, "_id", "_gone")
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    gone = _numbers(repeated_lines(plain, edits)).withColumnsRenamed({"id": "_id", "ats": "_gone"})
+    gone = _numbers(repeated_lines(plain, edits)).withColumnsRenamed({"id": owner, "ats": places})
     lines = F.split(text_col, "\n")
-    kept = F.filter(lines, lambda _, at: ~F.array_contains("_gone", at))
+    kept = F.filter(lines, lambda _, at: ~F.array_contains(places, at))
     return (
-        docs.join(gone, F.col(id_col) == F.col("_id"), "left")
+        docs.join(gone, F.col(id_col) == F.col(owner), "left")
         .withColumns(
             {
                 "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)).cast("long"),
-                "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
-                text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")),
+                "n_removed": F.coalesce(F.size(places), F.lit(0)).cast("long"),
+                text_col: F.when(F.col(places).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")),
             }
         )
         .select(*docs.columns, "n_lines", "n_removed")

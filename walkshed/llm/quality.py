@@ -203,7 +203,7 @@ def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     # The sample's size is bounded, so it can go to every task.
     sample = F.broadcast(sample.select("doc_id", F.col("quality").alias("label")))
-    return docs.join(sample, "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(sample, "doc_id").select("text", "label")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

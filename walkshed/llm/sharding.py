@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walkshed import tables
+from walkshed.llm.columns import unused
 
 #: Parts that number a shard's rows side by side.
 PARTS = 1024
 
+#: Jumps taken by every key; among a million shards a key makes about 14.
+JUMPS = 64
+
 
 def jump_hash(key: Column, shards: int) -> Column:
     """The shard, from 0 to ``shards`` - 1, of a key; null is a key like any other.
@@ -28,26 +32,37 @@ def jump_hash(key: Column, shards: int) -> Column:
         )
         return F.when(state["next"] < shards, further).otherwise(state)
 
+    def jumps(state: Column, count: int) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(count)), state, jump)
+
     start = F.struct(F.lit(0).cast("long").alias("shard"), F.lit(0).cast("long").alias("next"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(shards)), start, jump, lambda s: s["shard"].cast("int"))
+    state = jumps(start, min(shards, JUMPS))
+    if shards > JUMPS:
+        # The one-element array binds the state, so that the first jumps are made once.
+        rest = lambda s: F.when(s["next"] < shards, jumps(s, shards - JUMPS)).otherwise(s)
+        state = F.get(F.transform(F.array(state), rest), F.lit(0))
+    return state["shard"].cast("int")
 
 
 def with_shard(df: DataFrame, key_col: str, shards: int, parts: int = PARTS) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard, gapless from 0, to every row.
 
-    Rows of one key share a shard. Slots follow no promised order. Older columns of these names
-    are replaced; all others stay.
+    Rows of one key share a shard, but are numbered in many parts, so a frequent key keeps many tasks
+    busy. Slots follow no promised order. Older columns of these names are replaced; all others stay.
     """
     df = df.drop("shard", "slot")
-    part = F.pmod(F.xxhash64(F.col(key_col), F.lit("part")), F.lit(parts))
-    placed = df.withColumns({"shard": jump_hash(F.col(key_col), shards), "_part": part})
-    counts = placed.groupBy("shard", "_part").agg(F.count("*").alias("_rows"))
+    row, part, rows, start, at = unused(df, "_row", "_part", "_rows", "_start", "_at")
+    # Maps cannot be hashed; rows that differ in nothing else are numbered together.
+    content = [F.col(f"`{c}`") for c, kind in df.dtypes if "map<" not in kind]
+    placed = df.withColumns({"shard": jump_hash(F.col(key_col), shards), row: F.xxhash64(*content, F.lit("part"))})
+    placed = placed.withColumn(part, F.pmod(row, F.lit(parts)))
+    counts = placed.groupBy("shard", part).agg(F.count("*").alias(rows))
     # At most shards x parts rows: the running sum of rows in a shard's earlier parts.
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy("shard", "_part").orderBy(key_col)) - 1
-    numbered = placed.withColumn("_at", within).join(F.broadcast(starts), ["shard", "_part"])
-    return numbered.select(*df.columns, "shard", (F.col("_start") + F.col("_at")).alias("slot"))
+    before = Window.partitionBy("shard").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("shard", part, F.coalesce(F.sum(rows).over(before), F.lit(0)).alias(start))
+    within = F.row_number().over(Window.partitionBy("shard", part).orderBy(row)) - 1
+    numbered = placed.withColumn(at, within).join(F.broadcast(starts), ["shard", part])
+    return numbered.select(*(f"`{c}`" for c in df.columns), "shard", (F.col(start) + F.col(at)).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
