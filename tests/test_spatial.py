@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rect
+from conftest import rect, ring
 from walkshed.operators import spatial
 
 SHAPE = "array<array<array<struct<x:double,y:double>>>>"
@@ -137,3 +137,41 @@ def test_distant_towns_do_not_widen_the_first_search(spark):
 
     assert 25 < spacing(town, 1500.0) < 100
     assert spacing(town + far, 1.1e7) < 2 * spacing(town, 1500.0)
+
+
+def test_long_outlines_are_seen_a_few_edges_at_a_time(spark):
+    # Two zones share a jagged line of 3,000 corners through several grid squares.
+    rnd = random.Random(5)
+    line = [(2000 + rnd.uniform(-40, 40), y) for y in map(float, range(3000))]
+    west = [(0, 0), *line, (0, 2999), (0, 0)]
+    east = [(4000, 0), *line, (4000, 2999), (4000, 0)]
+    zones = spark.createDataFrame([(r, [[ring(z)]]) for r, z in (("w", west), ("both", west), ("both", east))],
+                                  f"region string, way {SHAPE}")
+    boxes = [(rnd.uniform(1900, 2060), rnd.uniform(-3, 2995)) for _ in range(300)]
+    boxes = [(x, y, x + rnd.uniform(1, 30), y + rnd.uniform(1, 9)) for x, y in boxes]
+    got = {(r.region, r.k) for r in spatial.shapes_in_region(shapes_of(spark, boxes), zones, ["k"]).collect()}
+
+    def west_of_line(x0, y0, x1, y1):
+        # A box is west of the line if the line's corners and its places at the box's top and bottom are.
+        inside = [x for x, y in line if y0 < y < y1]
+        ends = [line[int(y)][0] + (y % 1) * (line[int(y) + 1][0] - line[int(y)][0]) for y in (y0, y1)]
+        return min(inside + ends) >= x1
+
+    high = {k for k, b in enumerate(boxes) if b[1] >= 0 and b[3] < 2998}
+    assert {k for r, k in got if r == "both"} == {k for k, b in enumerate(boxes) if b[1] >= 0 and b[3] <= 2999}
+    assert {k for r, k in got if r == "w"} & high == {k for k in high if west_of_line(*boxes[k])}
+
+    index = spatial.RegionIndex(zones)
+    spans = spark.createDataFrame([(k, *b) for k, b in enumerate(boxes)], "k long, fminx double, fminy double, fmaxx double, fmaxy double")
+    seen = index.around(spans, ["k"]).where("not clear").collect()
+    assert seen and max(len(e) // 4 for r in seen for e in r.edges) <= 12
+
+    spots = spark.createDataFrame([*line[1:-1:50], (2500.0, 10.0), (1500.0, 0.0)], "px double, py double")
+    found = {(r.region, r.py) for r in spatial.points_in_region(spots, zones).collect()}
+    assert found == {("both", float(y)) for _, y in line[1:-1:50]} | {("both", 10.0)}
+
+
+def test_parts_of_a_zone_that_overlap_are_joined(spark):
+    zones = spark.createDataFrame([("z", [[rect(0, 0, 10, 10)], [rect(5, 0, 15, 10)]])], f"region string, way {SHAPE}")
+    got = spatial.shapes_in_region(shapes_of(spark, [(6, 2, 9, 4), (2, 2, 14, 4), (12, 2, 16, 4)]), zones, ["k"])
+    assert {r.k for r in got.collect()} == {0, 1}

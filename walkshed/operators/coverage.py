@@ -1,19 +1,20 @@
-"""Exact containment tests for the few cases the column expressions cannot settle.
+"""Exact containment tests for the few cases that joins cannot settle.
 
 A point on the edge of a region member, or a footprint whose box meets a
-member's edges, needs the union of all nearby members. These helpers work on
-one such case at a time, on executors, inside ``mapInPandas``; the Spark side
-has already gathered the nearby members of each case, so the input is small.
+member's edges, needs the union of all members around it. These helpers work on
+one such case at a time, on executors, inside ``mapInPandas``. The Spark side
+has already gathered, for each case, the members' edges at that place and
+whether each member holds the place's corner, so the input is small.
 
-Shapes arrive as JSON text of nested lists: parts, then rings, then vertices
-``{"x": .., "y": ..}``; a case's members arrive as one JSON list of shapes.
+A footprint arrives as JSON text of nested lists: parts, then rings, then
+vertices ``{"x": .., "y": ..}``.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -48,20 +49,40 @@ def _segments(parts: list[list[np.ndarray]]) -> np.ndarray:
     return np.vstack(segs) if segs else np.zeros((0, 4))
 
 
-def _inside_part(x: float, y: float, rings: list[np.ndarray]) -> bool:
-    """Even-odd test of a point against one part (shell and holes)."""
-    inside = False
-    for r in rings:
-        ax, ay, bx, by = r[:-1, 0], r[:-1, 1], r[1:, 0], r[1:, 1]
-        straddle = (ay > y) != (by > y)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            xc = ax + (y - ay) * (bx - ax) / (by - ay)
-        inside ^= bool(np.count_nonzero(straddle & (xc > x)) % 2)
-    return inside
+def crossings(edges: np.ndarray, axis: int, at: float) -> np.ndarray:
+    """Where edges cross the line on which coordinate ``axis`` is ``at``: their other coordinate."""
+    a, b = edges[:, axis], edges[:, axis + 2]
+    cut = (a > at) != (b > at)
+    a, b, c, d = a[cut], b[cut], edges[cut, 1 - axis], edges[cut, 3 - axis]
+    return c + (at - a) * (d - c) / (b - a)
 
 
-def inside_shape(x: float, y: float, parts: list[list[np.ndarray]]) -> bool:
-    return any(_inside_part(x, y, rings) for rings in parts)
+def _odd(places: np.ndarray, start: float, end: float) -> bool:
+    return bool(np.count_nonzero((places > start) & (places <= end)) % 2)
+
+
+class View:
+    """A region member as seen around a place: its edges there, and whether it holds the place's corner.
+
+    The corner lies below and to the left of everything asked about, and on no edge.
+    """
+
+    def __init__(self, corner: tuple[float, float], inside: bool, edges: np.ndarray):
+        self.corner, self.inside, self.edges = corner, bool(inside), edges
+        self.below = crossings(edges, 1, corner[1])
+
+    def holds_below(self, x: float) -> bool:
+        """Whether the point at ``x`` level with the corner is inside."""
+        return self.inside ^ _odd(self.below, self.corner[0], x)
+
+    def holds(self, x: float, y: float) -> bool:
+        return self.holds_below(x) ^ _odd(crossings(self.edges, 0, x), self.corner[1], y)
+
+    def intervals(self, x: float) -> list[tuple[float, float]]:
+        """The stretches of y above the corner that the member holds at ``x``."""
+        ys = crossings(self.edges, 0, x)
+        ends = [*([self.corner[1]] if self.holds_below(x) else []), *np.sort(ys[ys > self.corner[1]]), math.inf]
+        return _pairs(ends)
 
 
 def _seg_dist(x: float, y: float, s: np.ndarray) -> np.ndarray:
@@ -74,57 +95,37 @@ def _seg_dist(x: float, y: float, s: np.ndarray) -> np.ndarray:
     return np.hypot(ax + t * dx - x, ay + t * dy - y)
 
 
-def point_in_union_interior(x: float, y: float, shapes: Iterable, eps: float = EPS) -> bool:
-    """True when the union of ``shapes`` covers a whole neighbourhood of (x, y).
+def point_in_union_interior(x: float, y: float, views: list[View], eps: float = EPS) -> bool:
+    """True when the union of the members covers a whole neighbourhood of (x, y).
 
     A point on an edge shared by two members is inside; on the outer edge it
     is outside. Around the point, edges through it split the plane into
     sectors; the point is interior when a probe inside every sector lies
     strictly inside some member.
     """
-    parts = [p for s in shapes for p in [shape_parts(s)] if p]
-    segs = np.vstack([_segments(p) for p in parts]) if parts else np.zeros((0, 4))
-    if len(segs) == 0:
-        return False
+    segs = np.vstack([v.edges for v in views]) if views else np.zeros((0, 4))
     d = _seg_dist(x, y, segs)
     incident = d <= eps
     if not incident.any():
-        return any(inside_shape(x, y, p) for p in parts)
-    angles = []
-    reach = []
-    for ax, ay, bx, by in segs[incident]:
-        da, db = math.hypot(ax - x, ay - y), math.hypot(bx - x, by - y)
-        if da > eps:
-            angles.append(math.atan2(ay - y, ax - x))
-            reach.append(da)
-        if db > eps:
-            angles.append(math.atan2(by - y, bx - x))
-            reach.append(db)
-    if not angles:
+        return any(v.holds(x, y) for v in views)
+    ends = segs[incident].reshape(-1, 2) - (x, y)
+    reach = np.hypot(ends[:, 0], ends[:, 1])
+    ends, reach = ends[reach > eps], reach[reach > eps]
+    if not len(ends):
         return False
-    other = d[~incident]
-    delta = 0.5 * min([*reach, *(other.tolist() if len(other) else [])])
-    angles = np.unique(np.round(np.array(angles), 12))
+    # Probes stay nearer than any other edge, and within what the views show.
+    room = [x - views[0].corner[0], y - views[0].corner[1]]
+    delta = 0.5 * min([*reach, *d[~incident], *room])
+    angles = np.unique(np.round(np.arctan2(ends[:, 1], ends[:, 0]), 12))
     nxt = np.append(angles[1:], angles[0] + 2 * math.pi)
-    for a0, a1 in zip(angles, nxt):
-        mid = (a0 + a1) / 2 if a1 > a0 else a0 + math.pi
+    for mid in (angles + nxt) / 2:
         qx, qy = x + delta * math.cos(mid), y + delta * math.sin(mid)
-        if not any(inside_shape(qx, qy, p) for p in parts):
+        if not any(v.holds(qx, qy) for v in views):
             return False
     return True
 
 
-def _intervals_at(xm: float, segs: np.ndarray) -> np.ndarray:
-    """Sorted y values where the vertical line x = xm crosses ``segs``."""
-    ax, ay, bx, by = segs[:, 0], segs[:, 1], segs[:, 2], segs[:, 3]
-    cross = (ax <= xm) != (bx <= xm)
-    if not cross.any():
-        return np.zeros(0)
-    ax, ay, bx, by = ax[cross], ay[cross], bx[cross], by[cross]
-    return np.sort(ay + (xm - ax) * (by - ay) / (bx - ax))
-
-
-def _pairs(ys: np.ndarray) -> list[tuple[float, float]]:
+def _pairs(ys) -> list[tuple[float, float]]:
     return [(ys[i], ys[i + 1]) for i in range(0, len(ys) - 1, 2)]
 
 
@@ -156,8 +157,8 @@ def _crossing_xs(f: np.ndarray, m: np.ndarray) -> np.ndarray:
     return np.broadcast_to(xs, ok.shape)[ok]
 
 
-def shape_within_union(shape, members: Iterable, tol: float = EPS) -> bool:
-    """True when ``shape`` lies within the union of ``members``.
+def shape_within_union(shape, views: list[View], tol: float = EPS) -> bool:
+    """True when ``shape`` lies within the union of the members.
 
     No point of the shape may be outside the union, and the interiors must
     meet. The shape is cut into vertical slabs at every vertex and edge
@@ -165,70 +166,44 @@ def shape_within_union(shape, members: Iterable, tol: float = EPS) -> bool:
     y-intervals with the merged member y-intervals on the slab's midline
     decides the whole slab.
     """
-    f_parts = shape_parts(shape)
-    f = _segments(f_parts)
+    f = _segments(shape_parts(shape))
     if len(f) == 0:
         return False
     fminx, fmaxx = float(min(f[:, 0].min(), f[:, 2].min())), float(max(f[:, 0].max(), f[:, 2].max()))
     if fmaxx <= fminx:
         return False
-    m_parts = [shape_parts(s) for s in members]
-    m_segs = []
-    for parts in m_parts:
-        for rings in parts:
-            segs = _segments([rings])
-            lo = np.minimum(segs[:, 0], segs[:, 2])
-            hi = np.maximum(segs[:, 0], segs[:, 2])
-            m_segs.append(segs[(hi >= fminx) & (lo <= fmaxx)])
-    all_m = np.vstack(m_segs) if m_segs else np.zeros((0, 4))
+    edges = np.vstack([v.edges for v in views]) if views else np.zeros((0, 4))
     # Members can also cross each other under the shape, where a gap between them may open.
-    lo, hi = np.minimum(all_m[:, 1], all_m[:, 3]), np.maximum(all_m[:, 1], all_m[:, 3])
-    under = all_m[(hi >= min(f[:, 1].min(), f[:, 3].min())) & (lo <= max(f[:, 1].max(), f[:, 3].max()))]
-    xs = [f[:, 0], f[:, 2], all_m[:, 0], all_m[:, 2], _crossing_xs(f, all_m), _crossing_xs(under, under)]
-    ev = np.concatenate(xs)
+    ev = np.concatenate([f[:, 0], f[:, 2], edges[:, 0], edges[:, 2], _crossing_xs(f, edges), _crossing_xs(edges, edges)])
     ev = np.unique(ev[(ev >= fminx) & (ev <= fmaxx)])
     covered_any = False
     for x0, x1 in zip(ev[:-1], ev[1:]):
-        if x1 - x0 <= 0:
-            continue
         xm = (x0 + x1) / 2
-        f_iv = [(a, b) for a, b in _pairs(_intervals_at(xm, f)) if b - a > 0]
+        f_iv = [(a, b) for a, b in _pairs(np.sort(crossings(f, 0, xm))) if b - a > 0]
         if not f_iv:
             continue
         covered_any = True
-        m_iv = []
-        for segs in m_segs:
-            m_iv.extend(_pairs(_intervals_at(xm, segs)))
-        merged = _merge(m_iv, tol)
+        merged = _merge([iv for v in views for iv in v.intervals(xm)], tol)
         for a, b in f_iv:
             if not any(lo - tol <= a and b <= hi + tol for lo, hi in merged):
                 return False
     return covered_any
 
 
-def resolve_points(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: decide interior membership of boundary points.
+def _views(case) -> list[View]:
+    corner = case.corner_x, case.corner_y
+    return [View(corner, i, np.asarray(e, float).reshape(-1, 4)) for i, e in zip(case.inside, case.edges)]
 
-    Input columns ``px``, ``py``, ``members`` (list of shapes) plus keys, output
-    adds ``inside``.
-    """
+
+def resolve_points(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: the points ``px, py`` that the members around them hold in their interior."""
     for pdf in batches:
-        inside = [
-            point_in_union_interior(x, y, json.loads(ms) if ms is not None else [])
-            for x, y, ms in zip(pdf["px"], pdf["py"], pdf["members"])
-        ]
-        yield pdf.drop(columns=["members"]).assign(inside=inside)
+        inside = [point_in_union_interior(case.px, case.py, _views(case)) for case in pdf.itertuples()]
+        yield pdf[np.array(inside, bool)][["px", "py", "region"]]
 
 
 def resolve_shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: decide whether each footprint lies within its members' union.
-
-    Input columns ``way`` (the footprint), ``members`` (list of shapes) plus
-    keys; output drops both and adds ``within``.
-    """
+    """``mapInPandas`` body: the footprints ``way`` that lie within the members at their box."""
     for pdf in batches:
-        within = [
-            shape_within_union(json.loads(w) if w is not None else None, json.loads(ms) if ms is not None else [])
-            for w, ms in zip(pdf["way"], pdf["members"])
-        ]
-        yield pdf.drop(columns=["members", "way"]).assign(within=within)
+        within = [shape_within_union(json.loads(case.way), _views(case)) for case in pdf.itertuples()]
+        yield pdf[np.array(within, bool)].drop(columns=["way", "corner_x", "corner_y", "inside", "edges"])

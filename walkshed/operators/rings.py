@@ -9,6 +9,8 @@ the members of one relation together, so a group holds one relation only.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 
@@ -39,25 +41,30 @@ def assemble(ways: list[tuple[list[int], list[tuple[float, float]]]]) -> list[li
     Each way is ``(node_ids, positions)``. A closed way is a ring by itself;
     open ways are chained by matching end nodes, reversing a way when needed.
     """
-    rings = []
-    pending = [(list(ids), list(pos)) for ids, pos in ways if len(ids) >= 2]
-    if len(pending) != len(ways):
+    if any(len(ids) < 2 for ids, _ in ways):
         return None
-    while pending:
-        ids, pos = pending.pop(0)
+    # The ways at each end node, first one last.
+    at_end = defaultdict(list)
+    for i in reversed(range(len(ways))):
+        for node in {ways[i][0][0], ways[i][0][-1]}:
+            at_end[node].append(i)
+    used, rings = set(), []
+    for i, (first_ids, first_pos) in enumerate(ways):
+        if i in used:
+            continue
+        used.add(i)
+        ids, pos = list(first_ids), list(first_pos)
         while ids[0] != ids[-1]:
-            end = ids[-1]
-            for i, (nid, npos) in enumerate(pending):
-                if nid[0] == end:
-                    ids, pos = ids + nid[1:], pos + npos[1:]
-                elif nid[-1] == end:
-                    ids, pos = ids + nid[::-1][1:], pos + npos[::-1][1:]
-                else:
-                    continue
-                pending.pop(i)
-                break
-            else:
+            here = at_end[ids[-1]]
+            while here and here[-1] in used:
+                here.pop()
+            if not here:
                 return None
+            used.add(here[-1])
+            more_ids, more_pos = ways[here.pop()]
+            step = 1 if more_ids[0] == ids[-1] else -1
+            ids += more_ids[::step][1:]
+            pos += more_pos[::step][1:]
         loops = _loops(ids, pos)
         if loops is None:
             return None

@@ -188,127 +188,121 @@ def nearest_points(
 
 
 class RegionIndex:
-    """Region members and their edges, indexed for equality joins.
-
-    * ``members``: ``region, member_id, way`` and the member's box, stored
-      once (a stage table, so member ids stay fixed).
-    * ``cells``: one row per member and square cell of its box (no geometry).
-    * ``edge_cells``: one row per member edge and cell of the edge's box,
-      grown by ``eps``, for "which edges come near this point or box".
-    * ``edge_bands``: one row per member edge and horizontal band it spans,
-      for ray-crossing parity: a ray from a point towards +x can only cross
-      edges in the point's band.
-
-    Tests then cost a few scalar comparisons per nearby edge instead of a
-    loop over every vertex of a large member per candidate pair.
+    """Region members cut up by the squares of a grid, for equality joins.
+
+    A member here is one part of a shape, a shell with its holes.
+
+    * ``boxes``: one row per member and large square under its box, without geometry.
+    * ``edges``: one row per member edge and small square that the edge passes through.
+    * ``crossings``: one row per member edge and horizontal grid line that it crosses. A square's
+      lower left corner is inside a member if an odd number of them lie to its right.
+
+    Whoever asks about a place gets the few edges around it and whether its corner is inside, never a
+    whole member.
     """
 
-    def __init__(self, members: DataFrame, region: str = "region", cell_size: float = 2000.0,
-                 edge_cell: float = 250.0, eps: float = G.EDGE_EPS):
-        self.cell_size, self.edge_cell, self.eps = cell_size, edge_cell, eps
-        self.region_type = members.schema[region].dataType
-        m = members.select(F.col(region).alias("region"), "way").filter(F.col("way").isNotNull())
-        m = cut_lineage(with_bbox(m.withColumn("member_id", F.monotonically_increasing_id()), "way"))
-        self.members = m
-        self.cells = with_cells(m.drop("way"), cell_size)
-        e = m.select(
-            "region", "member_id", F.explode(G.shape_edges("way")).alias("e")
-        ).select(
-            "region", "member_id",
-            F.col("e.a.x").alias("ax"), F.col("e.a.y").alias("ay"),
-            F.col("e.b.x").alias("bx"), F.col("e.b.y").alias("by"),
-        )
-        e = cut_lineage(e)
-        self.edge_cells = with_cells(
-            e, edge_cell,
-            F.least("ax", "bx"), F.least("ay", "by"), F.greatest("ax", "bx"), F.greatest("ay", "by"),
-            margin=eps,
-        )
-        self.edge_bands = e.withColumn(
-            "band", F.explode(cell_range(F.least("ay", "by"), F.greatest("ay", "by"), edge_cell))
-        )
+    #: The grid lies off round coordinates, and boxes are grown by uneven margins, so that no corner
+    #: falls on an edge.
+    ORIGIN = 0.0314159265
+    MARGINS = (0.0137174211, 0.0172839507)
 
-    def candidates(self, pos: DataFrame) -> DataFrame:
-        """Pairs of distinct positions ``px, py`` and members whose box holds them."""
-        eps = self.eps
+    def __init__(self, members: DataFrame, region: str = "region", cell_size: float = 2000.0, edge_cell: float = 250.0):
+        self.cell_size, self.edge_cell = cell_size, edge_cell
+        self.region_type = members.schema[region].dataType
+        parts = members.select(F.col(region).alias("region"), F.explode("way").alias("part"))
+        parts = with_bbox(parts.withColumn("way", F.array("part")).drop("part"), "way")
+        # Stored once, so that member ids stay fixed.
+        parts = cut_lineage(parts.withColumn("member_id", F.monotonically_increasing_id()))
+        self.boxes = with_cells(parts.drop("way"), cell_size)
+        edges = parts.select("member_id", F.posexplode(G.shape_edges("way")).alias("edge", "e")).select(
+            "member_id", "edge", F.col("e.a.x").alias("ax"), F.col("e.a.y").alias("ay"),
+            F.col("e.b.x").alias("bx"), F.col("e.b.y").alias("by"))
+        self.edges, self.crossings = self._passed(edges), self._crossed(edges)
+
+    def _cell(self, place: Column) -> Column:
+        return F.floor((place - self.ORIGIN) / self.edge_cell).cast("long")
+
+    def _line(self, cell: Column) -> Column:
+        return cell * self.edge_cell + self.ORIGIN
+
+    def _passed(self, edges: DataFrame) -> DataFrame:
+        """Each edge in the squares it passes through, column by column, with a hair's breadth to spare."""
+        ax, ay, bx, by = (F.col(c) for c in ("ax", "ay", "bx", "by"))
+        left, right, eps = F.least(ax, bx), F.greatest(ax, bx), G.EDGE_EPS
+        columns = edges.withColumn("cell_x", F.explode(F.sequence(self._cell(left - eps), self._cell(right + eps))))
+        sides = [F.greatest(left, F.least(right, self._line(F.col("cell_x") + i))) for i in (0, 1)]
+        heights = [F.when(ax == bx, end).otherwise(ay + (side - ax) * (by - ay) / F.nullif(bx - ax, F.lit(0.0)))
+                   for side, end in zip(sides, (ay, by))]
+        rows = F.sequence(self._cell(F.least(*heights) - eps), self._cell(F.greatest(*heights) + eps))
+        return columns.withColumn("cell_y", F.explode(rows))
+
+    def _crossed(self, edges: DataFrame) -> DataFrame:
+        ay, by, line = F.col("ay"), F.col("by"), self._line(F.col("cell_y"))
+        lines = F.sequence(self._cell(F.least(ay, by)), self._cell(F.greatest(ay, by)) + 1)
         return (
-            pos.withColumns({
-                "cell_x": F.floor(F.col("px") / F.lit(self.cell_size)).cast("long"),
-                "cell_y": F.floor(F.col("py") / F.lit(self.cell_size)).cast("long"),
-            })
-            .join(self.cells, ["cell_x", "cell_y"])
-            .filter(
-                (F.col("px") >= F.col("minx") - eps) & (F.col("px") <= F.col("maxx") + eps)
-                & (F.col("py") >= F.col("miny") - eps) & (F.col("py") <= F.col("maxy") + eps)
-            )
-            .select(*[c for c in pos.columns], "region", "member_id")
+            edges.withColumn("cell_y", F.explode(lines)).filter((ay > line) != (by > line))
+            .select("member_id", "cell_y", (F.col("ax") + (line - ay) * (F.col("bx") - F.col("ax")) / (by - ay)).alias("cross_x"))
         )
 
-    def locate(self, pairs: DataFrame, key: list[str]) -> DataFrame:
-        """Classify each ``(key, px, py, member_id)`` pair as ``'in'``, ``'on'`` or ``'out'``.
+    def around(self, boxes: DataFrame, key: list[str]) -> DataFrame:
+        """What the members look like around each box ``fminx .. fmaxy``.
 
-        ``on``: some member edge lies within ``eps``. ``in``: otherwise an odd
-        number of the member's edges cross the ray from the point towards +x
-        (even-odd over all rings; holes are outside).
+        Returns ``key, region``, the box's corner ``corner_x, corner_y``, ``clear`` (one member holds all
+        of the box and has no edge there) and, where not clear, ``inside`` and ``edges``: for each member
+        nearby whether it holds the corner, and its edges at the box as a flat list of numbers.
         """
-        k = [*key, "member_id"]
-        px, py = F.col("px"), F.col("py")
-        ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
-        # The CASE keeps the division away from edges that do not straddle the ray.
-        crosses = F.when((ay > py) != (by > py), ax + (py - ay) * (bx - ax) / (by - ay) > px).otherwise(F.lit(False))
-        parity = (
-            pairs.withColumn("band", F.floor(py / F.lit(self.edge_cell)).cast("long"))
-            .join(self.edge_bands.drop("region"), ["member_id", "band"])
-            .filter(crosses)
-            .groupBy(*k).agg((F.count(F.lit(1)) % 2 == 1).alias("odd"))
-        )
-        dx, dy = bx - ax, by - ay
-        l2 = dx * dx + dy * dy
-        t = F.when(l2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((px - ax) * dx + (py - ay) * dy) / l2))).otherwise(0.0)
-        qx, qy = ax + t * dx - px, ay + t * dy - py
-        near = (
-            pairs.withColumns({
-                "cell_x": F.floor(px / F.lit(self.edge_cell)).cast("long"),
-                "cell_y": F.floor(py / F.lit(self.edge_cell)).cast("long"),
-            })
-            .join(self.edge_cells.drop("region"), ["member_id", "cell_x", "cell_y"])
-            .filter(qx * qx + qy * qy <= F.lit(self.eps * self.eps))
-            .select(*k).distinct().withColumn("on", F.lit(True))
+        mx, my = self.MARGINS
+        grown = boxes.select(*key, (F.col("fminx") - mx).alias("fminx"), (F.col("fminy") - my).alias("fminy"),
+                             (F.col("fmaxx") + mx).alias("fmaxx"), (F.col("fmaxy") + my).alias("fmaxy"))
+        x0, y0, x1, y1 = (F.col(c) for c in ("fminx", "fminy", "fmaxx", "fmaxy"))
+        pairs = (
+            with_cells(grown, self.cell_size, x0, y0, x1, y1).join(self.boxes, ["cell_x", "cell_y"])
+            .filter((x0 <= F.col("maxx")) & (x1 >= F.col("minx")) & (y0 <= F.col("maxy")) & (y1 >= F.col("miny")))
+            .select(*key, "fminx", "fminy", "fmaxx", "fmaxy", "region", "member_id",
+                    self._cell(x0).alias("home_x"), self._cell(y0).alias("home_y"))
+            .dropDuplicates([*key, "member_id"])
         )
-        out = pairs.join(parity, k, "left").join(near, k, "left")
-        loc = (
-            F.when(F.coalesce(F.col("on"), F.lit(False)), F.lit("on"))
-            .when(F.coalesce(F.col("odd"), F.lit(False)), F.lit("in"))
-            .otherwise(F.lit("out"))
+        pairs = cut_lineage(pairs)
+
+        # Squares are judged once, however many boxes begin in them.
+        squares = pairs.select("member_id", "home_x", F.col("home_y").alias("cell_y")).distinct()
+        held = (
+            squares.join(self.crossings, ["member_id", "cell_y"]).filter(F.col("cross_x") > self._line(F.col("home_x")))
+            .groupBy("member_id", "home_x", F.col("cell_y").alias("home_y"))
+            .agg((F.count(F.lit(1)) % 2).alias("held"))
         )
-        return out.withColumn("loc", loc).drop("odd", "on")
-
-    def boxes_meeting_edges(self, boxes: DataFrame, key: list[str]) -> DataFrame:
-        """Distinct ``key, member_id`` where a member edge's box meets the ``fminx..fmaxy`` box."""
-        b = with_cells(boxes, self.edge_cell, "fminx", "fminy", "fmaxx", "fmaxy")
-        hit = b.join(self.edge_cells.drop("region"), ["member_id", "cell_x", "cell_y"]).filter(
-            (F.least("ax", "bx") <= F.col("fmaxx")) & (F.greatest("ax", "bx") >= F.col("fminx"))
-            & (F.least("ay", "by") <= F.col("fmaxy")) & (F.greatest("ay", "by") >= F.col("fminy"))
-        )
-        return hit.select(*key, "member_id").distinct()
 
-    def member_shapes(self, cases: DataFrame, key: list[str]) -> DataFrame:
-        """``key, region, members``: JSON list of the shapes of each case's members."""
-        return (
-            cases.select(*key, "region", "member_id").distinct()
-            .join(self.members.select("member_id", "way"), "member_id")
-            .groupBy(*key, "region")
-            .agg(F.to_json(F.collect_list("way")).alias("members"))
+        ax, ay, bx, by = (F.col(c) for c in ("ax", "ay", "bx", "by"))
+        left, floor = self._line(F.col("home_x")), self._line(F.col("home_y"))
+        # From the square's corner to the box's: first along x, then along y. Each edge on the way leads in or out.
+        cross_x = ax + (floor - ay) * (bx - ax) / F.nullif(by - ay, F.lit(0.0))
+        cross_y = ay + (x0 - ax) * (by - ay) / F.nullif(bx - ax, F.lit(0.0))
+        along_x = ((ay > floor) != (by > floor)) & (cross_x > left) & (cross_x <= x0)
+        along_y = ((ax > x0) != (bx > x0)) & (cross_y > floor) & (cross_y <= y0)
+        home = (F.col("cell_x") == F.col("home_x")) & (F.col("cell_y") == F.col("home_y"))
+        turns = F.when(home, F.coalesce(along_x.cast("int"), F.lit(0)) + F.coalesce(along_y.cast("int"), F.lit(0)))
+        near = (F.least(ax, bx) <= x1) & (F.greatest(ax, bx) >= x0) & (F.least(ay, by) <= y1) & (F.greatest(ay, by) >= y0)
+        squares_of = F.sequence(F.col("home_x"), self._cell(x1)), F.sequence(F.col("home_y"), self._cell(y1))
+        spread = pairs.withColumn("cell_x", F.explode(squares_of[0])).withColumn("cell_y", F.explode(squares_of[1]))
+        met = (
+            spread.join(self.edges, ["member_id", "cell_x", "cell_y"], "left")
+            .groupBy(*key, "region", "member_id", "home_x", "home_y", "fminx", "fminy")
+            .agg(F.coalesce(F.sum(turns), F.lit(0)).alias("turns"),
+                 F.collect_set(F.when(near, F.struct("edge", "ax", "ay", "bx", "by"))).alias("near"))
         )
-
-
-def points_in_region(
-    points: DataFrame,
-    members: DataFrame,
-    region: str = "region",
-    cell_size: float = 2000.0,
-    eps: float = G.EDGE_EPS,
-) -> DataFrame:
+        flat = F.flatten(F.transform("near", lambda e: F.array(e["ax"], e["ay"], e["bx"], e["by"])))
+        inside = (F.coalesce(F.col("held"), F.lit(0)) + F.col("turns")) % 2 == 1
+        views = met.join(held, ["member_id", "home_x", "home_y"], "left").select(
+            *key, "region", "fminx", "fminy", F.struct(inside.alias("inside"), flat.alias("edges")).alias("view"))
+        bare = F.size("view.edges") == 0
+        seen = views.filter(F.col("view.inside") | ~bare).groupBy(*key, "region", "fminx", "fminy").agg(
+            F.max(bare).alias("clear"), F.collect_list("view").alias("views"))
+        return cut_lineage(seen.select(
+            *key, "region", F.col("fminx").alias("corner_x"), F.col("fminy").alias("corner_y"), "clear",
+            *(F.when(~F.col("clear"), F.col(f"views.{c}")).alias(c) for c in ("inside", "edges"))))
+
+
+def points_in_region(points: DataFrame, members: DataFrame, region: str = "region", cell_size: float = 2000.0) -> DataFrame:
     """Which distinct positions lie in the interior of each region's union.
 
     ``points`` holds ``px`` and ``py``; ``members`` holds ``region`` and a
@@ -316,26 +310,16 @@ def points_in_region(
     interior of the union of that region's members: a position on an edge
     shared by two members is inside, one on the union's outer edge is not.
 
-    Strictly inside some member means inside; this is settled by equality
-    joins on the edge index. Positions on a member's boundary and inside no
-    member go to an exact local test of the members around them.
+    Joins on the region's index settle positions away from all edges. Those at
+    an edge go to an exact test of the edges around them.
     """
-    idx = RegionIndex(members, region, cell_size, eps=eps)
+    idx = RegionIndex(members, region, cell_size)
     pos = points.select("px", "py").filter(F.col("px").isNotNull() & F.col("py").isNotNull()).distinct()
-    pairs = cut_lineage(idx.candidates(pos))
-    located = idx.locate(pairs, ["px", "py"])
-    status = located.groupBy("region", "px", "py").agg(
-        F.max(F.when(F.col("loc") == "in", 1).otherwise(0)).alias("any_in"),
-        F.max(F.when(F.col("loc") == "on", 1).otherwise(0)).alias("any_on"),
-    )
-    status = cut_lineage(status)
-    inside = status.filter(F.col("any_in") == 1).select("region", "px", "py")
-    edge = status.filter((F.col("any_in") == 0) & (F.col("any_on") == 1)).select("region", "px", "py")
-    near = idx.member_shapes(pairs.join(edge, ["region", "px", "py"], "left_semi"), ["px", "py"])
-    resolved = near.mapInPandas(
-        coverage.resolve_points, f"px double, py double, region {idx.region_type.simpleString()}, inside boolean"
-    ).filter("inside").select("region", "px", "py")
-    return inside.unionByName(resolved).withColumn("region", F.col("region").cast(idx.region_type))
+    boxes = pos.select("px", "py", *(F.col(p).alias(f"f{end}{p[1]}") for end in ("min", "max") for p in ("px", "py")))
+    seen = idx.around(boxes, ["px", "py"])
+    schema = f"px double, py double, region {idx.region_type.simpleString()}"
+    resolved = seen.filter("not clear").drop("clear").mapInPandas(coverage.resolve_points, schema)
+    return seen.filter("clear").select("region", "px", "py").unionByName(resolved)
 
 
 def shapes_in_region(
@@ -352,45 +336,15 @@ def shapes_in_region(
     no point outside the union and interiors meeting: a footprint across the
     shared edge of two members is within, one bridging a gap is not.
 
-    A shape is settled by joins on the edge index when one member's edges
-    stay clear of the shape's box and the member holds the shape's first
-    vertex. The rest, footprints whose box meets a member edge, go to an
-    exact slab test against the members near them.
+    Joins on the region's index settle shapes whose box one member holds
+    without an edge in it. The rest go to an exact slab test against the edges
+    at their box.
     """
     idx = RegionIndex(members, region, cell_size)
-    shp = with_bbox(shapes.select(*key, "way").dropDuplicates(key), "way")
-    first = F.get(G.vertices("way"), 0)
-    boxes = cut_lineage(shp.select(
-        *key, F.col("minx").alias("fminx"), F.col("miny").alias("fminy"),
-        F.col("maxx").alias("fmaxx"), F.col("maxy").alias("fmaxy"),
-        first["x"].alias("px"), first["y"].alias("py"),
-    ))
-    pairs = (
-        with_cells(boxes, cell_size, "fminx", "fminy", "fmaxx", "fmaxy")
-        .join(idx.cells, ["cell_x", "cell_y"])
-        .filter(
-            (F.col("fminx") <= F.col("maxx")) & (F.col("fmaxx") >= F.col("minx"))
-            & (F.col("fminy") <= F.col("maxy")) & (F.col("fmaxy") >= F.col("miny"))
-        )
-        .select(*key, "fminx", "fminy", "fmaxx", "fmaxy", "px", "py", "region", "member_id")
-        .dropDuplicates([*key, "member_id"])
-    )
-    pairs = cut_lineage(pairs)
-    hit = idx.boxes_meeting_edges(pairs, key).withColumn("hit", F.lit(True))
-    located = idx.locate(pairs.select(*key, "px", "py", "region", "member_id"), key)
-    judged = located.join(hit, [*key, "member_id"], "left").withColumn(
-        "clear", (F.col("hit").isNull() & (F.col("loc") == "in")).cast("int")
-    )
-    status = cut_lineage(judged.groupBy(*key, "region").agg(F.max("clear").alias("clear")))
-    settled = status.filter(F.col("clear") == 1).select(*key, "region")
-    open_keys = status.filter(F.col("clear") == 0).select(*key, "region")
-    cases = idx.member_shapes(pairs.join(open_keys, [*key, "region"], "left_semi"), key)
-    cases = cases.join(shapes.select(*key, F.to_json("way").alias("way")).dropDuplicates(key), key)
+    shapes = shapes.select(*key, "way").dropDuplicates(key)
+    boxes = with_bbox(shapes, "way").select(*key, *(F.col(c).alias(f"f{c}") for c in ("minx", "miny", "maxx", "maxy")))
+    seen = idx.around(boxes, key)
+    cases = seen.filter("not clear").drop("clear").join(shapes.select(*key, F.to_json("way").alias("way")), key)
     key_schema = ", ".join(f"{k} {shapes.schema[k].dataType.simpleString()}" for k in key)
-    resolved = (
-        cases.select(*key, "region", "way", "members")
-        .mapInPandas(coverage.resolve_shapes, f"{key_schema}, region {idx.region_type.simpleString()}, within boolean")
-        .filter("within")
-        .select(*key, "region")
-    )
-    return settled.unionByName(resolved)
+    resolved = cases.mapInPandas(coverage.resolve_shapes, f"{key_schema}, region {idx.region_type.simpleString()}")
+    return seen.filter("clear").select(*key, "region").unionByName(resolved)
