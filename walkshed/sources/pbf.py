@@ -9,22 +9,23 @@ zlib-compressed block of up to 8,000 entities. Planning reads only the blob
 headers to find their offsets; each Spark partition then decodes one run of
 blobs on an executor, so a large extract is read by many tasks in parallel.
 ``decode_files`` does the same for files that are held in a table, one per row.
-The protobuf wire format is decoded by the small helpers below (varints,
-zig-zag and packed fields); only the fields the tables need are read.
+All entities of a group are decoded together (``sources.wire``), straight into
+Arrow columns; only the fields the tables need are read.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import struct
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from walkshed.sources.wire import Messages, numbers, running, spans, zigzag
 from walkshed.tables import cut_lineage
 
 NODE_SCHEMA = (
@@ -50,70 +51,12 @@ ARROW_SCHEMAS = {
 }
 # Relation member types, by their number in the file format.
 MEMBER_TYPES = ("node", "way", "relation")
+# Fields of a group that hold one entity each.
+_FIELD = {"node": 1, "way": 3, "relation": 4}
 # Blobs per Spark partition.
 BLOBS_PER_PARTITION = 16
 
 
-def _varint(buf: bytes, i: int) -> tuple[int, int]:
-    shift = result = 0
-    while True:
-        b = buf[i]
-        i += 1
-        result |= (b & 0x7F) << shift
-        if b < 0x80:
-            return result, i
-        shift += 7
-
-
-def _zigzag(n: int) -> int:
-    return (n >> 1) ^ -(n & 1)
-
-
-def _signed(n: int) -> int:
-    return n - (1 << 64) if n >= 1 << 63 else n
-
-
-def fields(buf: bytes):
-    """Yield ``(field_number, wire_type, value)``; length-delimited values are bytes."""
-    i, n = 0, len(buf)
-    while i < n:
-        key, i = _varint(buf, i)
-        num, wt = key >> 3, key & 7
-        if wt == 0:
-            v, i = _varint(buf, i)
-        elif wt == 2:
-            ln, i = _varint(buf, i)
-            v = buf[i:i + ln]
-            i += ln
-        elif wt == 1:
-            v = buf[i:i + 8]
-            i += 8
-        elif wt == 5:
-            v = buf[i:i + 4]
-            i += 4
-        else:
-            raise ValueError(f"unsupported wire type {wt}")
-        yield num, wt, v
-
-
-def _packed(v, wt: int) -> list[int]:
-    if wt == 0:
-        return [v]
-    out, i = [], 0
-    while i < len(v):
-        x, i = _varint(v, i)
-        out.append(x)
-    return out
-
-
-def _delta(values: list[int]) -> list[int]:
-    out, acc = [], 0
-    for x in values:
-        acc += _zigzag(x)
-        out.append(acc)
-    return out
-
-
 def _open(path: str):
     """A seekable input stream on any filesystem Arrow knows (local, s3, hdfs, gs...)."""
     from pyarrow import fs
@@ -135,11 +78,11 @@ def blob_offsets(f) -> list[tuple[int, int]]:
         (hlen,) = struct.unpack(">I", head)
         header = f.read(hlen)
         kind, size = "", 0
-        for num, _, v in fields(header):
+        for num, first, end in spans(header, 0, hlen):
             if num == 1:
-                kind = v.decode()
+                kind = header[first:end].decode()
             elif num == 3:
-                size = v
+                size = _number(header, first, end)
         start = pos + 4 + hlen
         if kind == "OSMData":
             out.append((start, size))
@@ -147,178 +90,135 @@ def blob_offsets(f) -> list[tuple[int, int]]:
         pos = start + size
 
 
+def _number(buf: bytes, start: int, end: int) -> int:
+    return int(numbers(np.frombuffer(buf, np.uint8)[start:end])[-1].astype(np.int64))
+
+
 def _block_bytes(blob: bytes) -> bytes:
-    for num, _, v in fields(blob):
+    for num, start, end in spans(blob, 0, len(blob)):
         if num == 1:
-            return v
+            return blob[start:end]
         if num == 3:
-            return zlib.decompress(v)
+            return zlib.decompress(memoryview(blob)[start:end])
     raise ValueError("blob without raw or zlib data")
 
 
-def _ts(seconds: int | None):
-    return None if seconds is None else dt.datetime.fromtimestamp(seconds, dt.timezone.utc)
-
+class _Block:
+    """A decompressed block: its texts, units and groups of entities."""
 
-def _info(buf: bytes, strings: list[str], date_gran: int) -> tuple:
-    version = changeset = uid = ts = user = None
-    for num, _, v in fields(buf):
-        if num == 1:
-            version = v
-        elif num == 2:
-            ts = _signed(v) * date_gran // 1000
-        elif num == 3:
-            changeset = _signed(v)
-        elif num == 4:
-            uid = _signed(v)
-        elif num == 5:
-            user = strings[v]
-    return version, changeset, uid, user, _ts(ts)
-
-
-def _tags(keys: list[int], vals: list[int], strings: list[str]) -> dict[str, str]:
-    return {strings[k]: strings[v] for k, v in zip(keys, vals)}
-
-
-def decode_block(block: bytes, entity: str):
-    """Yield rows of one entity kind from a decompressed primitive block."""
-    strings: list[str] = []
-    groups = []
-    gran, lat_off, lon_off, date_gran = 100, 0, 0, 1000
-    for num, _, v in fields(block):
-        if num == 1:
-            strings = [s.decode("utf-8") for n, _, s in fields(v) if n == 1]
-        elif num == 2:
-            groups.append(v)
-        elif num == 17:
-            gran = v
-        elif num == 18:
-            date_gran = v
-        elif num == 19:
-            lat_off = _signed(v)
-        elif num == 20:
-            lon_off = _signed(v)
-
-    def deg(raw: int, off: int) -> float:
+    def __init__(self, block: bytes):
+        self.bytes, self.data = block, np.frombuffer(block, np.uint8)
+        self.groups, texts = [], []
+        units = {17: 100, 18: 1000, 19: 0, 20: 0}
+        for num, start, end in spans(block, 0, len(block)):
+            if num == 1:
+                texts = [block[a:b] for n, a, b in spans(block, start, end) if n == 1]
+            elif num == 2:
+                self.groups.append((start, end))
+            elif num in units:
+                units[num] = _number(block, start, end)
+        self.step, self.time_step, self.south, self.west = units.values()
+        self.texts = pa.array(texts, pa.binary()).cast(pa.string())
+        # Equal texts share the number of the first.
+        self.same = self.texts.dictionary_encode().indices.to_numpy(zero_copy_only=False)
+
+    def text(self, at: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+        return self.texts.take(pa.array(at.astype(np.int64), mask=missing))
+
+    def degrees(self, raw: np.ndarray, offset: int) -> pa.Array:
         # Division rounds once, so 44.65 degrees stay 44.65 and a box edge keeps its nodes.
-        return (off + gran * raw) / 1e9
-
-    for g in groups:
-        for num, wt, v in fields(g):
-            if num == 2 and entity == "node":
-                yield from _dense(v, strings, deg, lat_off, lon_off, date_gran)
-            elif num == 1 and entity == "node":
-                nid = lat = lon = None
-                keys, vals, info = [], [], (None,) * 5
-                for n, w, x in fields(v):
-                    if n == 1:
-                        nid = _zigzag(x)
-                    elif n == 2:
-                        keys += _packed(x, w)
-                    elif n == 3:
-                        vals += _packed(x, w)
-                    elif n == 4:
-                        info = _info(x, strings, date_gran)
-                    elif n == 8:
-                        lat = deg(_zigzag(x), lat_off)
-                    elif n == 9:
-                        lon = deg(_zigzag(x), lon_off)
-                yield (nid, lon, lat, _tags(keys, vals, strings), *info)
-            elif num == 3 and entity == "way":
-                wid, keys, vals, refs, info = None, [], [], [], (None,) * 5
-                for n, w, x in fields(v):
-                    if n == 1:
-                        wid = _signed(x)
-                    elif n == 2:
-                        keys += _packed(x, w)
-                    elif n == 3:
-                        vals += _packed(x, w)
-                    elif n == 4:
-                        info = _info(x, strings, date_gran)
-                    elif n == 8:
-                        refs += _packed(x, w)
-                version, changeset, uid, _, ts = info
-                yield (wid, _delta(refs), _tags(keys, vals, strings), version, changeset, uid, ts)
-            elif num == 4 and entity == "relation":
-                rid, keys, vals, roles, mids, types, info = None, [], [], [], [], [], (None,) * 5
-                for n, w, x in fields(v):
-                    if n == 1:
-                        rid = _signed(x)
-                    elif n == 2:
-                        keys += _packed(x, w)
-                    elif n == 3:
-                        vals += _packed(x, w)
-                    elif n == 4:
-                        info = _info(x, strings, date_gran)
-                    elif n == 8:
-                        roles += _packed(x, w)
-                    elif n == 9:
-                        mids += _packed(x, w)
-                    elif n == 10:
-                        types += _packed(x, w)
-                members = [
-                    (MEMBER_TYPES[t], ref, strings[r]) for t, ref, r in zip(types, _delta(mids), roles)
-                ]
-                version, changeset, uid, _, ts = info
-                yield (rid, members, _tags(keys, vals, strings), version, changeset, uid, ts)
-
-
-def _dense(buf: bytes, strings, deg, lat_off, lon_off, date_gran):
-    ids, lats, lons, kv = [], [], [], []
-    versions, stamps, changesets, uids, users = [], [], [], [], []
-    for num, wt, v in fields(buf):
-        if num == 1:
-            ids = _delta(_packed(v, wt))
-        elif num == 8:
-            lats = _delta(_packed(v, wt))
-        elif num == 9:
-            lons = _delta(_packed(v, wt))
-        elif num == 10:
-            kv = _packed(v, wt)
-        elif num == 5:
-            for n, w, x in fields(v):
-                if n == 1:
-                    versions = _packed(x, w)
-                elif n == 2:
-                    stamps = _delta(_packed(x, w))
-                elif n == 3:
-                    changesets = _delta(_packed(x, w))
-                elif n == 4:
-                    uids = _delta(_packed(x, w))
-                elif n == 5:
-                    users = _delta(_packed(x, w))
-    k = 0
-    for i, nid in enumerate(ids):
-        tags = {}
-        while k < len(kv) and kv[k] != 0:
-            tags[strings[kv[k]]] = strings[kv[k + 1]]
-            k += 2
-        k += 1
-        yield (
-            nid,
-            deg(lons[i], lon_off),
-            deg(lats[i], lat_off),
-            tags,
-            versions[i] if versions else None,
-            changesets[i] if changesets else None,
-            uids[i] if uids else None,
-            strings[users[i]] if users else None,
-            _ts(stamps[i] * date_gran // 1000) if stamps else None,
-        )
-
-
-def blob_batch(blob: bytes, entity: str) -> pa.RecordBatch:
-    """The rows of one entity kind in a blob, as one Arrow batch."""
-    schema = ARROW_SCHEMAS[entity]
-    columns = list(zip(*decode_block(_block_bytes(blob), entity))) or [()] * len(schema)
-    arrays = []
-    for field, values in zip(schema, columns):
-        if field.type == _TAGS:
-            values = [list(tags.items()) for tags in values]
-        elif field.type == _MEMBERS:
-            values = [[dict(zip(("type", "ref", "role"), m)) for m in members] for members in values]
-        arrays.append(pa.array(values, field.type))
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+        return pa.array((offset + self.step * raw) / 1e9)
+
+    def tags(self, keys: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """Maps of the lists' keys and values; of a key that one entity repeats, the last value counts."""
+        owner = np.repeat(np.arange(len(counts)), counts)
+        one = owner * max(1, len(self.texts)) + self.same[keys.astype(np.int64)]
+        last = len(one) - 1 - np.unique(one[::-1], return_index=True)[1]
+        if len(last) < len(one):
+            last.sort()
+            keys, values, counts = keys[last], values[last], np.bincount(owner[last], minlength=len(counts))
+        return pa.MapArray.from_arrays(_offsets(counts), self.text(keys), self.text(values))
+
+    def edits(self, version, time, changeset, uid, user=None) -> list[pa.Array]:
+        """Columns of an entity's last edit; each argument is numbers and which of them are missing."""
+        seconds = time[0].astype(np.int64) * self.time_step // 1000
+        columns = [pa.array(version[0].astype(np.int64), mask=version[1]).cast(pa.int32())]
+        columns += [pa.array(n.astype(np.int64), mask=missing) for n, missing in (changeset, uid)]
+        if user:
+            columns.append(self.text(*user))
+        return [*columns, pa.array(seconds * 1_000_000, mask=time[1]).cast(_TIME[1])]
+
+
+def _offsets(counts: np.ndarray) -> pa.Array:
+    return pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
+
+
+def _entities(block: _Block, found: Messages, entity: str) -> list[pa.Array]:
+    """The columns of nodes, ways or relations that are stored as one message each."""
+    ids = found.value(1)[0]
+    (keys, counts), (values, _) = found.lists(2), found.lists(3)
+    owner, start, end = found.parts(4)
+    edit = Messages(block.data, start, end)
+
+    def last(field: int) -> tuple[np.ndarray, np.ndarray]:
+        number, missing = np.zeros(found.count, np.uint64), np.ones(found.count, bool)
+        number[owner], missing[owner] = edit.value(field)
+        return number, missing
+
+    tags = block.tags(keys, values, counts)
+    edits = [last(field) for field in (1, 2, 3, 4)]
+    if entity == "node":
+        lat, lon = (zigzag(found.value(field)[0]) for field in (8, 9))
+        place = [block.degrees(lon, block.west), block.degrees(lat, block.south)]
+        return [pa.array(zigzag(ids)), *place, tags, *block.edits(*edits, last(5))]
+    if entity == "way":
+        refs, n = found.lists(8)
+        parts = pa.ListArray.from_arrays(_offsets(n), pa.array(running(zigzag(refs), n)))
+    else:
+        (roles, n), (refs, _), (kinds, _) = (found.lists(field) for field in (8, 9, 10))
+        columns = [pa.array(MEMBER_TYPES).take(pa.array(kinds.astype(np.int64))), pa.array(running(zigzag(refs), n)), block.text(roles)]
+        parts = pa.ListArray.from_arrays(_offsets(n), pa.StructArray.from_arrays(columns, fields=list(_MEMBERS.value_type)))
+    return [pa.array(ids.astype(np.int64)), parts, tags, *block.edits(*edits)]
+
+
+def _dense(block: _Block, start: int, end: int) -> list[pa.Array]:
+    """The columns of nodes that are stored together, each kind of number in one list."""
+    found = Messages(block.data, np.array([start]), np.array([end]))
+    ids, lat, lon = (np.cumsum(zigzag(found.lists(field)[0])) for field in (1, 8, 9))
+    edit = Messages(block.data, *found.parts(5)[1:])
+
+    def last(field: int, steps: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        values = edit.lists(field)[0] if edit.count else np.zeros(0, np.uint64)
+        if not len(values):
+            return np.zeros(len(ids), np.int64), np.ones(len(ids), bool)
+        return np.cumsum(zigzag(values)) if steps else values, np.zeros(len(ids), bool)
+
+    # Each node's keys and values take turns up to a zero in place of a key; a value may be zero too.
+    tags = found.lists(10)[0].astype(np.int64)
+    plain, at, counts = tags.tolist(), 0, []
+    for _ in range(len(ids)):
+        first = at
+        while at < len(plain) and plain[at]:
+            at += 2
+        counts.append((at - first) // 2)
+        at += 1
+    counts = np.array(counts, np.int64)
+    pairs = np.delete(tags, (np.cumsum(2 * counts + 1) - 1)[: np.searchsorted(np.cumsum(2 * counts + 1), len(tags), "right")])
+    maps = block.tags(pairs[::2], pairs[1::2], counts)
+    place = [block.degrees(lon, block.west), block.degrees(lat, block.south)]
+    return [pa.array(ids), *place, maps, *block.edits(last(1, False), last(2), last(3), last(4), last(5))]
+
+
+def decode_blob(blob: bytes, entity: str) -> Iterator[pa.RecordBatch]:
+    """The rows of one entity kind in a blob, as one Arrow batch for each group of entities."""
+    block = _Block(_block_bytes(blob))
+    for group in block.groups:
+        fields = list(spans(block.bytes, *group))
+        found = np.array([(a, b) for n, a, b in fields if n == _FIELD[entity]], np.int64).reshape(-1, 2)
+        groups = [_entities(block, Messages(block.data, *found.T), entity)] if len(found) else []
+        groups += [_dense(block, a, b) for n, a, b in fields if n == 2 and entity == "node"]
+        for columns in groups:
+            yield pa.RecordBatch.from_arrays(columns, schema=ARROW_SCHEMAS[entity])
 
 
 class BlobRun(InputPartition):
@@ -350,7 +250,7 @@ class OsmPbfReader(DataSourceReader):
         with _open(partition.path) as f:
             for off, size in partition.blobs:
                 f.seek(off)
-                yield blob_batch(f.read(size), self.entity)
+                yield from decode_blob(f.read(size), self.entity)
 
 
 class OsmPbfDataSource(DataSource):
@@ -401,7 +301,7 @@ def _decoder(entity: str):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for blob in batch.column("blob"):
-                yield blob_batch(blob.as_py(), entity)
+                yield from decode_blob(blob.as_py(), entity)
 
     return decode
 
