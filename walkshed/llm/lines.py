@@ -21,8 +21,8 @@ CHARACTERS_PER_EDIT = 20
 #: Lines whose lengths fall in the same band of so many characters have blocks of the same size.
 BAND = 10
 
-#: Letters that are counted, one byte for each.
-LETTERS = "etaoins"
+#: Letters that are counted, the most frequent first. Four bits hold a count's remainder by 16.
+LETTERS = "etaoinshrdlcumw"
 
 
 def _keys(wide: Column, size: Column, band: Column, edits: int) -> list[Column]:
@@ -48,7 +48,7 @@ def _index(firsts: DataFrame, edits: int) -> DataFrame:
     """Keys of lines (id, at, line): id, at, key and ``marks``, the counts of letters above ``sought``."""
     size, band = F.col("size"), F.col("band")
     counts = [F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter))) for letter in LETTERS]
-    marks = sum(F.shiftleft(F.least(n, F.lit(255)).cast("long"), 8 * (i + 1)) for i, n in enumerate(counts))
+    marks = sum(F.shiftleft((n % 16).cast("long"), 4 * (i + 1)) for i, n in enumerate(counts))
     bands = F.sequence(F.floor((size - edits) / BAND), F.floor((size + edits) / BAND))
     lines = firsts.withColumn("size", F.length("line")).where(size >= CHARACTERS_PER_EDIT)
     lines = lines.select("id", "at", "size", F.encode("line", "UTF-32").alias("wide"), marks.alias("marks"))
@@ -66,8 +66,10 @@ def _index(firsts: DataFrame, edits: int) -> DataFrame:
 
 def _alike(marks: Column, others: Column, edits: int) -> Column:
     """Whether lines can be within ``edits``, each of which changes two counts by one at most."""
-    count = lambda of, i: F.shiftright(of, 8 * i).bitwiseAND(F.lit(255))
-    apart = sum(F.abs(count(marks, i + 1) - count(others, i + 1)) for i in range(len(LETTERS)))
+    count = lambda of, i: F.shiftright(of, 4 * i).bitwiseAND(F.lit(15))
+    # Remainders lie no further apart, around the circle of 16, than the counts themselves.
+    around = lambda i: F.abs((count(marks, i) - count(others, i) + 8).bitwiseAND(F.lit(15)) - 8)
+    apart = sum(around(i + 1) for i in range(len(LETTERS)))
     # One sum over both sides, not a condition on one, leaves them equal: the index is made and shuffled once.
     return apart + count(marks, 0) * (2 * edits + 1) <= 2 * edits
 
