@@ -161,6 +161,25 @@ def test_pairs_without_a_path_are_not_searched(spark):
     assert sorted(map(tuple, network.connected(edges, pairs).collect())) == [(1, 3), (7, 8), (9, 9)]
 
 
+def test_one_way_streets_part_places(spark):
+    # Two districts (1-4 and 10-12) of two-way streets; 5 can only be left, 6 and 7 only be entered, 20-22 form a ring.
+    both = [(1, 2), (2, 3), (3, 4), (10, 11), (11, 12)]
+    edges = both + [(b, a) for a, b in both] + [(4, 10), (5, 1), (1, 6), (6, 7), (5, 7), (8, 5), (20, 21), (21, 22), (22, 20)]
+    nodes = sorted({n for e in edges for n in e})
+    following = {n: [b for a, b in edges if a == n] for n in nodes}
+    want = set()
+    for n in nodes:
+        stack, seen = [n], {n}
+        while stack:
+            new = [b for b in following[stack.pop()] if b not in seen]
+            seen.update(new)
+            stack += new
+        want |= {(n, m) for m in seen}
+    pairs = spark.createDataFrame([(a, b) for a in nodes for b in nodes], "origin long, target long")
+    found = R.joined_by_paths(spark.createDataFrame(edges, "src long, dst long"), pairs).collect()
+    assert len(found) == len(want) and set(map(tuple, found)) == want
+
+
 def test_oneway_binds_cars_only(spark):
     nodes = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.001, 0.0)], NODES)
     ways = spark.createDataFrame([(1, [1, 2], {"highway": "residential", "oneway": "yes"})], WAYS)

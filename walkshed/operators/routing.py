@@ -7,7 +7,7 @@
 * ``compact_edges`` merges chains of plain shape points into single edges, which
   keeps the hop count (and so the number of search rounds) down to the
   number of junctions on a path.
-* ``components`` labels connected parts of the network.
+* ``components`` labels connected parts of the network; ``joined_by_paths`` minds the direction of its streets.
 * ``nearest_source`` finds the cheapest of many places for every node at once.
 * ``shortest_to_targets`` finds the cheapest way of each trip by steps that cross whole cells of the map.
 """
@@ -294,6 +294,61 @@ def components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("node_id", "component", "size")
 
 
+def _spread(steps: DataFrame, starts: DataFrame) -> DataFrame:
+    """``mark, node``: each mark on every node that the steps (``a`` to ``b``) lead to from where it starts."""
+    new = marked = cut_lineage(starts.select("mark", "node").distinct())
+    while not new.isEmpty():
+        ahead = new.join(steps, F.col("node") == F.col("a")).select("mark", F.col("b").alias("node")).distinct()
+        new = cut_lineage(ahead.join(marked, ["mark", "node"], "left_anti"))
+        marked = marked.unionByName(new)
+    return marked
+
+
+def joined_by_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those distinct ``origin, target`` pairs that a path joins in its direction, or that are one node.
+
+    Nodes joined by two-way streets form districts, so only one-way streets between districts are left to
+    follow. Most ways lead through the largest district around, the hub; those that do not are followed without it.
+    """
+    pairs = pairs.distinct()
+    low, high = F.least("src", "dst"), F.greatest("src", "dst")
+    two_way = edges.groupBy(low.alias("a"), high.alias("b")).agg(F.count_distinct("src").alias("ways")).where("ways = 2")
+    member = cut_lineage(connected_components(two_way.select("a", "b")))
+
+    def placed(df: DataFrame, *ends: str) -> DataFrame:
+        for end in ends:
+            df = df.join(member.select(F.col("id").alias(end), F.col("component").alias("_in")), end, "left").withColumn(
+                f"{end}_in", F.coalesce("_in", end)).drop("_in")
+        return df
+
+    ends = cut_lineage(placed(pairs, "origin", "target"))
+    one_way = cut_lineage(placed(edges.select("src", "dst"), "src", "dst").where("src_in <> dst_in").select(
+        F.col("src_in").alias("a"), F.col("dst_in").alias("b")).distinct())
+    same, other = ends.where("origin_in = target_in"), ends.where("origin_in <> target_in")
+    if one_way.isEmpty() or other.isEmpty():
+        return same.select("origin", "target")
+
+    back = one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    districts = one_way.union(back).select(F.col("a").alias("node")).distinct()
+    parts = connected_components(one_way).withColumnRenamed("id", "node")
+    sizes = member.groupBy(F.col("component").alias("node")).agg(F.count(F.lit(1)).alias("size"))
+    hubs = cut_lineage(
+        districts.join(parts, "node", "left").join(sizes, "node", "left")
+        .groupBy(F.coalesce("component", "node").alias("part"))
+        .agg(F.max(F.struct(F.coalesce("size", F.lit(0)).alias("size"), "node")).alias("hub"))
+        .select(F.col("hub.node").alias("mark"), F.col("hub.node").alias("node")))
+    to_hub = _spread(back, hubs).select(F.col("node").alias("origin_in"), F.col("mark").alias("hub"))
+    from_hub = _spread(one_way, hubs).select(F.col("node").alias("target_in"), F.col("mark").alias("hub"))
+    through = cut_lineage(other.join(to_hub, "origin_in").join(from_hub, ["target_in", "hub"]).select("origin", "target"))
+
+    rest = cut_lineage(other.join(through, ["origin", "target"], "left_anti"))
+    aside = back.join(hubs.select(F.col("node").alias("a")), "a", "left_anti").join(
+        hubs.select(F.col("node").alias("b")), "b", "left_anti")
+    met = _spread(aside, rest.select(F.col("target_in").alias("mark"), F.col("target_in").alias("node")))
+    around = rest.join(met.select(F.col("mark").alias("target_in"), F.col("node").alias("origin_in")), ["target_in", "origin_in"])
+    return same.select("origin", "target").union(through).union(around.select("origin", "target"))
+
+
 def two_hop(edges: DataFrame, with_path: bool = False) -> DataFrame:
     """Edges plus every two-edge path, cheapest per (src, dst), to halve search rounds.
 

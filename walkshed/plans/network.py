@@ -118,12 +118,8 @@ def _components(net: Network) -> DataFrame:
 
 
 def connected(edges: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those ``origin, target`` pairs that lie in one part of the network, or are one node."""
-    comp = cut_lineage(R.components(edges)).select("node_id", "component")
-    ends = pairs.distinct()
-    for end in ("origin", "target"):
-        ends = ends.join(comp.select(F.col("node_id").alias(end), F.col("component").alias(f"{end}_part")), end, "left")
-    return ends.filter("origin = target or origin_part = target_part").select("origin", "target")
+    """Those ``origin, target`` pairs that a path along the directed edges joins, or that are one node."""
+    return R.joined_by_paths(edges, pairs)
 
 
 def trip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
