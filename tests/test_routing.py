@@ -161,6 +161,15 @@ def test_pairs_without_a_path_are_not_searched(spark):
     assert sorted(map(tuple, network.connected(edges, pairs).collect())) == [(1, 3), (7, 8), (9, 9)]
 
 
+def test_search_stops_at_the_costliest_origin(spark):
+    line = [(a, b, 1.0, 1.0, 1.0, []) for i in range(39) for a, b in ((i, i + 1), (i + 1, i))]
+    edges = spark.createDataFrame(line, "src long, dst long, cost double, length_m double, duration_s double, via array<long>")
+    places = spark.createDataFrame([(i, 0.001 * i, 0.0) for i in range(40)], "node_id long, lon double, lat double")
+    trips = spark.createDataFrame([(19, 20), (21, 20)], "origin long, target long")
+    labels = Overlay(edges, places, trips, 16)._labels().collect()
+    assert labels and max(r.cost for r in labels) <= 1.0
+
+
 def test_one_way_streets_part_places(spark):
     # Two districts (1-4 and 10-12) of two-way streets; 5 can only be left, 6 and 7 only be entered, 20-22 form a ring.
     both = [(1, 2), (2, 3), (3, 4), (10, 11), (11, 12)]

@@ -215,29 +215,35 @@ class Overlay:
         step = F.min(F.struct(*(f"step_{c}" for c in _COSTS), "exit")).alias("step")
         steps = cut_lineage(steps.groupBy("node", "following").agg(step).select("node", "following", "step.*"))
 
-        needs = ways.where(F.col("kind") == _NEED).select(
-            F.col("dst").alias("target"), "cell", "part", F.col("src").alias("node"), F.col("cost").alias("worst"))
-        groups = needs.groupBy("target").agg(F.count_distinct("cell", "part").alias("groups"))
+        needs = cut_lineage(ways.where(F.col("kind") == _NEED).select(
+            F.col("dst").alias("target"), "cell", "part", F.col("src").alias("node"), F.col("cost").alias("worst")))
+        groups = cut_lineage(needs.groupBy("target").agg(F.count_distinct("cell", "part").alias("groups")))
         nowhere = F.lit(None).cast("long")
-        new = ways.where(F.col("kind") == _TO_TARGET).select(
+        columns = ["target", "node", *_COSTS, "exit", "following"]
+        reached = ways.where(F.col("kind") == _TO_TARGET).select(
             F.col("dst").alias("target"), F.col("src").alias("node"), *_COSTS, nowhere.alias("exit"), nowhere.alias("following"))
-        known = new
+        known = most = None
         while True:
-            reached = new.select("target", F.col("node").alias("following"), *_COSTS).join(steps, "following").groupBy(
-                "target", "node").agg(F.min(F.struct(
-                    *((F.col(c) + F.col(f"step_{c}")).alias(c) for c in _COSTS), "exit", "following")).alias("best"))
+            # The least that each group of origins is known to need, from the labels of this round and before.
+            met = needs.join(reached.select("target", "node", "cost"), ["target", "node"]).select(
+                "target", "cell", "part", (F.col("worst") + F.col("cost")).alias("most"))
+            most = cut_lineage((met if most is None else most.unionByName(met)).groupBy("target", "cell", "part").agg(
+                F.min("most").alias("most")))
             # Once every group of origins can be reached, the costliest of them bounds its target's search.
-            costs = needs.join(known.select("target", "node", "cost"), ["target", "node"]).groupBy("target", "cell", "part").agg(
-                F.min(F.col("worst") + F.col("cost")).alias("most"))
-            bounds = costs.groupBy("target").agg(F.max("most").alias("most"), F.count(F.lit(1)).alias("reached")).join(
-                groups, "target").where("reached = groups").select("target", "most")
-            reached = reached.select("target", "node", "best.*").join(bounds, "target", "left").where(
-                "most is null or cost <= most").drop("most")
-            new = cut_lineage(reached.alias("r").join(known.alias("k"), (F.col("r.target") == F.col("k.target")) & (
-                F.col("r.node") == F.col("k.node")) & (F.col("k.cost") <= F.col("r.cost")), "left_anti"))
+            bounds = most.groupBy("target").agg(F.max("most").alias("bound"), F.count(F.lit(1)).alias("reached")).join(
+                groups, "target").where("reached = groups").select("target", "bound")
+            new = cut_lineage(reached.join(bounds, "target", "left").where("bound is null or cost <= bound"))
+            known = new.select(*columns) if known is None else known.unionByName(new.select(*columns))
             if new.isEmpty():
                 break
-            known = known.unionByName(new)
+            # Ways beyond the bound are dropped where they arise, before any of them is moved.
+            ahead = new.select("target", F.col("node").alias("following"), *_COSTS, "bound").join(steps, "following").where(
+                F.col("bound").isNull() | (F.col("cost") + F.col("step_cost") <= F.col("bound")))
+            ahead = ahead.groupBy("target", "node").agg(F.min(F.struct(
+                *((F.col(c) + F.col(f"step_{c}")).alias(c) for c in _COSTS), "exit", "following")).alias("best"))
+            reached = cut_lineage(ahead.select("target", "node", "best.*").alias("r").join(known.alias("k"), (
+                F.col("r.target") == F.col("k.target")) & (F.col("r.node") == F.col("k.node")) & (
+                F.col("k.cost") <= F.col("r.cost")), "left_anti"))
         best = known.groupBy("target", "node").agg(F.min(F.struct(*_COSTS, "exit", "following")).alias("best"))
         return cut_lineage(best.select("target", "node", "best.*"))
 
