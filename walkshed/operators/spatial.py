@@ -38,7 +38,7 @@ def with_cells(
     miny: Column | str = "miny",
     maxx: Column | str = "maxx",
     maxy: Column | str = "maxy",
-    margin: float = 0.0,
+    margin: float | Column = 0.0,
 ) -> DataFrame:
     """One row per square cell of side ``size`` under the box, grown by ``margin``.
 
@@ -107,10 +107,12 @@ def nearest_points(
 
     The search is exact at every step. In round k, points sit in cells of side
     r = start_radius * growth^k, and each shape meets the cells under its box
-    grown by r. A shape whose best candidate is at most r away is done: any
-    closer point would lie in those cells. The others go to the next round
-    with a doubled radius; once r spans both tables' extent every point is a
-    candidate, which ends the search. The first radius defaults to the
+    grown by r. The point whose farthest distance to the box is least gives a limit: the nearest
+    point cannot lie beyond it. The cells under the box grown by that limit are then looked at
+    again, and only points within it are measured against the footprint, most often a single one.
+    Boxes travel alone through these joins; footprints join the few pairs that are left.
+    Shapes that meet no point go to the next round with a doubled radius; once r spans both
+    tables' extent every point is a candidate, which ends the search. The first radius defaults to the
     spacing of the points where they stand, so that most shapes finish in the first round,
     however far apart towns are. Cells of side r keep the number of cells per shape near nine. Each round's pending shapes are
     checkpointed, so lineage does not grow with the number of rounds.
@@ -148,21 +150,29 @@ def nearest_points(
     r = max(float(start_radius), 1e-9)
     while True:
         last = r >= span
-        cand = with_cells(pending, r, margin=r).join(
-            pts.withColumns({
-                "cell_x": F.floor(F.col("sx") / F.lit(r)).cast("long"),
-                "cell_y": F.floor(F.col("sy") / F.lit(r)).cast("long"),
-            }),
-            ["cell_x", "cell_y"],
-        )
-        if other_than:
-            cand = cand.filter(F.struct("store_id", "sx", "sy") != F.col(other_than))
-        if not last:
-            # A point whose distance to the shape's box exceeds r cannot be accepted
-            # this round, so cheap box arithmetic drops it before the exact test.
-            gap_x = F.greatest(F.col("minx") - F.col("sx"), F.lit(0.0), F.col("sx") - F.col("maxx"))
-            gap_y = F.greatest(F.col("miny") - F.col("sy"), F.lit(0.0), F.col("sy") - F.col("maxy"))
-            cand = cand.filter(gap_x * gap_x + gap_y * gap_y <= F.lit(r * r))
+        placed = pts.withColumns({
+            "cell_x": F.floor(F.col("sx") / F.lit(r)).cast("long"),
+            "cell_y": F.floor(F.col("sy") / F.lit(r)).cast("long"),
+        })
+
+        def met(boxes: DataFrame, margin: float | Column) -> DataFrame:
+            cand = with_cells(boxes, r, margin=margin).join(placed, ["cell_x", "cell_y"])
+            if other_than:
+                cand = cand.filter(F.struct("store_id", "sx", "sy") != F.col(other_than))
+            return cand
+
+        x, y = (F.col(c) for c in ("sx", "sy"))
+        gap_x = F.greatest(F.col("minx") - x, F.lit(0.0), x - F.col("maxx"))
+        gap_y = F.greatest(F.col("miny") - y, F.lit(0.0), y - F.col("maxy"))
+        far_x = F.greatest(x - F.col("minx"), F.col("maxx") - x)
+        far_y = F.greatest(y - F.col("miny"), F.col("maxy") - y)
+        boxes = pending.drop(shape)
+        # A hair's breadth more, so that rounding loses no point.
+        limit = F.min(F.sqrt(far_x * far_x + far_y * far_y)) * (1 + 1e-9) + 1e-6
+        limits = met(boxes, r).groupBy(*key).agg(limit.alias("_limit"))
+        cand = met(boxes.join(limits, key), F.col("_limit")).filter(
+            gap_x * gap_x + gap_y * gap_y <= F.col("_limit") * F.col("_limit")
+        ).select(*key, "store_id", "sx", "sy").join(pending.select(*key, shape), key)
         # A shape without edges measures +inf, never NULL: a NULL would sort first in
         # the ordering struct and win. Filtering here instead would be pushed into the
         # join condition and evaluate the distance twice.
@@ -174,8 +184,6 @@ def nearest_points(
             .select(*key, "b.store_id", "b.sx", "b.sy", "b.distance")
             .filter(F.col("distance") < F.lit(float("inf")))
         )
-        if not last:
-            best = best.filter(F.col("distance") <= F.lit(r))
         best = cut_lineage(best)
         found.append(best)
         if last:
