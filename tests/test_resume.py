@@ -64,6 +64,21 @@ def test_stream_reads_a_table_of_many_files(spark, data_root, scratch):
     assert rows(s) == rows(router.apply_cost_updates(spark, d, posixpath.join(scratch, "b")))
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    table = posixpath.join(scratch, "replies")
+    # Made-up replies of a routing service.
+    body = '{"trip": {"legs": [{"summary": {"length": 1.5, "time": 60}}]}}'
+    replies = [(i, "route", "pedestrian", [i], 200, body) for i in range(12)]
+    spark.createDataFrame(replies, "request_id long, kind string, costing string, ids array<long>, status int, body string") \
+        .selectExpr("*", "timestamp'2026-01-01 09:00:00' AS received_at").repartition(6, "request_id").write.parquet(table)
+    base = spark.createDataFrame([(i, 1, None, None, None, None) for i in range(12)], ", ".join(
+        f"{c} {'long' if i < 2 else 'double'}" for i, c in enumerate(COLS)))
+    found = route_updates.run(spark, table, base, posixpath.join(scratch, "out"))
+    assert {r["nearest_super_walk_distance"] for r in found.collect()} == {1.5}
+    changes = spark.read.parquet(posixpath.join(scratch, "out", route_updates.CHANGES))
+    assert changes.select("batch").distinct().count() == 1
+
+
 def test_a_batch_writes_only_what_it_changes(spark, scratch):
     table = posixpath.join(scratch, "replies")
     os.makedirs(table)

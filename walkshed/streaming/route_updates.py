@@ -27,6 +27,8 @@ from walkshed.tables import materialize, new_output
 CHANGES = "changes"
 FAILURES = "failures"
 BUILDINGS = "buildings"
+# Bytes of replies read in one batch. Each batch has a price of its own, however little it holds.
+BATCH_BYTES = 1 << 30
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -65,18 +67,18 @@ def run(
     replies: str,
     base: DataFrame,
     root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Process every new file of the table at ``replies``; write and return the buildings table."""
+    """Process every new file of the table at ``replies``; write and return the buildings table.
+
+    A batch takes files up to ``BATCH_BYTES``, or ``files_per_batch`` of them where that is given.
+    """
     schema = spark.read.parquet(replies).schema
     # A stream takes a folder or a pattern; this pattern fits the table alone, be it a file or a folder.
     table = replies.rstrip("/")
     pattern = f"{table[:-1]}[{table[-1]}]"
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(pattern)
-    )
+    share = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    stream = spark.readStream.schema(schema).option(*share).parquet(pattern)
     newest = X.latest_costs(X.cost_updates(stream))
     _process(newest, root, CHANGES, "update")
     _process(X.router_failures(stream), root, FAILURES, "append")
