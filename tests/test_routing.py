@@ -170,6 +170,18 @@ def test_search_stops_at_the_costliest_origin(spark):
     assert labels and max(r.cost for r in labels) <= 1.0
 
 
+def test_one_preparation_serves_several_searches(spark):
+    line = [(a, b, 1.0, 1.0, 1.0, []) for i in range(39) for a, b in ((i, i + 1), (i + 1, i))]
+    edges = spark.createDataFrame(line, "src long, dst long, cost double, length_m double, duration_s double, via array<long>")
+    places = spark.createDataFrame([(i, 0.001 * i, 0.0) for i in range(40)], "node_id long, lon double, lat double")
+    shares = [[(0, 20), (30, 20)], [(39, 20), (5, 3)]]
+    trips = [spark.createDataFrame(share, "origin long, target long") for share in shares]
+    overlay = Overlay(edges, places, trips[0].union(trips[1]), 16)
+    for share, wanted in zip(shares, trips):
+        found = {(r.origin, r.target): r.length_m for r in overlay.search(trips=wanted).collect()}
+        assert found == {(a, b): abs(a - b) for a, b in share}
+
+
 def test_one_way_streets_part_places(spark):
     # Two districts (1-4 and 10-12) of two-way streets; 5 can only be left, 6 and 7 only be entered, 20-22 form a ring.
     both = [(1, 2), (2, 3), (3, 4), (10, 11), (11, 12)]

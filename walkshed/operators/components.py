@@ -26,7 +26,7 @@ def components(edges: DataFrame) -> DataFrame:
     ones, on the smallest node around; rounds end when the edges are stars around the smallest
     nodes, after about as many rounds as the logarithm of the longest chain.
     """
-    stars = tables.cut_lineage(edges.where("a <> b").selectExpr("greatest(a, b) a", "least(a, b) low").distinct())
+    stars = tables.cut_lineage(edges.where("a <> b").selectExpr("greatest(a, b) a", "least(a, b) low").distinct(), spread_out=False)
     before = None
     while True:
         size = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "low").cast("decimal(38,0)"))).first()
@@ -35,4 +35,4 @@ def components(edges: DataFrame) -> DataFrame:
         before = size
         both = stars.selectExpr("a u", "low v").union(stars.selectExpr("low u", "a v"))
         down = _to_smallest(both, with_self=False).selectExpr("a u", "low v")
-        stars = tables.cut_lineage(_to_smallest(down, with_self=True))
+        stars = tables.cut_lineage(_to_smallest(down, with_self=True), spread_out=False)

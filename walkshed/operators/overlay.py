@@ -11,13 +11,14 @@ Costs are those of the whole network, because a path can only leave a cell at a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walkshed.tables import cut_lineage
+from walkshed.tables import cut_lineage, dealt_by
 
 #: Nodes of a cell, at most. The work for a cell grows with their number to the power of three.
 CELL_NODES = 300
@@ -203,20 +204,33 @@ class Overlay:
             .join(_listed(begun, "trips", "origin", "target"), "cell", "left")
         )
 
-    def _labels(self) -> DataFrame:
-        """``target, node``, costs, and the next step: leave the cell at ``exit``, enter the next one at ``following``."""
-        ways = cut_lineage(self.cells.mapInArrow(_ways, "kind long, cell long, part long, src long, dst long, "
+    @cached_property
+    def _cell_ways(self) -> DataFrame:
+        """The rows of ``_ways`` for all cells, found once however many searches follow."""
+        return cut_lineage(self.cells.mapInArrow(_ways, "kind long, cell long, part long, src long, dst long, "
                                                  "cost double, length_m double, duration_s double"))
-        through = ways.where(F.col("kind") == _THROUGH).alias("w")
+
+    @cached_property
+    def _steps(self) -> DataFrame:
+        """The cheapest step between two border nodes: through a cell to its node ``exit``, then on to ``following``."""
+        through = self._cell_ways.where(F.col("kind") == _THROUGH).alias("w")
         steps = through.join(self.crossings.alias("x"), F.col("w.dst") == F.col("x.src")).select(
             F.col("w.src").alias("node"), F.col("x.dst").alias("following"), F.col("x.src").alias("exit"),
             *((F.col(f"w.{c}") + (F.greatest("x.cost", F.lit(_LEAST_COST)) if c == "cost" else F.col(f"x.{c}"))).alias(f"step_{c}") for c in _COSTS),
         )
         step = F.min(F.struct(*(f"step_{c}" for c in _COSTS), "exit")).alias("step")
-        steps = cut_lineage(steps.groupBy("node", "following").agg(step).select("node", "following", "step.*"))
+        return cut_lineage(steps.groupBy("node", "following").agg(step).select("node", "following", "step.*"))
 
-        needs = cut_lineage(ways.where(F.col("kind") == _NEED).select(
-            F.col("dst").alias("target"), "cell", "part", F.col("src").alias("node"), F.col("cost").alias("worst")))
+    def _labels(self, trips: DataFrame | None = None) -> DataFrame:
+        """``target, node``, costs, and the next step: leave the cell at ``exit``, enter the next one at ``following``."""
+        ways = self._cell_ways.where(F.col("kind") != _THROUGH)
+        if trips is not None:
+            ways = ways.join(trips.select(F.col("target").alias("dst")).distinct(), "dst", "left_semi")
+        # Every round looks up both tables, which are far larger than what a round finds.
+        steps = dealt_by(self._steps, "following")
+
+        needs = dealt_by(ways.where(F.col("kind") == _NEED).select(
+            F.col("dst").alias("target"), "cell", "part", F.col("src").alias("node"), F.col("cost").alias("worst")), "target", "node")
         groups = cut_lineage(needs.groupBy("target").agg(F.count_distinct("cell", "part").alias("groups")))
         nowhere = F.lit(None).cast("long")
         columns = ["target", "node", *_COSTS, "exit", "following"]
@@ -228,11 +242,11 @@ class Overlay:
             met = needs.join(reached.select("target", "node", "cost"), ["target", "node"]).select(
                 "target", "cell", "part", (F.col("worst") + F.col("cost")).alias("most"))
             most = cut_lineage((met if most is None else most.unionByName(met)).groupBy("target", "cell", "part").agg(
-                F.min("most").alias("most")))
+                F.min("most").alias("most")), spread_out=False)
             # Once every group of origins can be reached, the costliest of them bounds its target's search.
             bounds = most.groupBy("target").agg(F.max("most").alias("bound"), F.count(F.lit(1)).alias("reached")).join(
                 groups, "target").where("reached = groups").select("target", "bound")
-            new = cut_lineage(reached.join(bounds, "target", "left").where("bound is null or cost <= bound"))
+            new = cut_lineage(reached.join(bounds, "target", "left").where("bound is null or cost <= bound"), spread_out=False)
             known = new.select(*columns) if known is None else known.unionByName(new.select(*columns))
             if new.isEmpty():
                 break
@@ -243,18 +257,25 @@ class Overlay:
                 *((F.col(c) + F.col(f"step_{c}")).alias(c) for c in _COSTS), "exit", "following")).alias("best"))
             reached = cut_lineage(ahead.select("target", "node", "best.*").alias("r").join(known.alias("k"), (
                 F.col("r.target") == F.col("k.target")) & (F.col("r.node") == F.col("k.node")) & (
-                F.col("k.cost") <= F.col("r.cost")), "left_anti"))
+                F.col("k.cost") <= F.col("r.cost")), "left_anti"), spread_out=False)
+        steps.unpersist()
+        needs.unpersist()
         best = known.groupBy("target", "node").agg(F.min(F.struct(*_COSTS, "exit", "following")).alias("best"))
         return cut_lineage(best.select("target", "node", "best.*"))
 
-    def search(self, with_path: bool = False) -> DataFrame:
-        """``origin, target, cost, length_m, duration_s`` (and ``path``) of every trip that has a path."""
-        labels = self._labels()
+    def search(self, with_path: bool = False, trips: DataFrame | None = None) -> DataFrame:
+        """``origin, target, cost, length_m, duration_s`` (and ``path``) of every trip that has a path.
+
+        ``trips`` limits the search to some of the trips.
+        """
+        labels = self._labels(trips)
         placed = labels.join(self.cell_of.withColumnRenamed("node_id", "node"), "node")
         begun = self.trips.join(self.cell_of.withColumnRenamed("node_id", "origin"), "origin").select("cell", "target").distinct()
         useful = _listed(placed.join(begun, ["cell", "target"], "left_semi"), "labels", "target", "node", *_COSTS)
         found = self.cells.where("trips is not null").join(useful, "cell").mapInArrow(
             _arrivals, "origin long, target long, gate long, cost double, length_m double, duration_s double")
+        if trips is not None:
+            found = found.join(trips, ["origin", "target"], "left_semi")
         if not with_path:
             return found.drop("gate")
         found = cut_lineage(found)

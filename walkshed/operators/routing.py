@@ -71,29 +71,30 @@ def maxspeed_kmh(text: Column) -> Column:
     return F.when(v > 0, F.when(text.endswith(" mph"), v * 1.609344).otherwise(v))
 
 
-def way_segments(ways: DataFrame, nodes: DataFrame, keep: Column) -> DataFrame:
+def way_segments(ways: DataFrame, nodes: DataFrame, keep: Column, **of_way: Column) -> DataFrame:
     """Consecutive node pairs of the kept ways, with both nodes present and distinct.
 
-    Returns ``way_id, seq, src, dst, length_m, tags`` where ``seq`` is the
+    Returns ``way_id, seq, src, dst, length_m`` and the columns ``of_way``, where ``seq`` is the
     pair's position in the way. A pair touching a missing node gives nothing.
     """
-    w = ways.filter(F.col("tags").isNotNull() & keep).select("id", "refs", "tags")
+    # What the pairs need of their way is worked out first, so that tags do not travel with each pair.
+    w = ways.filter(F.col("tags").isNotNull() & keep).select("id", "refs", *(c.alias(name) for name, c in of_way.items()))
     n = F.greatest(F.size("refs") - 1, F.lit(0))
     pairs = w.select(
         F.col("id").alias("way_id"),
-        "tags",
+        *of_way,
         F.posexplode(F.arrays_zip(F.slice("refs", 1, n).alias("a"), F.slice("refs", 2, n).alias("b"))).alias(
             "seq", "p"
         ),
-    ).select("way_id", "tags", "seq", F.col("p.a").alias("src"), F.col("p.b").alias("dst"))
+    ).select("way_id", *of_way, "seq", F.col("p.a").alias("src"), F.col("p.b").alias("dst"))
     pairs = pairs.filter(F.col("src") != F.col("dst"))
     pos = nodes.select(F.col("id"), "lon", "lat")
     a = pos.select(F.col("id").alias("src"), F.col("lon").alias("lon1"), F.col("lat").alias("lat1"))
     b = pos.select(F.col("id").alias("dst"), F.col("lon").alias("lon2"), F.col("lat").alias("lat2"))
     j = pairs.join(a, "src").join(b, "dst")
     return j.select(
-        "way_id", "seq", "src", "dst", "tags",
-        G.haversine_m(F.col("lon1"), F.col("lat1"), F.col("lon2"), F.col("lat2")).alias("length_m"),
+        "way_id", "seq", "src", "dst",
+        G.haversine_m(F.col("lon1"), F.col("lat1"), F.col("lon2"), F.col("lat2")).alias("length_m"), *of_way,
     )
 
 
@@ -106,22 +107,19 @@ def street_segments(ways: DataFrame, nodes: DataFrame, profile: str = "pedestria
     comes from ``maxspeed`` where it names one.
     """
     if profile == "pedestrian":
-        seg = way_segments(ways, nodes, walkable())
+        keep = walkable()
         speed_ms = F.lit(WALK_KMH / 3.6)
         fwd = F.lit(True)
         bwd = F.lit(True)
     elif profile == "auto":
-        seg = way_segments(ways, nodes, drivable())
+        keep = drivable()
         speed_ms = F.coalesce(maxspeed_kmh(_tag("maxspeed")), F.lit(DRIVE_KMH)) / 3.6
         ow = F.coalesce(_tag("oneway"), F.lit("no"))
         fwd = ow != "-1"
         bwd = ow != "yes"
     else:
         raise ValueError(f"unknown profile {profile!r}")
-    return seg.select(
-        "way_id", "seq", "src", "dst", "length_m",
-        speed_ms.alias("speed_ms"), fwd.alias("fwd"), bwd.alias("bwd"),
-    )
+    return way_segments(ways, nodes, keep, speed_ms=speed_ms, fwd=fwd, bwd=bwd)
 
 
 def _directed(seg: DataFrame, via: str | None = None) -> DataFrame:
@@ -145,7 +143,12 @@ def street_edges(ways: DataFrame, nodes: DataFrame, profile: str = "pedestrian")
     One row per (src, dst): when several ways join the same pair, the least
     cost wins (length on foot, time by car).
     """
-    seg = street_segments(ways, nodes, profile).withColumn("duration_s", F.col("length_m") / F.col("speed_ms"))
+    return directed_edges(street_segments(ways, nodes, profile), profile)
+
+
+def directed_edges(segments: DataFrame, profile: str) -> DataFrame:
+    """The edges of ``street_edges``, from the node pairs of ``street_segments``."""
+    seg = segments.withColumn("duration_s", F.col("length_m") / F.col("speed_ms"))
     cost = cost_column(profile)
     return _directed(seg).groupBy("src", "dst").agg(
         F.min_by(F.struct("length_m", "duration_s"), F.struct(cost, "length_m", "duration_s")).alias("_e")
@@ -299,7 +302,7 @@ def _spread(steps: DataFrame, starts: DataFrame) -> DataFrame:
     new = marked = cut_lineage(starts.select("mark", "node").distinct())
     while not new.isEmpty():
         ahead = new.join(steps, F.col("node") == F.col("a")).select("mark", F.col("b").alias("node")).distinct()
-        new = cut_lineage(ahead.join(marked, ["mark", "node"], "left_anti"))
+        new = cut_lineage(ahead.join(marked, ["mark", "node"], "left_anti"), spread_out=False)
         marked = marked.unionByName(new)
     return marked
 
@@ -399,4 +402,11 @@ def shortest_to_targets(edges: DataFrame, places: DataFrame, trips: DataFrame, w
     Returns ``origin, target, cost, length_m, duration_s`` (plus ``path``, node ids from origin to
     target with chain nodes expanded) for pairs with a path; a pair of equal nodes costs 0.
     """
-    return Overlay(edges, places, trips).search(with_path)
+    return prepared_search(edges, places, trips, with_path).search(with_path)
+
+
+def prepared_search(edges: DataFrame, places: DataFrame, trips: DataFrame, with_path: bool = False) -> Overlay:
+    """What ``shortest_to_targets`` searches, for several searches of some of the trips each."""
+    if not with_path:
+        edges = edges.withColumn("via", F.array().cast("array<long>"))
+    return Overlay(edges, places, trips)

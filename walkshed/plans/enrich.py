@@ -82,7 +82,7 @@ def enrich(
     if not todo.isEmpty():
         net = network.Network.read(spark, data_dir, profile)
         trips = network.snapped_trips(net, todo)
-        space = network.search_space(net, trips)
+        space = network.search_space(net, trips, with_path=(method == "route"))
         for share in range(commits):
             part = trips.filter(F.pmod(F.xxhash64("store_id"), F.lit(commits)) == share)
             if part.isEmpty():

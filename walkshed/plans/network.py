@@ -15,6 +15,7 @@ from walkshed.functions import geometry as G
 from walkshed.operators import features as feat
 from walkshed.operators import routing as R
 from walkshed.operators import spatial
+from walkshed.operators.overlay import Overlay
 from walkshed.plans import access
 from walkshed.plans.stores import city_members
 from walkshed.sources import osm
@@ -29,6 +30,13 @@ TRIP = ["osm_id", "store_id", "way_point", "nearest_super_geom"]
 CLOSE_SECONDS = 900
 
 
+def street_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Current nodes and ways of the raw map, with only the columns that streets are made of."""
+    nodes = scan(spark, data_dir, "osm_nodes").select("id", "version", "lon", "lat")
+    ways = scan(spark, data_dir, "osm_ways").select("id", "version", "refs", "tags")
+    return osm.current(nodes), osm.current(ways)
+
+
 class Network:
     """The street network of one travel profile, built from the raw map tables."""
 
@@ -38,23 +46,17 @@ class Network:
         self.profile = COSTING[profile]
         self.nodes = nodes
         self.segments = cut_lineage(R.street_segments(ways, nodes, self.profile))
-        seg = self.segments.withColumn("duration_s", F.col("length_m") / F.col("speed_ms"))
-        cost = R.cost_column(self.profile)
-        edges = (
-            R._directed(seg)
-            .groupBy("src", "dst")
-            .agg(F.min_by(F.struct("length_m", "duration_s"), F.struct(cost, "length_m", "duration_s")).alias("_e"))
-            .select("src", "dst", "_e.length_m", "_e.duration_s")
-        )
-        self.edges = cut_lineage(edges)
-        self.net_nodes = cut_lineage(R.network_nodes(self.edges, nodes))
+        self.net_nodes = cut_lineage(R.network_nodes(self.segments, nodes))
+
+    @property
+    def edges(self) -> DataFrame:
+        """Directed edges ``src, dst, length_m, duration_s``, the cheapest per pair of nodes."""
+        return R.directed_edges(self.segments, self.profile)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, profile: str = "pedestrian") -> "Network":
         """The network of the raw tables in ``data_dir``."""
-        nodes = osm.current(scan(spark, data_dir, "osm_nodes"))
-        ways = osm.current(scan(spark, data_dir, "osm_ways"))
-        return cls(spark, nodes, ways, profile)
+        return cls(spark, *street_map(spark, data_dir), profile)
 
     def snap(self, points: DataFrame, key: list[str]) -> DataFrame:
         return R.snap(points, self.net_nodes, key)
@@ -92,8 +94,7 @@ def snap_to_graph_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_graph(spark: SparkSession, data_dir: str, out: str | None = None, profile: str = "pedestrian") -> DataFrame:
     """Write the directed edge table of a profile; return it."""
-    nodes = osm.current(scan(spark, data_dir, "osm_nodes"))
-    ways = osm.current(scan(spark, data_dir, "osm_ways"))
+    nodes, ways = street_map(spark, data_dir)
     e = R.street_edges(ways, nodes, COSTING[profile])
     return materialize(e, out or new_output(spark, f"edges_{COSTING[profile]}"))
 
@@ -156,27 +157,29 @@ def snapped_trips(net: Network, pairs: DataFrame) -> DataFrame:
     return cut_lineage(pairs)
 
 
-def search_space(net: Network, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What the search for snapped trips runs on: merged edges, and the node pairs that a path joins."""
+def search_space(net: Network, trips: DataFrame, with_path: bool = False) -> Overlay:
+    """The network prepared for the search for snapped trips, those that a path joins."""
     nodes = trips.select(F.explode(F.array("home_node", "store_node")).alias("node_id"))
     edges = net.compact(nodes.filter("node_id is not null").distinct())
     ends = trips.filter("home_node is not null and store_node is not null").select(
         F.col("home_node").alias("origin"), F.col("store_node").alias("target")
     )
     # A pair without a path would keep its target's search going over the whole network.
-    return edges, cut_lineage(connected(edges, ends))
+    return R.prepared_search(edges, net.net_nodes, cut_lineage(connected(edges, ends)), with_path)
 
 
 def route_trips(
-    net: Network, trips: DataFrame, with_path: bool = False, space: tuple[DataFrame, DataFrame] | None = None
+    net: Network, trips: DataFrame, with_path: bool = False, space: Overlay | None = None
 ) -> DataFrame:
     """Network cost of each snapped trip: ``TRIP`` columns, ``distance_km, duration_s, reachable`` (+ ``path``).
 
     ``space`` is the search space of these trips or of a larger set that holds them.
     """
-    edges, joined = space or search_space(net, trips)
-    own = trips.select(F.col("home_node").alias("origin"), F.col("store_node").alias("target"))
-    sp = R.shortest_to_targets(edges, net.net_nodes, joined.join(own, ["origin", "target"], "left_semi"), with_path)
+    if space:
+        own = trips.select(F.col("home_node").alias("origin"), F.col("store_node").alias("target"))
+        sp = space.search(with_path, own)
+    else:
+        sp = search_space(net, trips, with_path).search(with_path)
     res = trips.join(
         sp.withColumnRenamed("origin", "home_node").withColumnRenamed("target", "store_node"),
         ["home_node", "store_node"], "left",

@@ -75,14 +75,25 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return materialize(df, path, mode="overwrite")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, spread_out: bool = True) -> DataFrame:
     """Materialize ``df`` as a Parquet stage table in the shared checkpoint folder.
 
     Reading the stage back starts a fresh lineage, so iterative jobs do not
     grow their plans round after round, and a lost executor costs at most
-    one round of recomputation.
+    one round of recomputation. ``spread_out=False`` saves moving a small table's rows once more
+    where a join or an aggregation deals them out anyway.
     """
     spark = df.sparkSession
     path = posixpath.join(checkpoint_dir(spark), "walkshed-stages", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spread(spark.read.parquet(path))
+    stage = spark.read.parquet(path)
+    return spread(stage) if spread_out else stage
+
+
+def dealt_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Keep ``df`` dealt to partitions by ``columns``, for many joins on them.
+
+    Each of these joins then moves its other side only. Unpersist the result after the last one.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *columns).persist()
