@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from walkshed.llm import sharding
+from walkshed.llm import quality, sharding
 from walkshed.llm.decontamination import benchmark_matches
 from walkshed.llm.fingerprints import compare_with_edits, fingerprint, likeness
 from walkshed.llm.licenses import license_scan
@@ -257,6 +259,19 @@ def test_quality_on_labels_held_out(spark, data_root):
     assert len(none) == len(ODD) and all(0 <= r.quality_score <= 1 for r in none)
 
 
+def test_quality_features_of_a_large_batch_need_little_memory():
+    # Made-up words: 4 MB of text in one batch.
+    batch = pa.RecordBatch.from_pydict({"text": ["two or three " * 400] * 800, "label": [1.0] * 800})
+    features = quality._features(np.ones((quality.SLOTS, quality.SIZE), np.float32))
+    tracemalloc.start()
+    try:
+        rows = sum(found.num_rows for found in features(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 800 and peak < 120e6
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     jobs = (remove_repeated_passages, near_duplicates, remove_repeated_lines, license_scan, compare_with_edits)

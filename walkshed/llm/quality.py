@@ -25,6 +25,8 @@ SLOTS, SIZE = 4096, 32
 REACH = 2
 #: About how many labelled documents train the network: a sample by id where there are more.
 TRAINING_ROWS = 50_000
+#: Bytes of text whose word vectors are held at once; they take about a hundred times as much memory.
+POOLED_BYTES = 250_000
 
 _PARTS = 3 * SIZE + 2
 
@@ -155,7 +157,7 @@ def train(vectors: np.ndarray, features: np.ndarray, labels: np.ndarray, width:
 def _scored(net: Network):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in words.steps(batch):
+            for step in words.steps(batch, most=POOLED_BYTES):
                 scores = pa.array(_chance(net.logits(pooled(step["text"], net.vectors))).astype(np.float64))
                 rest = [step[name] for name in step.schema.names]
                 yield pa.RecordBatch.from_arrays([*rest, scores], [*step.schema.names, "quality_score"])
@@ -166,7 +168,7 @@ def _scored(net: Network):
 def _features(vectors: np.ndarray):
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in words.steps(batch):
+            for step in words.steps(batch, most=POOLED_BYTES):
                 found = pa.array(list(pooled(step["text"], vectors)), pa.list_(pa.float32()))
                 yield pa.RecordBatch.from_arrays([step["label"], found], ["label", "features"])
 

@@ -11,8 +11,9 @@ import numpy as np
 
 from walkshed.llm.byte_bpe import byte_bpe, is_byte_level, split_text
 
-#: Characters of words whose ids are remembered, at most.
-REMEMBERED = 8_000_000
+#: Characters of words whose ids are remembered, at most. Each process keeps them as long as it lives,
+#: in about forty times as many bytes.
+REMEMBERED = 2_000_000
 
 #: A space beside other white space: there, words can't be encoded one by one.
 _UNEVEN = re.compile(r"\s | \s")

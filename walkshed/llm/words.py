@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one step handles; a longer text is a step of its own.
-STEP_BYTES = 2_000_000
+STEP_BYTES = 500_000
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
@@ -107,12 +107,12 @@ def split_words(texts: pa.Array, classes: np.ndarray = NO_SPACE) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
-def steps(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most STEP_BYTES of text, or one longer row."""
+def steps(batch: pa.RecordBatch, column: str = "text", most: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with at most ``most`` bytes of text, or one longer row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     at, total = 0, 0
     for i, size in enumerate(sizes):
-        if i > at and total + size > STEP_BYTES:
+        if i > at and total + size > most:
             yield batch.slice(at, i - at)
             at, total = i, 0
         total += size
