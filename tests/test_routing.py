@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from walkshed.operators import overlay as overlays
 from walkshed.operators import routing as R
 from walkshed.operators.overlay import Overlay
 from walkshed.plans import network
@@ -100,6 +101,29 @@ def one_way_town(seed, n=14):
     return places, edges
 
 
+@pytest.mark.parametrize("few", [0, 100_000])
+def test_parts_of_the_trips_share_one_search(spark, monkeypatch, few):
+    tables = []
+    deal = overlays.dealt_by
+    monkeypatch.setattr(overlays, "FEW_LABELS", few, raising=False)
+    monkeypatch.setattr(overlays, "dealt_by", lambda df, *columns: tables.append(columns) or deal(df, *columns))
+    places, streets = one_way_town(4)
+    edges = spark.createDataFrame([(a, b, w, w, w, []) for (a, b), w in streets.items()],
+                                  "src long, dst long, cost double, length_m double, duration_s double, via array<long>")
+    trips = [(o, t) for t in (0, 100, 195) for o in range(t % 7, 196, 9)]
+    town = Overlay(edges, spark.createDataFrame(places, "node_id long, lon double, lat double"),
+                   spark.createDataFrame(trips, "origin long, target long"), 15)
+    found = {}
+    for targets in ((0,), (100, 195)):
+        part = [(o, t) for o, t in trips if t in targets]
+        rows = town.search(trips=spark.createDataFrame(part, "origin long, target long")).collect()
+        assert {(r.origin, r.target) for r in rows} <= set(part)
+        found |= {(r.origin, r.target): r.cost for r in rows}
+    want = {(o, t): dijkstra([(a, b, w) for (a, b), w in streets.items()], o).get(t) for o, t in trips}
+    assert found == pytest.approx({trip: cost for trip, cost in want.items() if cost is not None}, abs=1e-6)
+    assert len(tables) == len(set(tables)), "the network was searched again for the second part"
+
+
 @pytest.mark.parametrize("cell_nodes", [15, 60, 10_000])
 def test_cells_do_not_change_paths(spark, cell_nodes):
     places, streets = one_way_town(cell_nodes)

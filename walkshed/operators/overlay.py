@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from walkshed.tables import cut_lineage, dealt_by
 
-#: Nodes of a cell, at most. The work for a cell grows with their number to the power of three.
+#: Nodes of a cell, at most. Larger cells take more work inside each.
 CELL_NODES = 300
+#: Up to so many labels a round of the search counts as small.
+FEW_LABELS = 100_000
 #: The earth is 2**GRID finest squares wide and high; one of level s joins 2**s by 2**s of them.
 GRID = 20
 LEVELS = range(16)
@@ -73,8 +75,20 @@ class _Cell:
         self.costs[0] = np.maximum(self.costs[0], _LEAST_COST)
         self.costs[:, range(size), range(size)] = 0.0
         least = self.costs[0]
-        for k in range(size):
-            a, b = np.nonzero(least[:, k, None] + least[k] < least)
+        joined = np.isfinite(least)
+        into, out = joined.sum(axis=0), joined.sum(axis=1)
+        waiting = np.ones(size, bool)
+        for _ in range(size):
+            # Ways are led first through the nodes that join the fewest pairs: most nodes then cost next to nothing.
+            k = np.where(waiting, into * out, size * size + 1).argmin()
+            waiting[k] = False
+            before, after = np.flatnonzero(joined[:, k]), np.flatnonzero(joined[k])
+            a, b = np.nonzero(least[before, k, None] + least[k, after] < least[np.ix_(before, after)])
+            a, b = before[a], after[b]
+            new = ~joined[a, b]
+            joined[a, b] = True
+            into += np.bincount(b[new], minlength=size)
+            out += np.bincount(a[new], minlength=size)
             self.costs[:, a, b] = self.costs[:, a, k] + self.costs[:, k, b]
             self.first[a, b] = self.first[a, k]
 
@@ -204,6 +218,11 @@ class Overlay:
             .join(_listed(begun, "trips", "origin", "target"), "cell", "left")
         )
 
+    def _dealt_cells(self) -> DataFrame:
+        """The cells, dealt to a fixed number of tasks: their rows are small, but each one takes long."""
+        parts = int(self.cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.cells.repartition(parts, "cell")
+
     @cached_property
     def _cell_ways(self) -> DataFrame:
         """The rows of ``_ways`` for all cells, found once however many searches follow."""
@@ -221,45 +240,57 @@ class Overlay:
         step = F.min(F.struct(*(f"step_{c}" for c in _COSTS), "exit")).alias("step")
         return cut_lineage(steps.groupBy("node", "following").agg(step).select("node", "following", "step.*"))
 
-    def _labels(self, trips: DataFrame | None = None) -> DataFrame:
+    @cached_property
+    def _all_labels(self) -> DataFrame:
+        """The labels of all targets, found once: the rounds of a search take about as long for a few of them."""
+        return self._labels()
+
+    def _labels(self) -> DataFrame:
         """``target, node``, costs, and the next step: leave the cell at ``exit``, enter the next one at ``following``."""
         ways = self._cell_ways.where(F.col("kind") != _THROUGH)
-        if trips is not None:
-            ways = ways.join(trips.select(F.col("target").alias("dst")).distinct(), "dst", "left_semi")
         # Every round looks up both tables, which are far larger than what a round finds.
         steps = dealt_by(self._steps, "following")
-
         needs = dealt_by(ways.where(F.col("kind") == _NEED).select(
             F.col("dst").alias("target"), "cell", "part", F.col("src").alias("node"), F.col("cost").alias("worst")), "target", "node")
-        groups = cut_lineage(needs.groupBy("target").agg(F.count_distinct("cell", "part").alias("groups")))
+        groups = cut_lineage(needs.groupBy("target").agg(F.count_distinct("cell", "part").alias("groups")), spread_out=False)
         nowhere = F.lit(None).cast("long")
         columns = ["target", "node", *_COSTS, "exit", "following"]
         reached = ways.where(F.col("kind") == _TO_TARGET).select(
             F.col("dst").alias("target"), F.col("src").alias("node"), *_COSTS, nowhere.alias("exit"), nowhere.alias("following"))
         known = most = None
         while True:
+            new = cut_lineage(reached, spread_out=False)
+            count = new.count()
+            if known is not None and not count:
+                break
             # The least that each group of origins is known to need, from the labels of this round and before.
-            met = needs.join(reached.select("target", "node", "cost"), ["target", "node"]).select(
+            met = needs.join(new.select("target", "node", "cost"), ["target", "node"]).select(
                 "target", "cell", "part", (F.col("worst") + F.col("cost")).alias("most"))
             most = cut_lineage((met if most is None else most.unionByName(met)).groupBy("target", "cell", "part").agg(
                 F.min("most").alias("most")), spread_out=False)
             # Once every group of origins can be reached, the costliest of them bounds its target's search.
             bounds = most.groupBy("target").agg(F.max("most").alias("bound"), F.count(F.lit(1)).alias("reached")).join(
                 groups, "target").where("reached = groups").select("target", "bound")
-            new = cut_lineage(reached.join(bounds, "target", "left").where("bound is null or cost <= bound"), spread_out=False)
-            known = new.select(*columns) if known is None else known.unionByName(new.select(*columns))
-            if new.isEmpty():
-                break
+            within = new.join(bounds, "target", "left").where("bound is null or cost <= bound")
+            if count > FEW_LABELS:
+                # Later rounds read these labels again and again, so those beyond the bound are left behind.
+                within = cut_lineage(within, spread_out=False)
+                new = within.select(*columns)
+            known = before = new if known is None else known.unionByName(new)
+            if count <= FEW_LABELS:
+                # The last rounds go on for a few targets only; labels of all others stay where they are.
+                before = known.join(F.broadcast(new.select("target").distinct()), "target", "left_semi")
             # Ways beyond the bound are dropped where they arise, before any of them is moved.
-            ahead = new.select("target", F.col("node").alias("following"), *_COSTS, "bound").join(steps, "following").where(
+            ahead = within.select("target", F.col("node").alias("following"), *_COSTS, "bound").join(steps, "following").where(
                 F.col("bound").isNull() | (F.col("cost") + F.col("step_cost") <= F.col("bound")))
             ahead = ahead.groupBy("target", "node").agg(F.min(F.struct(
                 *((F.col(c) + F.col(f"step_{c}")).alias(c) for c in _COSTS), "exit", "following")).alias("best"))
-            reached = cut_lineage(ahead.select("target", "node", "best.*").alias("r").join(known.alias("k"), (
+            reached = ahead.select("target", "node", "best.*").alias("r").join(before.alias("k"), (
                 F.col("r.target") == F.col("k.target")) & (F.col("r.node") == F.col("k.node")) & (
-                F.col("k.cost") <= F.col("r.cost")), "left_anti"), spread_out=False)
+                F.col("k.cost") <= F.col("r.cost")), "left_anti").select(*columns)
         steps.unpersist()
         needs.unpersist()
+        known = known.join(bounds, "target", "left").where("bound is null or cost <= bound")
         best = known.groupBy("target", "node").agg(F.min(F.struct(*_COSTS, "exit", "following")).alias("best"))
         return cut_lineage(best.select("target", "node", "best.*"))
 
@@ -268,11 +299,13 @@ class Overlay:
 
         ``trips`` limits the search to some of the trips.
         """
-        labels = self._labels(trips)
+        labels = self._all_labels
+        if trips is not None:
+            labels = labels.join(trips.select("target").distinct(), "target", "left_semi")
         placed = labels.join(self.cell_of.withColumnRenamed("node_id", "node"), "node")
         begun = self.trips.join(self.cell_of.withColumnRenamed("node_id", "origin"), "origin").select("cell", "target").distinct()
         useful = _listed(placed.join(begun, ["cell", "target"], "left_semi"), "labels", "target", "node", *_COSTS)
-        found = self.cells.where("trips is not null").join(useful, "cell").mapInArrow(
+        found = self._dealt_cells().where("trips is not null").join(useful, "cell").mapInArrow(
             _arrivals, "origin long, target long, gate long, cost double, length_m double, duration_s double")
         if trips is not None:
             found = found.join(trips, ["origin", "target"], "left_semi")
@@ -300,7 +333,7 @@ class Overlay:
                               F.coalesce("exit", "target").alias("b"))
         inside = inside.union(found.select("origin", "target", F.lit(-1), "origin", "gate")).where("a <> b")
         wanted = inside.select("a", "b").distinct().join(self.cell_of.withColumnRenamed("node_id", "a"), "a")
-        legs = self.cells.join(_listed(wanted, "legs", "a", "b"), "cell").mapInArrow(_legs, "a long, b long, way array<long>")
+        legs = self._dealt_cells().join(_listed(wanted, "legs", "a", "b"), "cell").mapInArrow(_legs, "a long, b long, way array<long>")
         across = stops.where("following is not null").select(
             "origin", "target", (2 * F.col("place") + 1).alias("place"), F.col("exit").alias("src"), F.col("following").alias("dst"))
         crossed = across.join(self.crossings, ["src", "dst"]).select(

@@ -7,8 +7,8 @@ driving) and the method (cost matrix or one route per trip). Each run:
    profile's own column;
 2. drops trips already recorded in the results table, reachable or not, so
    unreachable trips are not retried;
-3. routes the rest in shares, appending each to the results table, keyed by
-   trip and profile (these commits are what a restart resumes from);
+3. searches the network once for the rest, then routes them in shares, appending each to
+   the results table, keyed by trip and profile (these commits are what a restart resumes from);
 4. writes the updated buildings table to a new location.
 
 Rerunning over its own output routes nothing new and changes nothing. To go on
