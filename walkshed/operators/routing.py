@@ -298,11 +298,12 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _spread(steps: DataFrame, starts: DataFrame) -> DataFrame:
-    """``mark, node``: each mark on every node that the steps (``a`` to ``b``) lead to from where it starts."""
-    new = marked = cut_lineage(starts.select("mark", "node").distinct())
+    """``way, mark, node``: each mark on every node that the steps (``a`` to ``b``) of its way lead to from where it starts."""
+    columns = ["way", "mark", "node"]
+    new = marked = cut_lineage(starts.select(*columns).distinct(), spread_out=False)
     while not new.isEmpty():
-        ahead = new.join(steps, F.col("node") == F.col("a")).select("mark", F.col("b").alias("node")).distinct()
-        new = cut_lineage(ahead.join(marked, ["mark", "node"], "left_anti"), spread_out=False)
+        ahead = new.join(steps.withColumnRenamed("a", "node"), ["way", "node"]).select("way", "mark", F.col("b").alias("node"))
+        new = cut_lineage(ahead.distinct().join(marked, columns, "left_anti"), spread_out=False)
         marked = marked.unionByName(new)
     return marked
 
@@ -340,14 +341,17 @@ def joined_by_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
         .groupBy(F.coalesce("component", "node").alias("part"))
         .agg(F.max(F.struct(F.coalesce("size", F.lit(0)).alias("size"), "node")).alias("hub"))
         .select(F.col("hub.node").alias("mark"), F.col("hub.node").alias("node")))
-    to_hub = _spread(back, hubs).select(F.col("node").alias("origin_in"), F.col("mark").alias("hub"))
-    from_hub = _spread(one_way, hubs).select(F.col("node").alias("target_in"), F.col("mark").alias("hub"))
+    # Both ways at once, which halves the rounds.
+    to, off = F.lit("to").alias("way"), F.lit("from").alias("way")
+    met = _spread(back.select(to, "*").union(one_way.select(off, "*")), hubs.select(to, "*").union(hubs.select(off, "*")))
+    to_hub = met.where("way = 'to'").select(F.col("node").alias("origin_in"), F.col("mark").alias("hub"))
+    from_hub = met.where("way = 'from'").select(F.col("node").alias("target_in"), F.col("mark").alias("hub"))
     through = cut_lineage(other.join(to_hub, "origin_in").join(from_hub, ["target_in", "hub"]).select("origin", "target"))
 
     rest = cut_lineage(other.join(through, ["origin", "target"], "left_anti"))
     aside = back.join(hubs.select(F.col("node").alias("a")), "a", "left_anti").join(
         hubs.select(F.col("node").alias("b")), "b", "left_anti")
-    met = _spread(aside, rest.select(F.col("target_in").alias("mark"), F.col("target_in").alias("node")))
+    met = _spread(aside.select(to, "*"), rest.select(to, F.col("target_in").alias("mark"), F.col("target_in").alias("node")))
     around = rest.join(met.select(F.col("mark").alias("target_in"), F.col("node").alias("origin_in")), ["target_in", "origin_in"])
     return same.select("origin", "target").union(through).union(around.select("origin", "target"))
 
