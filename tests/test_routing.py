@@ -194,6 +194,24 @@ def test_search_stops_at_the_costliest_origin(spark):
     assert labels and max(r.cost for r in labels) <= 1.0
 
 
+def test_ways_through_a_cell_stay_together(spark, monkeypatch):
+    held = []
+    deal = overlays.dealt_by
+    monkeypatch.setattr(overlays, "dealt_by", lambda df, *columns: held.append(df.count()) or deal(df, *columns))
+    places, streets = one_way_town(6)
+    edges = spark.createDataFrame([(a, b, w, w, w, []) for (a, b), w in streets.items()],
+                                  "src long, dst long, cost double, length_m double, duration_s double, via array<long>")
+    town = Overlay(edges, spark.createDataFrame(places, "node_id long, lon double, lat double"),
+                   spark.createDataFrame([(0, 195)], "origin long, target long"), 15)
+    labels = town._labels()
+    assert held[0] <= town.cells.count(), "each way through a cell is moved by itself"
+    # One label for each target and border node at most, with the least cost.
+    found = {r.node: r.cost for r in labels.collect()}
+    assert len(found) == labels.count()
+    for node, cost in found.items():
+        assert cost == pytest.approx(dijkstra([(a, b, w) for (a, b), w in streets.items()], node)[195], abs=1e-6)
+
+
 def test_one_preparation_serves_several_searches(spark):
     line = [(a, b, 1.0, 1.0, 1.0, []) for i in range(39) for a, b in ((i, i + 1), (i + 1, i))]
     edges = spark.createDataFrame(line, "src long, dst long, cost double, length_m double, duration_s double, via array<long>")

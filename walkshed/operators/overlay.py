@@ -109,6 +109,8 @@ def _batch(schema: pa.Schema, columns: list[list[np.ndarray]]) -> pa.RecordBatch
 _IDS = [(c, pa.int64()) for c in ("kind", "cell", "part", "src", "dst")]
 _WAYS = pa.schema(_IDS + [(c, pa.float64()) for c in _COSTS])
 _ARRIVALS = pa.schema([(c, pa.int64()) for c in ("origin", "target", "gate")] + [(c, pa.float64()) for c in _COSTS])
+_LABELS = pa.schema([(c, pa.int64()) for c in ("target", "node")] + [(c, pa.float64()) for c in _COSTS]
+                    + [(c, pa.int64()) for c in ("exit", "following")])
 _THROUGH, _TO_TARGET, _NEED = range(3)
 
 
@@ -147,6 +149,33 @@ def _ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(_WAYS, columns)
 
 
+def _crossed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best way through a cell from each of its border nodes, for every target whose labels lie behind its exits."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            columns = [[] for _ in _LABELS]
+            ways, labels = row["ways"], {c: np.array(v) for c, v in row["labels"].items()}
+            ids = np.unique(ways["src"])
+            costs = np.full((3, len(ids), len(ids)), np.inf)
+            costs[:, np.searchsorted(ids, ways["src"]), np.searchsorted(ids, ways["dst"])] = [ways[c] for c in _COSTS]
+            order = np.lexsort((labels["following"], labels["exit"], labels["target"]))
+            labels = {c: v[order] for c, v in labels.items()}
+            exits, onward = np.searchsorted(ids, labels["exit"]), np.array([labels[c] for c in _COSTS])
+            targets, begins = np.unique(labels["target"], return_index=True)
+            for to, begin, end in zip(targets, begins, [*begins[1:], len(order)], strict=True):
+                through = costs[:, :, exits[begin:end]] + onward[:, None, begin:end]
+                # Of equally cheap ways the shortest counts.
+                cheapest = through[0] == through[0].min(axis=1, keepdims=True)
+                best = np.where(cheapest, through[1], np.inf).argmin(axis=1)
+                through = through[:, np.arange(len(ids)), best]
+                found = np.isfinite(through[0]) & (through[0] <= labels["bound"][begin])
+                last = begin + best[found]
+                values = np.full(len(last), to), ids[found], *through[:, found], labels["exit"][last], labels["following"][last]
+                for column, value in zip(columns, values, strict=True):
+                    column.append(value)
+            yield _batch(_LABELS, columns)
+
+
 def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The best border node to leave by, for every trip that begins in a cell."""
     for batch in batches:
@@ -204,7 +233,7 @@ class Overlay:
         for end in ("src", "dst"):
             edges = edges.join(self.cell_of.select(F.col("node_id").alias(end), F.col("cell").alias(f"{end}_cell")), end)
         edges = cut_lineage(edges)
-        self.crossings = edges.where("src_cell <> dst_cell").drop("src_cell", "dst_cell")
+        self.crossings = edges.where("src_cell <> dst_cell").drop("dst_cell").withColumnRenamed("src_cell", "cell")
 
         border = self.crossings.select(F.explode(F.array("src", "dst")).alias("node_id"), F.lit(True).alias("is_border"))
         targets = self.trips.select(F.col("target").alias("node_id"), F.lit(True).alias("is_target"))
@@ -229,17 +258,6 @@ class Overlay:
         return cut_lineage(self.cells.mapInArrow(_ways, "kind long, cell long, part long, src long, dst long, "
                                                  "cost double, length_m double, duration_s double"))
 
-    @cached_property
-    def _steps(self) -> DataFrame:
-        """The cheapest step between two border nodes: through a cell to its node ``exit``, then on to ``following``."""
-        through = self._cell_ways.where(F.col("kind") == _THROUGH).alias("w")
-        steps = through.join(self.crossings.alias("x"), F.col("w.dst") == F.col("x.src")).select(
-            F.col("w.src").alias("node"), F.col("x.dst").alias("following"), F.col("x.src").alias("exit"),
-            *((F.col(f"w.{c}") + (F.greatest("x.cost", F.lit(_LEAST_COST)) if c == "cost" else F.col(f"x.{c}"))).alias(f"step_{c}") for c in _COSTS),
-        )
-        step = F.min(F.struct(*(f"step_{c}" for c in _COSTS), "exit")).alias("step")
-        return cut_lineage(steps.groupBy("node", "following").agg(step).select("node", "following", "step.*"))
-
     @cached_property
     def _all_labels(self) -> DataFrame:
         """The labels of all targets, found once: the rounds of a search take about as long for a few of them."""
@@ -247,9 +265,9 @@ class Overlay:
 
     def _labels(self) -> DataFrame:
         """``target, node``, costs, and the next step: leave the cell at ``exit``, enter the next one at ``following``."""
-        ways = self._cell_ways.where(F.col("kind") != _THROUGH)
+        ways = self._cell_ways
         # Every round looks up both tables, which are far larger than what a round finds.
-        steps = dealt_by(self._steps, "following")
+        through = dealt_by(_listed(ways.where(F.col("kind") == _THROUGH), "ways", "src", "dst", *_COSTS), "cell")
         needs = dealt_by(ways.where(F.col("kind") == _NEED).select(
             F.col("dst").alias("target"), "cell", "part", F.col("src").alias("node"), F.col("cost").alias("worst")), "target", "node")
         groups = cut_lineage(needs.groupBy("target").agg(F.count_distinct("cell", "part").alias("groups")), spread_out=False)
@@ -280,15 +298,19 @@ class Overlay:
             if count <= FEW_LABELS:
                 # The last rounds go on for a few targets only; labels of all others stay where they are.
                 before = known.join(F.broadcast(new.select("target").distinct()), "target", "left_semi")
-            # Ways beyond the bound are dropped where they arise, before any of them is moved.
-            ahead = within.select("target", F.col("node").alias("following"), *_COSTS, "bound").join(steps, "following").where(
-                F.col("bound").isNull() | (F.col("cost") + F.col("step_cost") <= F.col("bound")))
-            ahead = ahead.groupBy("target", "node").agg(F.min(F.struct(
-                *((F.col(c) + F.col(f"step_{c}")).alias(c) for c in _COSTS), "exit", "following")).alias("best"))
-            reached = ahead.select("target", "node", "best.*").alias("r").join(before.alias("k"), (
+            # Labels move to the cells that lead to them. Each cell finds its best ways to a target at once, so that
+            # only one way from each of its border nodes is moved on, and none beyond the bound.
+            onto = self.crossings.select("cell", F.col("src").alias("exit"), F.col("dst").alias("node"), *(
+                (F.greatest(c, F.lit(_LEAST_COST)) if c == "cost" else F.col(c)).alias(f"step_{c}") for c in _COSTS))
+            behind = within.drop("exit", "following").join(onto, "node").select(
+                "cell", "target", F.coalesce("bound", F.lit(float("inf"))).alias("bound"), "exit", F.col("node").alias("following"),
+                *((F.col(c) + F.col(f"step_{c}")).alias(c) for c in _COSTS)).where("cost <= bound")
+            ahead = _listed(behind, "labels", "target", "bound", "exit", "following", *_COSTS).join(through, "cell").mapInArrow(
+                _crossed, "target long, node long, cost double, length_m double, duration_s double, exit long, following long")
+            reached = ahead.alias("r").join(before.alias("k"), (
                 F.col("r.target") == F.col("k.target")) & (F.col("r.node") == F.col("k.node")) & (
                 F.col("k.cost") <= F.col("r.cost")), "left_anti").select(*columns)
-        steps.unpersist()
+        through.unpersist()
         needs.unpersist()
         known = known.join(bounds, "target", "left").where("bound is null or cost <= bound")
         best = known.groupBy("target", "node").agg(F.min(F.struct(*_COSTS, "exit", "following")).alias("best"))
