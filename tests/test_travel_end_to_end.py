@@ -112,3 +112,33 @@ def test_driving_routes_are_fastest_and_follow_the_streets(spark, data_root):
         assert driven == pytest.approx(dijkstra(adj, r.path[0])[r.path[-1]], abs=1e-6)
         access_s = (legs["home", r.osm_id] + legs["store", r.store_id]) / (50 / 3.6)
         assert r.duration_s == pytest.approx(driven + access_s, abs=1e-3)
+
+
+def test_both_kinds_of_walks_share_positions_and_edges(spark, scratch, monkeypatch):
+    degree = 6378137 * math.pi / 180
+    texts = "addr_housename string, addr_housenumber string, brand string, name string, operator string, ref string, shop string"
+    at = lambda lon: {"x": lon * degree, "y": 0.0}
+    x = 0.001 * degree
+    home = [{"x": x + dx, "y": float(dy)} for dx, dy in ((-5, -5), (5, -5), (5, 5), (-5, 5), (-5, -5))]
+    tables = {
+        "map_points": ([(i, *[None] * 6, "supermarket", None, at(lon)) for i, lon in ((1, 0.0), (2, 0.004))],
+                       f"osm_id long, {texts}, amenity string, way struct<x:double,y:double>"),
+        "map_polygons": ([(3, *[None] * 7, "house", None, None, 100.0, [[home]])],
+                         f"osm_id long, {texts}, building string, landuse string, boundary string, way_area double, "
+                         "way array<array<array<struct<x:double,y:double>>>>"),
+        "osm_nodes": ([(i, 0.001 * i, 0.0, 1) for i in range(5)], "id long, lon double, lat double, version int"),
+        "osm_ways": ([(1, list(range(5)), {"highway": "path"}, 1)], "id long, refs array<long>, tags map<string,string>, version int"),
+    }
+    for name, (rows, schema) in tables.items():
+        frame = spark.createDataFrame(rows, schema)
+        if name.startswith("osm"):
+            frame = frame.withColumn("timestamp", F.lit("2026-01-01").cast("timestamp"))
+        frame.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    calls = []
+    for step in ("snap", "compact"):
+        plain = getattr(network.Network, step)
+        monkeypatch.setattr(network.Network, step, lambda *a, step=step, plain=plain: calls.append(step) or plain(*a))
+    row, = network.quickest_store_on_foot(spark, scratch).collect()
+    assert (row.osm_id, row.store_id, row.straight_store_id) == (3, 1, 1)
+    assert row.distance_km == pytest.approx(gc(0, 0, 0.001, 0) / 1000, abs=1e-6) == row.straight_km
+    assert calls == ["snap", "compact"]

@@ -157,10 +157,14 @@ def snapped_trips(net: Network, pairs: DataFrame) -> DataFrame:
     return cut_lineage(pairs)
 
 
-def search_space(net: Network, trips: DataFrame, with_path: bool = False) -> Overlay:
-    """The network prepared for the search for snapped trips, those that a path joins."""
-    nodes = trips.select(F.explode(F.array("home_node", "store_node")).alias("node_id"))
-    edges = net.compact(nodes.filter("node_id is not null").distinct())
+def search_space(net: Network, trips: DataFrame, with_path: bool = False, edges: DataFrame | None = None) -> Overlay:
+    """The network prepared for the search for snapped trips, those that a path joins.
+
+    ``edges`` are its compacted edges, if they are known and keep all ends of the trips.
+    """
+    if edges is None:
+        nodes = trips.select(F.explode(F.array("home_node", "store_node")).alias("node_id"))
+        edges = net.compact(nodes.filter("node_id is not null").distinct())
     ends = trips.filter("home_node is not null and store_node is not null").select(
         F.col("home_node").alias("origin"), F.col("store_node").alias("target")
     )
@@ -283,7 +287,13 @@ def quickest_store_on_foot(spark: SparkSession, data_dir: str) -> DataFrame:
     best = R.nearest_source(edges, sources).join(snapped, "node").select(
         F.col("at").alias("way_point"), F.col("source").alias("quickest_id"),
         ((F.col("cost") + F.col("access_m")) / 1000.0).alias("quickest_km"))
-    straight = route_trips(net, snapped_trips(net, trip_pairs_of(homes))).select(
+    # The walks to the nearest stores begin and end at the same positions, on the same edges.
+    trips = homes.filter("store_id is not null").select(*TRIP).distinct()
+    for end, point in (("home", "way_point"), ("store", "nearest_super_geom")):
+        trips = trips.join(snapped.select(
+            F.col("at").alias(point), F.col("node").alias(f"{end}_node"), F.col("access_m").alias(f"{end}_access_m")), point, "left")
+    trips = cut_lineage(trips)
+    straight = route_trips(net, trips, space=search_space(net, trips, edges=edges)).select(
         *TRIP, F.col("distance_km").alias("straight_km"))
     found = homes.join(best, "way_point", "left").join(straight, TRIP, "left")
     # Both lengths are sums in different orders: one walk must not seem longer than itself.
