@@ -106,6 +106,12 @@ def _batch(schema: pa.Schema, columns: list[list[np.ndarray]]) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows one by one: a batch may hold thousands of cells, whose lists take far more room as Python objects."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 _IDS = [(c, pa.int64()) for c in ("kind", "cell", "part", "src", "dst")]
 _WAYS = pa.schema(_IDS + [(c, pa.float64()) for c in _COSTS])
 _ARRIVALS = pa.schema([(c, pa.int64()) for c in ("origin", "target", "gate")] + [(c, pa.float64()) for c in _COSTS])
@@ -121,7 +127,7 @@ def _ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     border node ``src``, the costliest way to one of a group of origins that want target ``dst``.
     """
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _rows(batch):
             cell, columns = _Cell(row), [[] for _ in _WAYS]
 
             def put(kind: int, part: int, src: np.ndarray, dst: np.ndarray, costs: np.ndarray) -> None:
@@ -152,7 +158,7 @@ def _ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _crossed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The best way through a cell from each of its border nodes, for every target whose labels lie behind its exits."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _rows(batch):
             columns = [[] for _ in _LABELS]
             ways, labels = row["ways"], {c: np.array(v) for c, v in row["labels"].items()}
             ids = np.unique(ways["src"])
@@ -179,7 +185,7 @@ def _crossed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The best border node to leave by, for every trip that begins in a cell."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _rows(batch):
             cell, columns = _Cell(row), [[] for _ in _ARRIVALS]
             labels: dict[int, list[int]] = {}
             for i, to in enumerate(row["labels"]["target"]):
@@ -204,7 +210,7 @@ def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _legs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The nodes passed inside a cell between the two ends of each leg; the first one is left out."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _rows(batch):
             cell, edges = _Cell(row), row["edges"]
             via = dict(zip(zip(edges["src"], edges["dst"], strict=True), edges["via"], strict=True))
             ends = row["legs"]["a"], row["legs"]["b"]
