reload_regions: read the raw map once for all imports

Symptom: Each of the three imports read and reduced the raw tables again, up to four times, and joined ways to their nodes three times.
Evidence: On ten thousandths of a GB of map tables the query read 2,235,714 rows and moved 115 MB between tasks; its plans held 54 repeated exchanges on the larger tables.
Fix: Current rows are written once and serve all imports. Cutting out a box stores each part before the next one needs it, and polygons, relations and rejects share one table of way positions.
Effect: at 1 GB of input CPU 1292 -> 619 s, shuffle 7.36 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.51 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 406 -> 134 MB; at 6 GB of input CPU 4030 -> 1136 s, shuffle 43.33 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 27.24 -> 13.93 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 404 -> 268 MB; with hot keys, at 1 GB of input CPU 1328 -> 579 s, shuffle 7.35 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 2.50 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 406 -> 134 MB.

@@ -45,20 +45,25 @@ def write_region(df: DataFrame, path: str, region: str, mode: str) -> None:
     df.write.mode("overwrite").parquet(posixpath.join(path, region_folder(region)))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once, for several joins that each deal out its rows."""
+    return cut_lineage(df, spread_out=False)
+
+
 def import_extract(ex: osm.Extract, box: osm.Box, region: str, out: str, mode: str = "create") -> dict[str, str]:
     """Import the part of ``ex`` in ``box`` as ``region`` below ``out``.
 
     Writes ``points``, ``polygons`` and ``rejects``; returns their paths.
     """
-    clip = osm.clip_to_box(ex, box, whole_relations=True)
-    clip = osm.Extract(cut_lineage(clip.nodes), cut_lineage(clip.ways), cut_lineage(clip.relations))
-    stitched = osm.stitched_relations(clip.relations, clip.ways, clip.nodes)
+    clip = osm.clip_to_box(ex, box, whole_relations=True, keep=stored)
+    positions = osm.outline_positions(clip)
+    stitched = osm.stitched_relations(clip.relations, clip.ways, clip.nodes, positions)
     # Member ways from outside the box complete their relations, but are no features of their own.
-    own = osm.Extract(clip.nodes, osm.clip_to_box(clip, box).ways, clip.relations)
+    own = osm.Extract(clip.nodes, clip.ways.filter("touches"), clip.relations)
     tables = {
         "points": osm.point_features(clip.nodes.filter(box.holds(F.col("lon"), F.col("lat")))),
-        "polygons": osm.polygon_features(own, stitched=stitched),
-        "rejects": osm.ring_rejects(own.relations, own.ways, own.nodes, stitched),
+        "polygons": osm.polygon_features(own, stitched=stitched, positions=positions),
+        "rejects": osm.ring_rejects(own.relations, own.ways, own.nodes, stitched, positions),
     }
     paths = {}
     for name, df in tables.items():
@@ -127,6 +132,8 @@ def import_extract_files(
 def reload_regions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Import west, then east, then west again into one table; return the final polygons."""
     ex = osm.read_extract(spark, data_dir)
+    # The raw tables are read and reduced to current rows once for all three imports.
+    ex = osm.Extract(stored(ex.nodes), stored(ex.ways), stored(ex.relations))
     root = out or new_output(spark, "regions")
     mode = "create"
     for region in ("west", "east", "west"):
